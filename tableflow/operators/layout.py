@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableflow.session import shared_root
+
 
 def redistribute(df: DataFrame, n: int, keys: Sequence[str] | None = None, merge_only: bool = False) -> DataFrame:
     """Merge to ``n`` partitions without a shuffle, or hash-cluster by ``keys``."""
@@ -53,3 +55,20 @@ def partition_profile(df: DataFrame, key: str) -> DataFrame:
         .groupBy("partition_id")
         .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("distinct_keys"))
     )
+
+
+def materialize(df: DataFrame, how: str = "checkpoint") -> DataFrame:
+    """Fix a frame that several later steps read.
+
+    ``checkpoint`` writes it to the shared checkpoint folder and cuts the
+    lineage, so every reader sees the same rows in the same partitions even
+    when the plan holds a non-deterministic step (range-partition sampling,
+    ``rand``) and even after an executor is lost. ``cache`` keeps it in memory
+    and disk instead, for reuse within one application.
+    """
+    if how == "checkpoint":
+        shared_root(df.sparkSession)
+        return df.checkpoint(eager=True)
+    if how == "cache":
+        return df.persist()
+    raise ValueError(f"unknown materialization: {how}")

@@ -6,6 +6,10 @@ range-partitioned on the full order (Spark samples the bounds, so a hot key is
 split over several partitions), numbered inside each partition, and shifted by
 the row counts of the partitions before it. Only one row per partition ever
 meets in one place.
+
+Range bounds come from a sample that differs between jobs, so the partitioned
+and sorted rows are checkpointed once; partition sizes and row numbers are then
+read from the same files.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableflow.operators.layout import materialize
 from tableflow.session import shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition row number in the low 33 bits
@@ -31,7 +36,7 @@ def global_index(df: DataFrame, order: Sequence[str | Column], name: str = "posi
     """
     n = partitions or shuffle_partitions(df.sparkSession)
     cols = _cols(order)
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    ranged = materialize(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols))
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright("_mid", _LOCAL_BITS).alias("_part"),
@@ -60,7 +65,7 @@ def running_totals(df: DataFrame, order: Sequence[str | Column], sums: dict[str,
     """
     n = partitions or shuffle_partitions(df.sparkSession)
     cols = _cols(order)
-    ranged = df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *cols)).withColumn("_part", F.spark_partition_id())
     within = Window.partitionBy("_part").orderBy(*cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.sum(c).over(within).alias(f"_run_{c}") for c in sums])
     part_totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums])
@@ -105,18 +110,16 @@ def shifted(
 def zip_by_position(left: DataFrame, right: DataFrame, left_order, right_order, left_cols, right_cols) -> DataFrame:
     """Pair the i-th row of ``left`` with the i-th row of ``right``.
 
-    Both sides are numbered by ``global_index``; unequal lengths raise an error.
+    Both sides are numbered by ``global_index`` and joined on the position, a
+    key that spreads evenly over tasks. Unequal lengths raise an error (checked
+    with two counts before the join).
     """
+    n_left, n_right = left.count(), right.count()
+    if n_left != n_right:
+        raise ValueError(f"zip_by_position: sides have {n_left} and {n_right} rows")
     lpos = global_index(left, left_order, "position").select("position", *left_cols)
-    rpos = global_index(right, right_order, "position").select(F.col("position").alias("_rpos"), *right_cols)
-    joined = lpos.join(rpos, lpos["position"] == rpos["_rpos"], "full")
-    check = F.when(
-        lpos["position"].isNull() | rpos["_rpos"].isNull(),
-        F.raise_error(F.lit("zip_by_position: the two sides have different numbers of rows")),
-    )
-    return joined.select(
-        F.coalesce(lpos["position"], check.cast("bigint")).alias("position"), *left_cols, *right_cols
-    )
+    rpos = global_index(right, right_order, "position").select("position", *right_cols)
+    return lpos.join(rpos, "position")
 
 
 def join_small_or_shuffled(big: DataFrame, small: DataFrame, on, how: str = "inner", limit_rows: int = 1_000_000) -> DataFrame:
@@ -142,8 +145,8 @@ def ranks_within(
 ) -> DataFrame:
     """Ranking columns within ``group`` ordered by ``value``, safe under hot groups.
 
-    Adds row_number, rank, dense_rank, percent_rank, cume_dist and the ntile
-    bucket (column ``half`` for two buckets) with the meaning of the SQL window
+    Adds row_number, rank, dense_rank, percent_rank, the ntile bucket (column
+    ``half`` for two buckets) and cume_dist, with the meaning of the SQL window
     functions over ``PARTITION BY group ORDER BY value``. Instead of one window
     task per group, rows get a global position over (group, value, tiebreak);
     per-group and per-tie counts are aggregates joined back on their keys.
@@ -173,7 +176,7 @@ def ranks_within(
         extra + F.ceil((row_number - big_rows) / F.greatest(per_bucket, F.lit(1)))
     )
     return keyed.select(
-        *[c for c in df.columns],
+        *df.columns,
         row_number.cast("int").alias("row_number"),
         rank.cast("int").alias("rank"),
         F.col("dense_rank").cast("int").alias("dense_rank"),

@@ -138,3 +138,25 @@ def store_hot_key_buckets(
     if hot is None:
         hot = heavy_hitters(inv, "StoreID", hot_share)
     return isolate_hot_keys(inv, "StoreID", hot, n, spread_by="InvoiceNumber")
+
+
+_ITEMS_SQL = """
+WITH d AS (SELECT partition, "offset", decode(value) AS v FROM invoice_log
+           WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'),
+inv AS (SELECT partition, "offset", json_extract_string(v, '$.InvoiceNumber') AS InvoiceNumber,
+               json_extract_string(v, '$.CustomerType') AS CustomerType,
+               json_extract_string(v, '$.CustomerCardNo') AS CustomerCardNo,
+               json_extract_string(v, '$.StoreID') AS StoreID,
+               json_extract(v, '$.InvoiceLineItems') AS items FROM d),
+it AS (SELECT *, unnest(from_json(items, '[{"ItemCode": "VARCHAR", "TotalValue": "DOUBLE"}]')) AS item FROM inv)
+"""
+
+CUSTOMER_REWARDS_SQL = _ITEMS_SQL + """
+SELECT CustomerCardNo, sum(item.TotalValue) AS TotalPurchases, sum(item.TotalValue * 0.2) AS AggregatedRewards
+FROM it WHERE CustomerType = 'PRIME' GROUP BY CustomerCardNo
+"""
+
+INVOICE_ITEM_MEMBERSHIP_SQL = _ITEMS_SQL + """
+SELECT partition, "offset", InvoiceNumber, item.ItemCode AS ItemCode, CAST(count(*) AS INTEGER) AS occurrences
+FROM it WHERE item.ItemCode IN ('101', '225', '709') GROUP BY 1, 2, 3, 4
+"""
