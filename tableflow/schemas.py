@@ -78,3 +78,25 @@ INVOICE_ITEM_AVRO = """{
   ]
 }"""
 AVRO_ITEM_COLUMNS = [c for c in FLAT_ITEM_COLUMNS if c != "PaymentMethod"]
+
+# Avro record of a keyed item message: the message key and the item record.
+INVOICE_ITEM_MESSAGE_AVRO = (
+    '{"type": "record", "name": "InvoiceItemMessage", "namespace": "tableflow.records", "fields": ['
+    '{"name": "key", "type": ["string", "null"]}, '
+    '{"name": "value", "type": ' + INVOICE_ITEM_AVRO + '}]}'
+)
+AVRO_ITEM_FIELDS = (
+    "InvoiceNumber string, CreatedTime bigint, StoreID string, PosID string, CustomerType string, "
+    "CustomerCardNo string, DeliveryType string, City string, State string, PinCode string, ItemCode string, "
+    "ItemDescription string, ItemPrice double, ItemQty int, TotalValue double"
+)
+AVRO_ITEM_MESSAGE = (
+    "key string, value struct<InvoiceNumber:string, CreatedTime:bigint, StoreID:string, PosID:string, "
+    "CustomerType:string, CustomerCardNo:string, DeliveryType:string, City:string, State:string, PinCode:string, "
+    "ItemCode:string, ItemDescription:string, ItemPrice:double, ItemQty:int, TotalValue:double>"
+)
+FLAT_ITEM = (
+    "InvoiceNumber string, CreatedTime bigint, StoreID string, PosID string, CustomerType string, "
+    "CustomerCardNo string, PaymentMethod string, DeliveryType string, City string, State string, PinCode string, "
+    "ItemCode string, ItemDescription string, ItemPrice double, ItemQty int, TotalValue double"
+)
