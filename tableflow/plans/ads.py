@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tableflow.functions.columns import parse_time
 from tableflow.schemas import CLICK, IMPRESSION
+from tableflow.session import work_dir
 from tableflow.sources import logs
-from tableflow.sources.tables import load
+from tableflow.sources.tables import load, table_path
+from tableflow.streaming import runner
 
 ATTRIBUTION = "15 minutes"
 LATENESS = "30 minutes"
@@ -113,3 +115,101 @@ IMPRESSION_CLICK_JOIN_SQL = _DECODED_SQL + """
 SELECT i.ImpressionID, i.ImpressionTime, i.Campaigner, c.ClickTime FROM i JOIN c ON i.ImpressionID = c.ImpressionID
 """
 IMPRESSION_CLICK_WATERMARKED_JOIN_SQL = IMPRESSION_CLICK_JOIN_SQL
+
+
+# -------------------------------------------------------------- streaming
+
+JOINED_FIELDS = "ImpressionID string, ImpressionTime timestamp, Campaigner string, ClickTime timestamp"
+
+
+def stream_join(impression_envelopes: DataFrame, click_envelopes: DataFrame, watermark: str | None = None,
+                bound: str | None = None, how: str = "inner") -> DataFrame:
+    """Stream-stream join of impressions and clicks on ImpressionID.
+
+    ``watermark`` sets the allowed lateness on both sides. ``bound`` adds the
+    time condition ImpressionTime <= ClickTime <= ImpressionTime + bound, which
+    is what lets Spark evict join state; without it state grows for ever.
+    """
+    imp = decode_impressions(impression_envelopes)
+    clk = decode_clicks(click_envelopes).withColumnRenamed("ImpressionID", "_click_id")
+    if watermark:
+        imp = imp.withWatermark("ImpressionTime", watermark)
+        clk = clk.withWatermark("ClickTime", watermark)
+    cond = imp["ImpressionID"] == clk["_click_id"]
+    if bound:
+        cond = cond & within(bound)
+    return imp.join(clk, cond, how).select("ImpressionID", "ImpressionTime", "Campaigner", "ClickTime")
+
+
+def _replay_join(spark: SparkSession, base_dir: str, watermark: str | None, bound: str | None) -> DataFrame:
+    root = work_dir(spark, "ad-join")
+    joined = stream_join(
+        runner.stream_log(spark, table_path(base_dir, "impression_log")),
+        runner.stream_log(spark, table_path(base_dir, "ad_click_log")),
+        watermark, bound,
+    )
+    runner.run_available(joined, "impression_click_join", f"{root}/checkpoint", sink="parquet", path=f"{root}/out")
+    return spark.read.schema(JOINED_FIELDS).parquet(f"{root}/out")
+
+
+def impression_click_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every (impression message, click message) pair with the same id, in append mode."""
+    return _replay_join(spark, base_dir, None, None)
+
+
+def impression_click_watermarked_join(spark: SparkSession, base_dir: str, bound: str | None = None) -> DataFrame:
+    """The same join with 30-minute watermarks on both sides; ``bound`` optionally limits click delay."""
+    return _replay_join(spark, base_dir, LATENESS, bound)
+
+
+# An end-of-input marker: its far-future event time moves both watermarks past
+# every real message, so the outer join emits all unmatched impressions.
+END_MARKER_ID = "~end-of-input~"
+END_MARKER_TIME = "9999-12-31 00:00:00"
+
+
+def _write_end_marker(spark: SparkSession, folder: str, payload: str, n: int) -> None:
+    rows = [(None, payload.encode("utf-8"), "control", 0, n, None, 0)]
+    spark.createDataFrame(rows, runner.LOG_ENVELOPE).write.mode("append").parquet(folder)
+
+
+def click_attribution(spark: SparkSession, base_dir: str, bound: str = ATTRIBUTION, watermark: str = LATENESS) -> DataFrame:
+    """Left join of impressions to clicks within ``bound`` after the impression.
+
+    Append mode with checkpointed join state: matches are emitted as they are
+    found; an impression without a match is emitted once, with null ClickTime,
+    when the watermark passes it. After the archive is replayed, the runner
+    drops an end-of-input marker into each side's control folder so the
+    watermark passes every real impression; the marker rows are removed from
+    the result.
+    """
+    root = work_dir(spark, "click-attribution")
+    imp_ctl, clk_ctl = f"{root}/control-impressions", f"{root}/control-clicks"
+    for folder in (imp_ctl, clk_ctl):
+        spark.createDataFrame([], runner.LOG_ENVELOPE).write.mode("overwrite").parquet(folder)
+    imps = runner.stream_log(spark, table_path(base_dir, "impression_log")).unionByName(runner.stream_log(spark, imp_ctl))
+    clks = runner.stream_log(spark, table_path(base_dir, "ad_click_log")).unionByName(runner.stream_log(spark, clk_ctl))
+    joined = stream_join(imps, clks, watermark, bound, how="left")
+    q = runner.start(joined, "click_attribution", f"{root}/checkpoint", sink="parquet", path=f"{root}/out",
+                     trigger={"processingTime": "0 seconds"})
+    try:
+        q.processAllAvailable()
+        for i in range(2):
+            # The first marker moves the watermark; the batch of the second one evicts behind it.
+            _write_end_marker(spark, imp_ctl, f'{{"ImpressionID": "{END_MARKER_ID}", "CreatedTime": "{END_MARKER_TIME}"}}', i)
+            _write_end_marker(spark, clk_ctl, f'{{"ImpressionID": "{END_MARKER_ID}", "CreatedTime": "{END_MARKER_TIME}"}}', i)
+            q.processAllAvailable()
+    finally:
+        q.stop()
+    if q.exception() is not None:
+        raise q.exception()
+    out = spark.read.schema(JOINED_FIELDS).parquet(f"{root}/out")
+    return out.where(~F.col("ImpressionID").eqNullSafe(F.lit(END_MARKER_ID)))
+
+
+CLICK_ATTRIBUTION_SQL = _DECODED_SQL + """
+SELECT i.ImpressionID, i.ImpressionTime, i.Campaigner, c.ClickTime
+FROM (SELECT * FROM i WHERE ImpressionTime IS NOT NULL) i
+LEFT JOIN (SELECT * FROM c WHERE ClickTime IS NOT NULL) c ON c.ImpressionID = i.ImpressionID
+     AND c.ClickTime >= i.ImpressionTime AND c.ClickTime <= i.ImpressionTime + INTERVAL 15 MINUTE
+"""

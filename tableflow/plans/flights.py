@@ -97,30 +97,19 @@ SELECT CAST(coalesce(sum(count) FILTER (WHERE count % 2 = 0), 0) AS BIGINT) AS e
 """
 
 
-def flight_external_text_table(spark: SparkSession, base_dir: str, table: str = "flight_text") -> DataFrame:
-    """A catalog table over headerless, unquoted 'dest,origin,count' text files.
+def flight_text_table(spark: SparkSession, location: str, table: str = "flight_text") -> DataFrame:
+    """A catalog table over existing headerless, unquoted 'dest,origin,count' text files.
 
     Fields are cut at every comma, so names holding a comma shift the fields;
-    a non-numeric count becomes null. Dropping the table leaves the files.
+    a non-numeric count becomes null and further fields are ignored. The table
+    is external: dropping it leaves the files in place.
     """
-    location = work_dir(spark, "flight-text")
-    lines = flight_summary(spark, base_dir).select(
-        F.concat_ws(",", "DEST_COUNTRY_NAME", "ORIGIN_COUNTRY_NAME", F.col("count").cast("string")).alias("value")
-    )
-    lines.write.mode("overwrite").text(location)
     catalog.create_external_table(
         spark, table, "DEST_COUNTRY_NAME string, ORIGIN_COUNTRY_NAME string, count bigint", location, sep=","
     )
     return spark.table(table)
 
 
-FLIGHT_EXTERNAL_TEXT_TABLE_SQL = """
-SELECT split_part(l, ',', 1) AS DEST_COUNTRY_NAME, split_part(l, ',', 2) AS ORIGIN_COUNTRY_NAME,
-       try_cast(split_part(l, ',', 3) AS BIGINT) AS count
-FROM (SELECT concat_ws(',', DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME, CAST(count AS VARCHAR)) AS l FROM flight_summary)
-"""
-
-
 def flight_record_conform(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bind rows to the flight record type by name; fail on a missing field or a null."""
     return conform(flight_summary(spark, base_dir), FLIGHT_RECORD)

@@ -160,3 +160,26 @@ INVOICE_ITEM_MEMBERSHIP_SQL = _ITEMS_SQL + """
 SELECT partition, "offset", InvoiceNumber, item.ItemCode AS ItemCode, CAST(count(*) AS INTEGER) AS occurrences
 FROM it WHERE item.ItemCode IN ('101', '225', '709') GROUP BY 1, 2, 3, 4
 """
+
+INVOICE_DECODE_SQL = """
+WITH d AS (SELECT topic, partition, "offset", decode(value) AS v FROM invoice_log
+           WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT')
+SELECT topic, partition, "offset",
+       json_extract_string(v, '$.InvoiceNumber') AS InvoiceNumber, CAST(json_extract(v, '$.CreatedTime') AS BIGINT) AS CreatedTime,
+       json_extract_string(v, '$.StoreID') AS StoreID, json_extract_string(v, '$.PosID') AS PosID,
+       json_extract_string(v, '$.CashierID') AS CashierID, json_extract_string(v, '$.CustomerType') AS CustomerType,
+       json_extract_string(v, '$.CustomerCardNo') AS CustomerCardNo, CAST(json_extract(v, '$.TotalAmount') AS DOUBLE) AS TotalAmount,
+       CAST(json_extract(v, '$.NumberOfItems') AS INTEGER) AS NumberOfItems, json_extract_string(v, '$.PaymentMethod') AS PaymentMethod,
+       CAST(json_extract(v, '$.CGST') AS DOUBLE) AS CGST, CAST(json_extract(v, '$.SGST') AS DOUBLE) AS SGST,
+       CAST(json_extract(v, '$.CESS') AS DOUBLE) AS CESS, json_extract_string(v, '$.DeliveryType') AS DeliveryType,
+       from_json(json_extract(v, '$.DeliveryAddress'), '{"AddressLine": "VARCHAR", "City": "VARCHAR", "State": "VARCHAR",
+                 "PinCode": "VARCHAR", "ContactNumber": "VARCHAR"}') AS DeliveryAddress,
+       from_json(json_extract(v, '$.InvoiceLineItems'), '[{"ItemCode": "VARCHAR", "ItemDescription": "VARCHAR",
+                 "ItemPrice": "DOUBLE", "ItemQty": "INTEGER", "TotalValue": "DOUBLE"}]') AS InvoiceLineItems
+FROM d
+"""
+
+INVOICE_QUARANTINE_SQL = """
+SELECT topic, partition, "offset", decode(value) AS raw_value FROM invoice_log
+WHERE value IS NULL OR NOT json_valid(decode(value)) OR json_type(decode(value)) <> 'OBJECT'
+"""

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tableflow.functions.columns import parse_time
 from tableflow.operators.ordering import zip_by_position
 from tableflow.schemas import LOGIN
+from tableflow.session import work_dir
 from tableflow.sources import logs
-from tableflow.sources.tables import load
+from tableflow.sources.tables import load, table_path
+from tableflow.streaming import runner
 
 
 def decode_logins(log: DataFrame, keep=()) -> DataFrame:
@@ -80,3 +82,76 @@ SELECT a.position, a.arrival_login_id, e.event_login_id FROM
  JOIN (SELECT row_number() OVER (ORDER BY login_time NULLS LAST, partition, "offset") AS position, login_id AS event_login_id FROM l) e
  ON a.position = e.position
 """
+
+
+# -------------------------------------------------------------- streaming
+
+ACCOUNT_FIELDS = "login_id string, user_name string, last_login timestamp"
+
+
+def login_user_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stateless stream-static join of the login stream to the keyed user table."""
+    root = work_dir(spark, "login-join")
+    stream = decode_logins(runner.stream_log(spark, table_path(base_dir, "login_log")))
+    joined = join_accounts(stream, read_keyed_table(spark, "parquet", {"path": table_path(base_dir, "user_accounts")}))
+    runner.run_available(joined, "login_user_join", f"{root}/checkpoint", sink="parquet", path=f"{root}/out")
+    return spark.read.schema(ACCOUNT_FIELDS).parquet(f"{root}/out")
+
+
+def read_keyed_table(spark: SparkSession, fmt: str, options: dict) -> DataFrame:
+    """The keyed user table from its store: a Cassandra table
+    (``org.apache.spark.sql.cassandra`` with keyspace/table options), or a
+    Parquet snapshot (``path``)."""
+    return spark.read.format(fmt).options(**options).load()
+
+
+def upsert_last_login(snapshots: str):
+    """foreachBatch function: merge a micro-batch of logins into the user table.
+
+    The table is kept as versioned Parquet snapshots ``version=N``; batch ``b``
+    reads version ``b`` and writes version ``b + 1``, so a replayed batch
+    rewrites the same version from the same input and never overwrites the
+    version it reads. The stored time wins only if it is later: the greatest
+    event time is kept.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        current = spark.read.schema(ACCOUNT_FIELDS).parquet(f"{snapshots}/version={batch_id}")
+        latest = batch.where(F.col("login_time").isNotNull()).groupBy("login_id").agg(F.max("login_time").alias("_new"))
+        merged = current.join(latest, "login_id", "left").select(
+            "login_id", "user_name", F.greatest("last_login", "_new").alias("last_login")
+        )
+        merged.write.mode("overwrite").parquet(f"{snapshots}/version={batch_id + 1}")
+
+    return merge
+
+
+def latest_version(spark: SparkSession, snapshots: str) -> DataFrame:
+    versions = spark.read.schema(f"{ACCOUNT_FIELDS}, version bigint").parquet(snapshots)
+    newest = versions.agg(F.max("version")).first()[0]
+    return spark.read.schema(ACCOUNT_FIELDS).parquet(f"{snapshots}/version={newest}")
+
+
+def start_last_login_upsert(logins_stream: DataFrame, snapshots: str, checkpoint: str, trigger=None):
+    """Start the upsert of login times into the versioned user table."""
+    return runner.start(logins_stream, "user_last_login_upsert", checkpoint,
+                        trigger=trigger or runner.EVERY_MINUTE, foreach_batch=upsert_last_login(snapshots))
+
+
+def user_last_login_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay the login stream into the user table by primary key; return the table."""
+    root = work_dir(spark, "login-upsert")
+    snapshots = f"{root}/users"
+    user_accounts(spark, base_dir).write.mode("overwrite").parquet(f"{snapshots}/version=0")
+    stream = decode_logins(runner.stream_log(spark, table_path(base_dir, "login_log")))
+    q = start_last_login_upsert(stream, snapshots, f"{root}/checkpoint", runner.AVAILABLE_NOW)
+    runner.await_all([q])
+    return latest_version(spark, snapshots)
+
+
+USER_LAST_LOGIN_UPSERT_SQL = _DECODED_SQL + """
+SELECT u.login_id, u.user_name,
+       CASE WHEN u.last_login IS NULL THEN m.t WHEN m.t IS NULL THEN u.last_login ELSE greatest(u.last_login, m.t) END AS last_login
+FROM user_accounts u LEFT JOIN (SELECT login_id, max(login_time) AS t FROM l GROUP BY login_id) m ON m.login_id = u.login_id
+"""

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from tableflow.functions.columns import retail_time
 from tableflow.operators.ordering import join_small_or_shuffled, ranks_within
 from tableflow.operators.sampling import poisson_copies, sample_n_with_replacement
-from tableflow.schemas import RETAIL_COLUMNS
-from tableflow.sources.tables import load
+from tableflow.schemas import RETAIL_COLUMNS, RETAIL_LINE
+from tableflow.session import work_dir
+from tableflow.sources.tables import load, table_path
+from tableflow.streaming import runner, sinks
 
 
 def retail_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -325,17 +327,20 @@ FROM retail_lines
 """
 
 
-RANK_TIEBREAK = [
-    F.col("InvoiceNo").asc(), F.col("StockCode").asc(), F.col("Quantity").asc(),
-    F.col("Description").asc_nulls_first(), F.col("CustomerID").asc_nulls_first(), F.col("InvoiceDate").asc(),
-]
+def rank_tiebreak() -> list:
+    """Order of lines with equal price: InvoiceNo, StockCode, Quantity, Description and
+    CustomerID (nulls first), InvoiceDate."""
+    return [
+        F.col("InvoiceNo").asc(), F.col("StockCode").asc(), F.col("Quantity").asc(),
+        F.col("Description").asc_nulls_first(), F.col("CustomerID").asc_nulls_first(), F.col("InvoiceDate").asc(),
+    ]
 
 
 def country_price_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Within each country by UnitPrice descending: row number, rank, dense rank,
     percent rank, halves and cumulative share. Hot countries are split over tasks."""
     lines = retail_lines(spark, base_dir)
-    return ranks_within(lines, ["Country"], "UnitPrice", descending=True, tiebreak=RANK_TIEBREAK)
+    return ranks_within(lines, ["Country"], "UnitPrice", descending=True, tiebreak=rank_tiebreak())
 
 
 COUNTRY_PRICE_RANKS_SQL = """
@@ -498,3 +503,29 @@ FROM (SELECT unnest(string_split(upper(Description), '')) AS c FROM retail_lines
 WHERE c <> '' AND NOT regexp_matches(c, '^[\\t\\n\\x0B\\f\\r\\x{85}\\p{Z}]$')
 GROUP BY c ORDER BY occurrences DESC, character
 """
+
+
+# -------------------------------------------------------------- streaming
+
+SPEND_FIELDS = "CustomerID double, window_start timestamp, window_end timestamp, total_cost double"
+
+
+def start_daily_spend(lines_stream: DataFrame, snapshots: str, checkpoint: str, trigger=None):
+    """Daily spend recomputed in complete mode; each trigger writes a full snapshot."""
+    return runner.start(daily_spend(lines_stream), "daily_spend", checkpoint, mode="complete",
+                        trigger=trigger or runner.EVERY_MINUTE, foreach_batch=sinks.batch_writer(snapshots))
+
+
+def daily_spend_stream(spark: SparkSession, base_dir: str, view: str = "daily_spend") -> DataFrame:
+    """Shop lines as a file stream with a declared schema into a complete-mode
+    spend table; the newest snapshot is returned and registered as a view."""
+    root = work_dir(spark, "daily-spend")
+    lines = runner.stream_files(spark, table_path(base_dir, "retail_lines"), RETAIL_LINE)
+    q = start_daily_spend(lines, f"{root}/snapshots", f"{root}/checkpoint", runner.AVAILABLE_NOW)
+    runner.await_all([q])
+    table = sinks.latest_snapshot(spark, f"{root}/snapshots", SPEND_FIELDS)
+    table.createOrReplaceTempView(view)
+    return table
+
+
+DAILY_SPEND_STREAM_SQL = DAILY_CUSTOMER_SPEND_SQL

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tableflow.functions.columns import parse_time
 from tableflow.operators.ordering import shifted
 from tableflow.schemas import SENSOR_READING
+from tableflow.session import work_dir
 from tableflow.sources import logs
-from tableflow.sources.tables import load
+from tableflow.sources.tables import load, table_path
+from tableflow.streaming import runner, sinks
 
 WINDOW, SLIDE, LATENESS = "15 minutes", "5 minutes", "30 minutes"
 
@@ -94,3 +96,30 @@ SENSOR_SLIDING_MAX_SQL = _DECODED_SQL + """
         FROM r, (VALUES (0), (1), (2)) AS o(k) WHERE ts IS NOT NULL)
 SELECT SensorID, start, start + INTERVAL 15 MINUTE AS "end", max(Reading) AS MaxReading FROM s GROUP BY 1, 2, 3
 """
+
+
+# -------------------------------------------------------------- streaming
+
+SLIDING_FIELDS = "SensorID string, start timestamp, end timestamp, MaxReading double"
+
+
+def start_sliding_max(envelopes: DataFrame, output: str, checkpoint: str, watermark: str = LATENESS, trigger=None):
+    """Highest reading per sensor and sliding window, update mode, 30-minute watermark."""
+
+    timed = decode_readings(envelopes, keep=()).withColumn("event_time", parse_time("CreatedTime")).where(
+        F.col("event_time").isNotNull()
+    )
+    return runner.start(
+        sliding_max(timed.withWatermark("event_time", watermark)), "sensor_sliding_max", checkpoint, mode="update",
+        trigger=trigger or runner.EVERY_MINUTE, foreach_batch=sinks.batch_writer(output),
+    )
+
+
+def sensor_sliding_max(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay the sensor log through the sliding maximum; last update per sensor and window."""
+
+    root = work_dir(spark, "sensor-max")
+    q = start_sliding_max(runner.stream_log(spark, table_path(base_dir, "sensor_log")), f"{root}/updates", f"{root}/checkpoint",
+                          trigger=runner.AVAILABLE_NOW)
+    runner.await_all([q])
+    return sinks.latest_per_key(sinks.read_batches(spark, f"{root}/updates", SLIDING_FIELDS), ["SensorID", "start"])

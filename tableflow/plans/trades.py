@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from tableflow.functions.columns import parse_time
 from tableflow.operators.ordering import running_totals
 from tableflow.schemas import TRADE
+from tableflow.session import work_dir
 from tableflow.sources import logs
-from tableflow.sources.tables import load
+from tableflow.sources.tables import load, table_path
+from tableflow.streaming import runner, sinks
 
 WINDOW = "15 minutes"
 LATENESS = "30 minutes"
@@ -222,3 +224,49 @@ UNION ALL
 SELECT 'Type', Type, count(*), count(*) / max(n.total) FROM t, n WHERE Type IS NOT NULL
 GROUP BY Type HAVING count(*) > 0.05 * max(n.total)
 """
+
+
+# -------------------------------------------------------------- streaming
+
+TOTALS_FIELDS = "start timestamp, end timestamp, TotalBuy bigint, TotalSell bigint"
+
+
+def start_window_totals(envelopes: DataFrame, output: str, checkpoint: str, watermark: str | None = None,
+                        size: str = WINDOW, trigger=None):
+    """Running buy/sell totals per event-time window in update mode.
+
+    Without ``watermark`` late trades always count and window state is kept for
+    ever; with it, windows whose end falls behind the watermark are closed,
+    evicted from state, and later trades for them are dropped.
+    """
+
+    timed = with_event_time(decode_trades(envelopes, keep=()))
+    if watermark:
+        timed = timed.withWatermark("event_time", watermark)
+    return runner.start(
+        window_totals(timed, size), "trade_totals", checkpoint, mode="update",
+        trigger=trigger or runner.EVERY_MINUTE, foreach_batch=sinks.batch_writer(output),
+    )
+
+
+def _replay_totals(spark: SparkSession, base_dir: str, watermark: str | None) -> DataFrame:
+
+    root = work_dir(spark, "trade-totals")
+    src = runner.stream_log(spark, table_path(base_dir, "trade_log"))
+    q = start_window_totals(src, f"{root}/updates", f"{root}/checkpoint", watermark, trigger=runner.AVAILABLE_NOW)
+    runner.await_all([q])
+    return sinks.latest_per_key(sinks.read_batches(spark, f"{root}/updates", TOTALS_FIELDS), ["start"])
+
+
+def trade_tumbling_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay the trade log through the unbounded-lateness window totals; last update per window."""
+    return _replay_totals(spark, base_dir, None)
+
+
+def trade_watermarked_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay the trade log through the 30-minute-watermark window totals; last update per window."""
+    return _replay_totals(spark, base_dir, LATENESS)
+
+
+TRADE_TUMBLING_TOTALS_SQL = TRADE_TOTALS_SQL
+TRADE_WATERMARKED_TOTALS_SQL = TRADE_TOTALS_SQL

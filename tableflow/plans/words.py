@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.functions.columns import words
-from tableflow.sources.tables import load
+from tableflow.session import work_dir
+from tableflow.sources.tables import load, table_path
+from tableflow.streaming import runner, sinks
 
 
 def document_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,3 +73,36 @@ WORD_LOOKUP_ENRICH_SQL = _WORDS_SQL + """
 SELECT w.word, count(*) AS occurrences, CAST(coalesce(max(s.supplement), 0) AS INTEGER) AS supplement
 FROM w LEFT JOIN s ON w.word = s.word WHERE w.word <> '' GROUP BY w.word ORDER BY supplement, w.word
 """
+
+
+# -------------------------------------------------------------- streaming
+
+COUNT_FIELDS = "word string, count bigint"
+DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+
+
+def line_tokens(text) -> "Column":
+    """Tokens of a text: lines cut at line feeds, each cut at every single space."""
+    return F.split(text, "[\\n ]", -1)
+
+
+def start_word_count(docs_stream: DataFrame, snapshots: str, checkpoint: str, trigger=None):
+    """Running word counts in complete mode; each trigger writes a full snapshot."""
+    counts = docs_stream.where(F.col("text").isNotNull()).select(F.explode(line_tokens(F.col("text"))).alias("word"))
+    return runner.start(counts.groupBy("word").count(), "word_count", checkpoint, mode="complete",
+                        trigger=trigger or runner.EVERY_MINUTE, foreach_batch=sinks.batch_writer(snapshots))
+
+
+def stream_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents as a file stream into complete-mode word counts; the final snapshot."""
+    root = work_dir(spark, "word-count")
+    docs = runner.stream_files(spark, table_path(base_dir, "documents"), DOCUMENT)
+    q = start_word_count(docs, f"{root}/snapshots", f"{root}/checkpoint", runner.AVAILABLE_NOW)
+    runner.await_all([q])
+    return sinks.latest_snapshot(spark, f"{root}/snapshots", COUNT_FIELDS)
+
+
+STREAM_WORD_COUNT_SQL = """
+SELECT word, count(*) AS count
+FROM (SELECT unnest(string_split_regex(text, '[\\n ]')) AS word FROM documents WHERE text IS NOT NULL) GROUP BY word
+"""

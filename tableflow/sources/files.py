@@ -70,8 +70,8 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_text_shards(df: DataFrame, path: str, n: int, col: str = "value") -> None:
-    """At most ``n`` text files, one line per row; a merge without a full shuffle."""
-    df.select(col).coalesce(n).write.mode("overwrite").text(path)
+    """At most ``n`` text files of near-equal size, one line per row (round-robin redistribution)."""
+    df.select(col).repartition(n).write.mode("overwrite").text(path)
 
 
 def write_avro(df: DataFrame, path: str, schema_json: str, mode: str = "overwrite") -> None:
