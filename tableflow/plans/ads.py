@@ -173,31 +173,32 @@ def _write_end_marker(spark: SparkSession, folder: str, payload: str, n: int) ->
     spark.createDataFrame(rows, runner.LOG_ENVELOPE).write.mode("append").parquet(folder)
 
 
-def click_attribution(spark: SparkSession, base_dir: str, bound: str = ATTRIBUTION, watermark: str = LATENESS) -> DataFrame:
-    """Left join of impressions to clicks within ``bound`` after the impression.
-
-    Append mode with checkpointed join state: matches are emitted as they are
-    found; an impression without a match is emitted once, with null ClickTime,
-    when the watermark passes it. After the archive is replayed, the runner
-    drops an end-of-input marker into each side's control folder so the
-    watermark passes every real impression; the marker rows are removed from
+def attribute_clicks(spark: SparkSession, impression_log: str, click_log: str, root: str,
+                     bound: str = ATTRIBUTION, watermark: str = LATENESS) -> DataFrame:
+    """Replay two archived logs through the watermarked left join and return all emitted rows.
+
+    Append mode with checkpointed join state (under ``root``): matches are
+    emitted as they are found; an impression without a match is emitted once,
+    with null ClickTime, when the watermark passes it. After the archives are
+    replayed, an end-of-input marker is dropped into each side's control folder
+    so the watermark passes every real impression; marker rows are removed from
     the result.
     """
-    root = work_dir(spark, "click-attribution")
     imp_ctl, clk_ctl = f"{root}/control-impressions", f"{root}/control-clicks"
     for folder in (imp_ctl, clk_ctl):
         spark.createDataFrame([], runner.LOG_ENVELOPE).write.mode("overwrite").parquet(folder)
-    imps = runner.stream_log(spark, table_path(base_dir, "impression_log")).unionByName(runner.stream_log(spark, imp_ctl))
-    clks = runner.stream_log(spark, table_path(base_dir, "ad_click_log")).unionByName(runner.stream_log(spark, clk_ctl))
+    imps = runner.stream_log(spark, impression_log).unionByName(runner.stream_log(spark, imp_ctl))
+    clks = runner.stream_log(spark, click_log).unionByName(runner.stream_log(spark, clk_ctl))
     joined = stream_join(imps, clks, watermark, bound, how="left")
     q = runner.start(joined, "click_attribution", f"{root}/checkpoint", sink="parquet", path=f"{root}/out",
                      trigger={"processingTime": "0 seconds"})
+    marker = f'{{"ImpressionID": "{END_MARKER_ID}", "CreatedTime": "{END_MARKER_TIME}"}}'
     try:
         q.processAllAvailable()
         for i in range(2):
             # The first marker moves the watermark; the batch of the second one evicts behind it.
-            _write_end_marker(spark, imp_ctl, f'{{"ImpressionID": "{END_MARKER_ID}", "CreatedTime": "{END_MARKER_TIME}"}}', i)
-            _write_end_marker(spark, clk_ctl, f'{{"ImpressionID": "{END_MARKER_ID}", "CreatedTime": "{END_MARKER_TIME}"}}', i)
+            _write_end_marker(spark, imp_ctl, marker, i)
+            _write_end_marker(spark, clk_ctl, marker, i)
             q.processAllAvailable()
     finally:
         q.stop()
@@ -207,6 +208,14 @@ def click_attribution(spark: SparkSession, base_dir: str, bound: str = ATTRIBUTI
     return out.where(~F.col("ImpressionID").eqNullSafe(F.lit(END_MARKER_ID)))
 
 
+def click_attribution(spark: SparkSession, base_dir: str, bound: str = ATTRIBUTION, watermark: str = LATENESS) -> DataFrame:
+    """Impressions left-joined to clicks within ``bound`` after the impression, from the two logs as streams."""
+    return attribute_clicks(
+        spark, table_path(base_dir, "impression_log"), table_path(base_dir, "ad_click_log"),
+        work_dir(spark, "click-attribution"), bound, watermark,
+    )
+
+
 CLICK_ATTRIBUTION_SQL = _DECODED_SQL + """
 SELECT i.ImpressionID, i.ImpressionTime, i.Campaigner, c.ClickTime
 FROM (SELECT * FROM i WHERE ImpressionTime IS NOT NULL) i
