@@ -83,24 +83,23 @@ WHERE NOT EXISTS (SELECT 1 FROM i WHERE c.ImpressionID = i.ImpressionID)
 def campaigner_click_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per campaigner: distinct impressions, and how many were clicked within 15 minutes.
 
-    Distinct (campaigner, id) pairs are formed before the join, so copies and a
-    hot campaigner do not multiply the join; the join key is the impression id.
+    One scan of each log: distinct impression and click rows (so redelivered
+    copies do not multiply the join) meet in a left join keyed by impression
+    id, which spreads evenly even when one campaigner dominates; one
+    aggregate then counts both figures.
     """
-    imp = impressions(spark, base_dir)
-    clk = clicks(spark, base_dir).where(F.col("ClickTime").isNotNull() & F.col("ImpressionID").isNotNull())
-    shown = imp.where(F.col("ImpressionID").isNotNull()).select("Campaigner", "ImpressionID", "ImpressionTime").distinct()
-    hit = (
-        shown.where(F.col("ImpressionTime").isNotNull())
-        .join(clk, "ImpressionID")
-        .where(within())
-        .select("Campaigner", "ImpressionID")
+    shown = impressions(spark, base_dir).select("Campaigner", "ImpressionID", "ImpressionTime").distinct()
+    clk = (
+        clicks(spark, base_dir)
+        .where(F.col("ClickTime").isNotNull() & F.col("ImpressionID").isNotNull())
+        .select(F.col("ImpressionID").alias("_click_id"), "ClickTime")
         .distinct()
-        .groupBy("Campaigner")
-        .agg(F.count(F.lit(1)).alias("clicked"))
     )
-    per = imp.groupBy("Campaigner").agg(F.countDistinct("ImpressionID").alias("impressions"))
-    joined = per.join(hit, per["Campaigner"].eqNullSafe(hit["Campaigner"]), "left")
-    return joined.select(per["Campaigner"], "impressions", F.coalesce(hit["clicked"], F.lit(0)).alias("clicked"))
+    joined = shown.join(clk, (shown["ImpressionID"] == clk["_click_id"]) & within(), "left")
+    hit = F.when(F.col("ClickTime").isNotNull(), F.col("ImpressionID"))
+    return joined.groupBy("Campaigner").agg(
+        F.countDistinct("ImpressionID").alias("impressions"), F.countDistinct(hit).alias("clicked")
+    )
 
 
 CAMPAIGNER_CLICK_SUMMARY_SQL = _DECODED_SQL + """

@@ -183,3 +183,38 @@ INVOICE_QUARANTINE_SQL = """
 SELECT topic, partition, "offset", decode(value) AS raw_value FROM invoice_log
 WHERE value IS NULL OR NOT json_valid(decode(value)) OR json_type(decode(value)) <> 'OBJECT'
 """
+
+
+def invoice_json_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields of each valid invoice message read by JSON path, without a schema:
+    number and store by ``json_tuple``, the first item code by path with an
+    array index, the number of top-level keys, and a re-encoded JSON header."""
+    log = invoice_log(spark, base_dir).select("partition", "offset", F.col("value").cast("string").alias("v"))
+    keys = F.json_object_keys("v")
+    valid = log.select("partition", "offset", "v", keys.alias("_keys")).where(F.col("_keys").isNotNull())
+    fields = valid.select(
+        "partition", "offset", "_keys",
+        F.json_tuple("v", "InvoiceNumber", "StoreID").alias("InvoiceNumber", "StoreID"),
+        F.get_json_object("v", "$.InvoiceLineItems[0].ItemCode").alias("first_item_code"),
+    )
+    return fields.select(
+        "partition", "offset", "InvoiceNumber", "StoreID", "first_item_code",
+        F.size("_keys").alias("key_count"),
+        F.to_json(F.struct("InvoiceNumber", "StoreID")).alias("header_json"),
+    )
+
+
+INVOICE_JSON_PATHS_SQL = """
+WITH d AS (SELECT partition, "offset", decode(value) AS v FROM invoice_log
+           WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT')
+SELECT partition, "offset", json_extract_string(v, '$.InvoiceNumber') AS InvoiceNumber,
+       json_extract_string(v, '$.StoreID') AS StoreID,
+       json_extract_string(v, '$.InvoiceLineItems[0].ItemCode') AS first_item_code,
+       CAST(len(json_keys(v)) AS INTEGER) AS key_count,
+       '{' || concat_ws(',',
+           CASE WHEN json_extract_string(v, '$.InvoiceNumber') IS NOT NULL
+                THEN '"InvoiceNumber":' || to_json(json_extract_string(v, '$.InvoiceNumber')) END,
+           CASE WHEN json_extract_string(v, '$.StoreID') IS NOT NULL
+                THEN '"StoreID":' || to_json(json_extract_string(v, '$.StoreID')) END) || '}' AS header_json
+FROM d
+"""

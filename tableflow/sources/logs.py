@@ -55,7 +55,10 @@ def decode(
     if key_as:
         cols.append(utf8("key").alias(key_as))
         names.append(key_as)
-    parsed = parse_payload(F.col("value"), schema).alias("_payload")
+    # The parse runs inside a one-element generator: a filter on its output
+    # cannot be pushed below it, so each value is parsed exactly once instead
+    # of once per reference in the filter and projection.
+    parsed = F.explode(F.array(parse_payload(F.col("value"), schema))).alias("_payload")
     return (
         log.where(F.col("value").isNotNull())
         .select(*cols, parsed)
@@ -67,10 +70,10 @@ def decode(
 
 def quarantine(log: DataFrame, schema: str) -> DataFrame:
     """Messages that do not decode: null values and malformed JSON, with their position."""
-    parsed = parse_payload(F.col("value"), schema)
-    return log.where(F.col("value").isNull() | parsed.isNull() | parsed[CORRUPT].isNotNull()).select(
-        *POSITION, utf8("value").alias("raw_value")
-    )
+    parsed = F.explode(F.array(parse_payload(F.col("value"), schema))).alias("_payload")
+    checked = log.select(*POSITION, "value", parsed)
+    bad = F.col("value").isNull() | F.col("_payload").isNull() | F.col(f"_payload.{CORRUPT}").isNotNull()
+    return checked.where(bad).select(*POSITION, utf8("value").alias("raw_value"))
 
 
 def topic_matches(topics: str | Sequence[str]) -> Column:
