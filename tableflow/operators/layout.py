@@ -44,8 +44,28 @@ def isolate_hot_keys(
     bucket = F.when(is_hot.eqNullSafe(True), F.lit(0)).otherwise(
         F.lit(1) + F.pmod(F.xxhash64(spread), F.lit(max(n - 1, 1)))
     ).cast("int")
-    out = df.withColumn(name, bucket)
-    return out.repartitionByRange(n, name) if n > 1 else out.coalesce(1)
+    return partition_by_value(df.withColumn(name, bucket), name, n)
+
+
+def partition_by_value(df: DataFrame, col: str, n: int) -> DataFrame:
+    """Lay out rows so that partition ``i`` holds exactly the rows whose ``col`` is ``i`` (0..n-1).
+
+    Hash partitioning places a key in ``pmod(hash(key), n)``. For each value
+    ``i`` the smallest integer whose hash lands on partition ``i`` is found
+    with a tiny job (one row per partition), and rows are hash-partitioned on
+    that stand-in, so no two values share a partition.
+    """
+    spark = df.sparkSession
+    candidates = spark.range(0, 64 * n, 1, 1).select(
+        F.col("id").cast("int").alias("v"), F.pmod(F.hash(F.col("id").cast("int")), F.lit(n)).alias("p")
+    )
+    stand_in = {r.p: r.v for r in candidates.groupBy("p").agg(F.min("v").alias("v")).collect()}
+    if len(stand_in) < n:
+        raise ValueError(f"no hash stand-in found for every one of {n} partitions")
+    key = F.lit(None).cast("int")
+    for value, v in sorted(stand_in.items()):
+        key = F.when(F.col(col) == value, F.lit(v)).otherwise(key)
+    return df.withColumn("_part_key", key).repartition(n, "_part_key").drop("_part_key")
 
 
 def partition_profile(df: DataFrame, key: str) -> DataFrame:

@@ -137,5 +137,7 @@ def test_hot_keys_go_to_bucket_zero(spark):
     buckets = out.select("StoreID", "bucket").collect()
     assert all((b == 0) == (s == "S1") for s, b in buckets)
     assert {b for _, b in buckets} == {0, 1, 2}
+    layout = out.select(F.spark_partition_id().alias("p"), "bucket").distinct().collect()
+    assert out.rdd.getNumPartitions() == 3 and sorted((r.p, r.bucket) for r in layout) == [(0, 0), (1, 1), (2, 2)]
     again = {r.InvoiceNumber: r.bucket for r in isolate_hot_keys(df, "StoreID", hot, 3, spread_by="InvoiceNumber").collect()}
     assert again == {r.InvoiceNumber: r.bucket for r in out.collect()}
