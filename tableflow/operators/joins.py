@@ -36,3 +36,34 @@ def array_member_join(left: DataFrame, array_col: str, right: DataFrame, key: st
     """
     exploded = left.withColumn("_member", F.explode(F.array_distinct(F.col(array_col))))
     return exploded.join(right, exploded["_member"] == right[key]).drop("_member")
+
+
+def join_disambiguated(left: DataFrame, right: DataFrame, on: Sequence[str], policy: str = "using",
+                       how: str = "inner", suffix: str = "_right") -> DataFrame:
+    """Equi-join on ``on`` with one rule for clashing column names.
+
+    ``using`` keeps one copy of each key column; ``drop`` joins on both sides'
+    columns and drops the right-side keys; ``rename`` suffixes every right-side
+    column whose name also exists on the left.
+    """
+    keys = list(on)
+    if policy == "using":
+        return left.join(right, keys, how)
+    if policy == "drop":
+        joined = left.join(right, [left[k] == right[k] for k in keys], how)
+        return joined.drop(*[right[k] for k in keys])
+    if policy == "rename":
+        clash = set(left.columns) & set(right.columns)
+        renamed = right.select(*[F.col(c).alias(f"{c}{suffix}" if c in clash else c) for c in right.columns])
+        cond = [left[k] == renamed[f"{k}{suffix}" if k in clash else k] for k in keys]
+        return left.join(renamed, cond, how)
+    raise ValueError(f"unknown policy: {policy}")
+
+
+def join_nested(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner",
+                names: tuple[str, str] = ("left", "right")) -> DataFrame:
+    """Join keeping each side whole as one struct column (``names``), as a typed ``joinWith`` does."""
+    a, b = names
+    ls = left.select(F.struct(*left.columns).alias(a))
+    rs = right.select(F.struct(*right.columns).alias(b))
+    return ls.join(rs, F.col(f"{a}.{left_key}") == F.col(f"{b}.{right_key}"), how)

@@ -20,13 +20,17 @@ def redistribute(df: DataFrame, n: int, keys: Sequence[str] | None = None, merge
 def heavy_hitters(df: DataFrame, col: str, share: float) -> list:
     """Values of ``col`` held by more than ``share`` of the rows (nulls excluded).
 
-    At most ``1 / share`` values can pass, so the collected list is bounded no
-    matter how large the input is. The count is a partial (map-side) aggregate.
+    One pass: a partial (map-side) count per value, kept while the total is
+    summed from it. At most ``1 / share`` values can pass, so the collected list
+    is bounded no matter how large the input is.
     """
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    n = df.count()
-    rows = counts.where(F.col(col).isNotNull() & (F.col("_n") > F.lit(share * n))).select(col).limit(int(1 / share) + 1)
-    return [r[0] for r in rows.collect()]
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).persist()
+    try:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        hot = counts.where(F.col(col).isNotNull() & (F.col("_n") > F.lit(share * total))).select(col)
+        return [r[0] for r in hot.limit(int(1 / share) + 1).collect()]
+    finally:
+        counts.unpersist()
 
 
 def isolate_hot_keys(

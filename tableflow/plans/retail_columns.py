@@ -99,3 +99,16 @@ SELECT InvoiceNo, Quantity, CAST(generate_subscripts(words, 1) - 1 AS INTEGER) A
        CAST(len(words) AS INTEGER) AS word_count, words[1] AS first_word, list_contains(words, 'HEART') AS has_heart
 FROM a
 """
+
+
+def retail_line_maps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per line a one-entry map from stock code to quantity, exploded back into
+    key and value rows; lines with a null code are left out, as a map key cannot be null."""
+    lines = load(spark, base_dir, "retail_lines").where(F.col("StockCode").isNotNull())
+    mapped = lines.select("InvoiceNo", F.create_map("StockCode", "Quantity").alias("line_map"))
+    return mapped.select("InvoiceNo", F.size("line_map").alias("entries"), F.explode("line_map").alias("key", "value"))
+
+
+RETAIL_LINE_MAPS_SQL = """
+SELECT InvoiceNo, 1 AS entries, StockCode AS key, Quantity AS value FROM retail_lines WHERE StockCode IS NOT NULL
+"""

@@ -189,31 +189,29 @@ SELECT * FROM (SELECT 'count' AS summary, CAST(count(Amount) AS DOUBLE) AS Amoun
 def trade_frequent_values(spark: SparkSession, base_dir: str, support: float = 0.05) -> DataFrame:
     """BrokerCode and Type values held by more than ``support`` of messages, counted exactly.
 
-    ``freqItems`` proposes at most ``1 / support`` candidates per field in one
-    pass; an exact recount of those candidates removes its false positives.
+    Pass one, ``freqItems``, proposes at most ``1 / support`` candidates per
+    field (false positives possible, no misses). Pass two counts each field's
+    candidates exactly, all other values falling into one null bucket so that
+    the same aggregate also yields the number of messages; that leaves at most
+    ``2 / support + 2`` rows, from which false positives are dropped.
     """
-    t = trades(spark, base_dir, keep=()).select("BrokerCode", "Type")
-    total = t.count()
-    cand = t.freqItems(["BrokerCode", "Type"], support).first()
-    parts = []
-    for field in ("BrokerCode", "Type"):
+    fields = ["BrokerCode", "Type"]
+    t = trades(spark, base_dir, keep=()).select(*fields)
+    cand = t.freqItems(fields, support).first()
+    pairs = []
+    for field in fields:
         values = [v for v in (cand[f"{field}_freqItems"] or []) if v is not None]
-        if not values:
-            continue
-        counted = (
-            t.where(F.col(field).isin(values))
-            .groupBy(F.col(field).alias("value"))
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > F.lit(support * total))
-            .select(F.lit(field).alias("field"), "value", "occurrences", (F.col("occurrences") / F.lit(total)).alias("share"))
-        )
-        parts.append(counted)
-    if not parts:
-        return spark.createDataFrame([], "field string, value string, occurrences bigint, share double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        kept = F.when(F.col(field).isin(values), F.col(field)) if values else F.lit(None).cast("string")
+        pairs.append(F.struct(F.lit(field).alias("field"), kept.alias("value")))
+    counts = t.select(F.explode(F.array(*pairs)).alias("_p")).groupBy("_p.field", "_p.value").agg(
+        F.count(F.lit(1)).alias("occurrences")
+    )
+    totals = counts.groupBy("field").agg(F.sum("occurrences").alias("_total"))
+    return (
+        counts.join(F.broadcast(totals), "field")
+        .where(F.col("value").isNotNull() & (F.col("occurrences") > F.lit(support) * F.col("_total")))
+        .select("field", "value", "occurrences", (F.col("occurrences") / F.col("_total")).alias("share"))
+    )
 
 
 TRADE_FREQUENT_VALUES_SQL = _DECODED_SQL + """

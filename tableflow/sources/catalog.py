@@ -54,3 +54,12 @@ def insert_by_name(df: DataFrame, name: str) -> None:
 def write_bucketed(df: DataFrame, name: str, n: int, cols: Sequence[str], location: str, mode: str = "overwrite") -> None:
     """Hash-bucketed Parquet catalog table: rows with equal keys share a bucket file."""
     df.write.mode(mode).format("parquet").bucketBy(n, *cols).option("path", location).saveAsTable(name)
+
+
+def insert_partition(df: DataFrame, name: str, spec: dict) -> None:
+    """Append ``df`` into one static partition of table ``name``, matching the other columns by name."""
+    view = f"_insert_{abs(hash((name, tuple(spec.items()))))}"
+    df.drop(*spec).createOrReplaceTempView(view)
+    part = ", ".join(f"`{k}` = '{v}'" for k, v in spec.items())
+    df.sparkSession.sql(f"INSERT INTO {_quote(name)} PARTITION ({part}) BY NAME SELECT * FROM {view}")
+    df.sparkSession.catalog.dropTempView(view)

@@ -141,3 +141,29 @@ def test_hot_keys_go_to_bucket_zero(spark):
     assert out.rdd.getNumPartitions() == 3 and sorted((r.p, r.bucket) for r in layout) == [(0, 0), (1, 1), (2, 2)]
     again = {r.InvoiceNumber: r.bucket for r in isolate_hot_keys(df, "StoreID", hot, 3, spread_by="InvoiceNumber").collect()}
     assert again == {r.InvoiceNumber: r.bucket for r in out.collect()}
+
+
+def test_join_disambiguation_policies(spark):
+    left = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "id int, name string, n int")
+    right = spark.createDataFrame([(1, "x"), (3, "y")], "id int, name string")
+    from tableflow.operators.joins import join_disambiguated, join_nested
+
+    assert join_disambiguated(left, right, ["id"], "using").columns == ["id", "name", "n", "name"]
+    dropped = join_disambiguated(left, right, ["id"], "drop")
+    assert dropped.columns == ["id", "name", "n", "name"] and dropped.count() == 1
+    renamed = join_disambiguated(left, right, ["id"], "rename", how="left")
+    assert renamed.columns == ["id", "name", "n", "id_right", "name_right"]
+    assert sorted((r.id, r.name_right) for r in renamed.collect()) == [(1, "x"), (2, None)]
+    nested = join_nested(left, right, "id", "id").collect()
+    assert len(nested) == 1 and nested[0].left.n == 10 and nested[0].right.name == "x"
+
+
+def test_static_partition_insert(spark, tmp_path):
+    from tableflow.sources import catalog
+
+    rows = spark.createDataFrame([("a", 1, "X"), ("b", 2, "Y")], "code string, qty int, country string")
+    catalog.create_table_if_absent(rows, "part_insert_test", ["country"], str(tmp_path / "t"))
+    extra = spark.createDataFrame([(3, "c")], "qty int, code string").withColumn("country", F.lit("Z"))
+    catalog.insert_partition(extra, "part_insert_test", {"country": "Z"})
+    got = sorted(tuple(r) for r in spark.table("part_insert_test").collect())
+    assert got == [("a", 1, "X"), ("b", 2, "Y"), ("c", 3, "Z")]
