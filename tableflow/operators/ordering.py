@@ -134,6 +134,17 @@ def join_small_or_shuffled(big: DataFrame, small: DataFrame, on, how: str = "inn
     return big.join(small, on, how)
 
 
+def _join_on_keys(big: DataFrame, small: DataFrame, keys: Sequence[str], broadcast_checked: bool = True) -> DataFrame:
+    """Join ``small`` (unique per key) to ``big`` on ``keys``, treating null keys as equal."""
+    renamed = small.select(*[F.col(c).alias(f"_k_{c}") if c in keys else F.col(c) for c in small.columns])
+    cond = [big[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
+    if broadcast_checked:
+        joined = join_small_or_shuffled(big, renamed, cond)
+    else:
+        joined = big.join(renamed, cond)
+    return joined.drop(*[f"_k_{k}" for k in keys])
+
+
 def ranks_within(
     df: DataFrame,
     group: Sequence[str],
@@ -142,38 +153,45 @@ def ranks_within(
     tiebreak: Sequence[str | Column] = (),
     ntile: int = 2,
     partitions: int | None = None,
+    group_aggs: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Ranking columns within ``group`` ordered by ``value``, safe under hot groups.
 
     Adds row_number, rank, dense_rank, percent_rank, the ntile bucket (column
     ``half`` for two buckets) and cume_dist, with the meaning of the SQL window
-    functions over ``PARTITION BY group ORDER BY value``. Instead of one window
-    task per group, rows get a global position over (group, value, tiebreak);
-    per-group and per-tie counts are aggregates joined back on their keys.
+    functions over ``PARTITION BY group ORDER BY value`` (descending puts nulls
+    last, ascending first), plus any per-group aggregates in ``group_aggs``.
+    Instead of one window task per group, rows get a global position over
+    (group, value, tiebreak); per-group and per-tie counts are aggregates
+    joined back on their keys, nulls matching nulls.
     """
+    group = list(group)
     val = F.col(value).desc() if descending else F.col(value).asc()
     order = [*[F.col(g).asc() for g in group], val, *_cols(tiebreak)]
     indexed = global_index(df, order, "_pos", partitions)
 
-    groups = indexed.groupBy(*group).agg(F.min("_pos").alias("_gstart"), F.count(F.lit(1)).alias("_gsize"))
+    extra = group_aggs or {}
+    groups = indexed.groupBy(*group).agg(
+        F.min("_pos").alias("_gstart"), F.count(F.lit(1)).alias("_gsize"), *[agg.alias(name) for name, agg in extra.items()]
+    )
     ties = indexed.groupBy(*group, value).agg(F.min("_pos").alias("_tfirst"), F.max("_pos").alias("_tlast"))
     tie_index = global_index(ties, [*[F.col(g).asc() for g in group], val], "_tpos", partitions)
     tie_start = tie_index.groupBy(*group).agg(F.min("_tpos").alias("_tgstart"))
-    ties_ranked = join_small_or_shuffled(tie_index, tie_start, list(group)).select(
+    ties_ranked = _join_on_keys(tie_index, tie_start, group).select(
         *group, value, "_tfirst", "_tlast", (F.col("_tpos") - F.col("_tgstart") + 1).alias("dense_rank")
     )
 
-    keyed = join_small_or_shuffled(indexed, groups, list(group))
-    keyed = keyed.join(ties_ranked, [*group, value])
+    keyed = _join_on_keys(indexed, groups, group)
+    keyed = _join_on_keys(keyed, ties_ranked, [*group, value], broadcast_checked=False)
     n = F.col("_gsize")
     row_number = F.col("_pos") - F.col("_gstart") + 1
     rank = F.col("_tfirst") - F.col("_gstart") + 1
     per_bucket = F.floor(n / ntile)
-    extra = n % ntile
+    rest = n % ntile
     # SQL ntile: the first (n % k) buckets hold one row more.
-    big_rows = extra * (per_bucket + 1)
+    big_rows = rest * (per_bucket + 1)
     bucket = F.when(row_number <= big_rows, F.ceil(row_number / (per_bucket + 1))).otherwise(
-        extra + F.ceil((row_number - big_rows) / F.greatest(per_bucket, F.lit(1)))
+        rest + F.ceil((row_number - big_rows) / F.greatest(per_bucket, F.lit(1)))
     )
     return keyed.select(
         *df.columns,
@@ -183,4 +201,5 @@ def ranks_within(
         F.when(n <= 1, F.lit(0.0)).otherwise((rank - 1) / (n - 1)).alias("percent_rank"),
         bucket.cast("int").alias("half" if ntile == 2 else "ntile"),
         ((F.col("_tlast") - F.col("_gstart") + 1) / n).alias("cume_dist"),
+        *extra.keys(),
     )

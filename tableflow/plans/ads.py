@@ -57,7 +57,8 @@ c AS (SELECT partition, "offset", json_extract_string(v, '$.ImpressionID') AS Im
 
 def unclicked_impressions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Impression messages whose id appears in no click message."""
-    return impressions(spark, base_dir).join(clicks(spark, base_dir).select("ImpressionID"), "ImpressionID", "left_anti")
+    clicked_ids = clicks(spark, base_dir).select("ImpressionID").distinct()
+    return impressions(spark, base_dir).join(clicked_ids, "ImpressionID", "left_anti")
 
 
 UNCLICKED_IMPRESSIONS_SQL = _DECODED_SQL + """
@@ -69,7 +70,8 @@ WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.ImpressionID = i.ImpressionID)
 def orphan_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Click messages whose id matches no impression message."""
     c = clicks(spark, base_dir, keep=("partition", "offset"))
-    return c.join(impressions(spark, base_dir).select("ImpressionID"), "ImpressionID", "left_anti").select(
+    shown_ids = impressions(spark, base_dir).select("ImpressionID").distinct()
+    return c.join(shown_ids, "ImpressionID", "left_anti").select(
         "ImpressionID", "ClickTime", "partition", "offset"
     )
 

@@ -38,10 +38,12 @@ l AS (SELECT timestamp, partition, "offset", json_extract_string(v, '$.login_id'
 
 def unknown_login_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Login ids matching no account: message count, first and last login time."""
-    unknown = logins(spark, base_dir).join(user_accounts(spark, base_dir).select("login_id"), "login_id", "left_anti")
-    return unknown.groupBy("login_id").agg(
+    # Reduced to one row per login id first, so a shared account with a large
+    # share of the logins never skews the anti join.
+    per_id = logins(spark, base_dir).groupBy("login_id").agg(
         F.count(F.lit(1)).alias("logins"), F.min("login_time").alias("first_seen"), F.max("login_time").alias("last_seen")
     )
+    return per_id.join(user_accounts(spark, base_dir).select("login_id"), "login_id", "left_anti")
 
 
 UNKNOWN_LOGIN_IDS_SQL = _DECODED_SQL + """

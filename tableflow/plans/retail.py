@@ -63,18 +63,19 @@ GROUP BY 1, 2, 3
 
 
 def purchase_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per customer and day: rank and dense rank by quantity (descending, nulls last)
-    and the running maximum quantity."""
+    """Per customer and day: rank and dense rank by quantity (descending, nulls
+    last) and the running maximum quantity, which in that order is the group's
+    maximum. Ranked without a per-group window task, so a customer-day holding
+    a large share of the lines is spread over many tasks."""
     lines = with_day(retail_lines(spark, base_dir)).where(F.col("CustomerID").isNotNull())
-    w = Window.partitionBy("CustomerID", "date").orderBy(F.col("Quantity").desc_nulls_last())
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return lines.select(
-        "CustomerID",
-        "date",
-        "Quantity",
-        F.rank().over(w).alias("quantityRank"),
-        F.dense_rank().over(w).alias("quantityDenseRank"),
-        F.max("Quantity").over(running).alias("maxPurchaseQuantity"),
+    ranked = ranks_within(
+        lines.select("CustomerID", "date", "Quantity", *[c for c in RETAIL_COLUMNS if c not in ("CustomerID", "Quantity")]),
+        ["CustomerID", "date"], "Quantity", descending=True, tiebreak=rank_tiebreak(),
+        group_aggs={"maxPurchaseQuantity": F.max("Quantity")},
+    )
+    return ranked.select(
+        "CustomerID", "date", "Quantity",
+        F.col("rank").alias("quantityRank"), F.col("dense_rank").alias("quantityDenseRank"), "maxPurchaseQuantity",
     )
 
 

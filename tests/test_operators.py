@@ -167,3 +167,18 @@ def test_static_partition_insert(spark, tmp_path):
     catalog.insert_partition(extra, "part_insert_test", {"country": "Z"})
     got = sorted(tuple(r) for r in spark.table("part_insert_test").collect())
     assert got == [("a", 1, "X"), ("b", 2, "Y"), ("c", 3, "Z")]
+
+
+def test_ranks_within_null_values_and_keys(spark, skewed):
+    df = skewed.withColumn("key", F.when(F.col("id") % 50 == 0, F.lit(None)).otherwise(F.col("key")))
+    got = ranks_within(df, ["key"], "price", descending=True, tiebreak=[F.col("id")],
+                       group_aggs={"top": F.max("price")})
+    w = Window.partitionBy("key").orderBy(F.col("price").desc())
+    wt = Window.partitionBy("key").orderBy(F.col("price").desc(), F.col("id"))
+    want = df.select(
+        "id", F.row_number().over(wt).alias("w_row"), F.rank().over(w).alias("w_rank"),
+        F.dense_rank().over(w).alias("w_dense"), F.max("price").over(Window.partitionBy("key")).alias("w_top"),
+    )
+    j = got.join(want, "id")
+    assert j.count() == df.count()
+    assert j.where("row_number <> w_row OR rank <> w_rank OR dense_rank <> w_dense OR NOT (top <=> w_top)").count() == 0
