@@ -79,6 +79,28 @@ def running_totals(df: DataFrame, order: Sequence[str | Column], sums: dict[str,
     return out.drop("_part", *[f"_run_{c}" for c in sums], *[f"_off_{c}" for c in sums])
 
 
+def largest_group(df: DataFrame, group: Sequence[str]) -> tuple[int, int]:
+    """(rows of the largest group, all rows) from one aggregate over the key columns only."""
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    row = sizes.agg(F.max("_n"), F.sum("_n")).first()
+    return int(row[0] or 0), int(row[1] or 0)
+
+
+# A group may go through one window task if it holds no more rows than this
+# many average shuffle partitions, and never more than HOT_GROUP_ROWS rows.
+HOT_GROUP_PARTITIONS = 2
+HOT_GROUP_ROWS = 20_000_000
+
+
+def has_hot_group(df: DataFrame, group: Sequence[str], partitions: int | None = None) -> bool:
+    """Whether some group is too large to be handled by a single window task."""
+    if not group:
+        return True
+    n = partitions or shuffle_partitions(df.sparkSession)
+    biggest, total = largest_group(df, group)
+    return biggest > HOT_GROUP_ROWS or biggest > HOT_GROUP_PARTITIONS * total / max(n, 1)
+
+
 def shifted(
     df: DataFrame,
     group: Sequence[str],
@@ -86,14 +108,21 @@ def shifted(
     value: str,
     offsets: dict[str, int],
     partitions: int | None = None,
+    strategy: str = "auto",
 ) -> DataFrame:
-    """Lag/lead of ``value`` within ``group`` along ``order`` without a per-group window.
+    """Lag/lead of ``value`` within ``group`` along ``order``.
 
-    ``offsets`` maps an output name to a signed step (-2 is two rows earlier).
-    Rows are numbered globally over (group, order) and joined to the rows k
-    positions away; the join key is the position, which spreads evenly however
-    skewed the group key is. Edges give null.
+    ``offsets`` maps an output name to a signed step (-2 is two rows earlier);
+    edges give null. With no hot group (``strategy='auto'`` measures it) this
+    is a plain window. Otherwise rows are numbered globally over (group, order)
+    and joined to the rows k positions away; the join key is the position,
+    which spreads evenly however skewed the group key is.
     """
+    if strategy == "window" or (strategy == "auto" and not has_hot_group(df, group, partitions)):
+        w = Window.partitionBy(*group).orderBy(*_cols(order))
+        return df.select(
+            "*", *[(F.lead(value, step) if step > 0 else F.lag(value, -step)).over(w).alias(name) for name, step in offsets.items()]
+        )
     indexed = global_index(df, [*group, *order], "_pos", partitions)
     out = indexed
     for name, step in offsets.items():
@@ -154,6 +183,7 @@ def ranks_within(
     ntile: int = 2,
     partitions: int | None = None,
     group_aggs: dict[str, Column] | None = None,
+    strategy: str = "auto",
 ) -> DataFrame:
     """Ranking columns within ``group`` ordered by ``value``, safe under hot groups.
 
@@ -163,14 +193,18 @@ def ranks_within(
     last, ascending first), plus any per-group aggregates in ``group_aggs``.
     Instead of one window task per group, rows get a global position over
     (group, value, tiebreak); per-group and per-tie counts are aggregates
-    joined back on their keys, nulls matching nulls.
+    joined back on their keys, nulls matching nulls. ``strategy='auto'``
+    measures the largest group and uses plain window functions when no group
+    is hot; ``window`` and ``distributed`` force one way.
     """
     group = list(group)
     val = F.col(value).desc() if descending else F.col(value).asc()
+    extra = group_aggs or {}
+    if strategy == "window" or (strategy == "auto" and not has_hot_group(df, group, partitions)):
+        return _ranks_by_window(df, group, val, _cols(tiebreak), ntile, extra)
     order = [*[F.col(g).asc() for g in group], val, *_cols(tiebreak)]
     indexed = global_index(df, order, "_pos", partitions)
 
-    extra = group_aggs or {}
     groups = indexed.groupBy(*group).agg(
         F.min("_pos").alias("_gstart"), F.count(F.lit(1)).alias("_gsize"), *[agg.alias(name) for name, agg in extra.items()]
     )
@@ -203,3 +237,22 @@ def ranks_within(
         ((F.col("_tlast") - F.col("_gstart") + 1) / n).alias("cume_dist"),
         *extra.keys(),
     )
+
+
+def _ranks_by_window(df: DataFrame, group: list[str], val: Column, tiebreak: list[Column], ntile: int,
+                     extra: dict[str, Column]) -> DataFrame:
+    """The same ranking columns with window functions, for inputs without a hot group."""
+    whole = Window.partitionBy(*group)
+    by_value = whole.orderBy(val)
+    by_row = whole.orderBy(val, *tiebreak)
+    n = F.count(F.lit(1)).over(whole)
+    return df.select(
+        "*",
+        F.row_number().over(by_row).alias("row_number"),
+        F.rank().over(by_value).alias("rank"),
+        F.dense_rank().over(by_value).alias("dense_rank"),
+        F.when(n <= 1, F.lit(0.0)).otherwise(F.percent_rank().over(by_value)).alias("percent_rank"),
+        F.ntile(ntile).over(by_row).alias("half" if ntile == 2 else "ntile"),
+        F.cume_dist().over(by_value).alias("cume_dist"),
+        *[agg.over(whole).alias(name) for name, agg in extra.items()],
+    )

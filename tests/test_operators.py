@@ -37,7 +37,7 @@ def test_global_index_matches_row_number(skewed):
 
 def test_ranks_within_match_window_functions(skewed):
     df = skewed.where(F.col("price").isNotNull())
-    got = ranks_within(df, ["key"], "price", descending=True, tiebreak=[F.col("id")])
+    got = ranks_within(df, ["key"], "price", descending=True, tiebreak=[F.col("id")], strategy="distributed")
     w = Window.partitionBy("key").orderBy(F.col("price").desc())
     wt = Window.partitionBy("key").orderBy(F.col("price").desc(), F.col("id"))
     want = df.select(
@@ -59,7 +59,7 @@ def test_ranks_within_match_window_functions(skewed):
 
 
 def test_shifted_matches_lag_lead(skewed):
-    got = shifted(skewed, ["key"], ["id"], "price", {"lag2": -2, "lead1": 1})
+    got = shifted(skewed, ["key"], ["id"], "price", {"lag2": -2, "lead1": 1}, strategy="distributed")
     w = Window.partitionBy("key").orderBy("id")
     want = skewed.select("id", F.lag("price", 2).over(w).alias("w_lag"), F.lead("price", 1).over(w).alias("w_lead"))
     j = got.join(want, "id")
@@ -172,7 +172,7 @@ def test_static_partition_insert(spark, tmp_path):
 def test_ranks_within_null_values_and_keys(spark, skewed):
     df = skewed.withColumn("key", F.when(F.col("id") % 50 == 0, F.lit(None)).otherwise(F.col("key")))
     got = ranks_within(df, ["key"], "price", descending=True, tiebreak=[F.col("id")],
-                       group_aggs={"top": F.max("price")})
+                       group_aggs={"top": F.max("price")}, strategy="distributed")
     w = Window.partitionBy("key").orderBy(F.col("price").desc())
     wt = Window.partitionBy("key").orderBy(F.col("price").desc(), F.col("id"))
     want = df.select(
@@ -182,3 +182,14 @@ def test_ranks_within_null_values_and_keys(spark, skewed):
     j = got.join(want, "id")
     assert j.count() == df.count()
     assert j.where("row_number <> w_row OR rank <> w_rank OR dense_rank <> w_dense OR NOT (top <=> w_top)").count() == 0
+
+
+def test_auto_strategy_detects_hot_group(skewed):
+    from tableflow.operators.ordering import has_hot_group
+
+    assert has_hot_group(skewed, ["key"], partitions=8)
+    assert not has_hot_group(skewed, ["id"], partitions=8)
+    window = ranks_within(skewed, ["key"], "price", tiebreak=[F.col("id")], strategy="window")
+    spread = ranks_within(skewed, ["key"], "price", tiebreak=[F.col("id")], strategy="distributed")
+    cols = ["id", "row_number", "rank", "dense_rank", "half"]
+    assert sorted(tuple(r) for r in window.select(*cols).collect()) == sorted(tuple(r) for r in spread.select(*cols).collect())
