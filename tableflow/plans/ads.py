@@ -159,7 +159,13 @@ def impression_click_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def impression_click_watermarked_join(spark: SparkSession, base_dir: str, bound: str | None = None) -> DataFrame:
-    """The same join with 30-minute watermarks on both sides; ``bound`` optionally limits click delay."""
+    """The same join with 30-minute watermarks on both sides.
+
+    Spark drops input rows that arrive behind the watermark even without a time
+    condition, so only messages later than 30 minutes are lost; state is still
+    kept for ever. ``bound`` adds ClickTime <= ImpressionTime + bound, which is
+    what lets the join evict state.
+    """
     return _replay_join(spark, base_dir, LATENESS, bound)
 
 

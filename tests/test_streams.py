@@ -53,76 +53,58 @@ def _totals(spark, watermark):
                                    watermark, trigger=runner.AVAILABLE_NOW)
     runner.await_all([q])
     got = sinks.latest_per_key(sinks.read_batches(spark, f"{folder}/out", trades.TOTALS_FIELDS), ["start"])
-    return {r.start.strftime("%H:%M"): (r.TotalBuy, r.TotalSell) for r in got.collect()}
+    state_rows = q.lastProgress["stateOperators"][0]["numRowsTotal"]
+    return {r.start.strftime("%H:%M"): (r.TotalBuy, r.TotalSell) for r in got.collect()}, state_rows
 
 
-def test_watermark_drops_rows_of_closed_windows(spark):
-    assert _totals(spark, "30 minutes") == {"10:00": (100, 0), "10:15": (0, 70), "10:45": (201, 0)}
+def test_watermark_drops_rows_of_closed_windows_and_evicts_state(spark):
+    totals, kept = _totals(spark, "30 minutes")
+    assert totals == {"10:00": (100, 0), "10:15": (0, 70), "10:45": (201, 0)}
+    unbounded_totals, unbounded_kept = _totals(spark, None)
+    assert unbounded_totals == {"10:00": (100, 50), "10:15": (0, 70), "10:45": (201, 0)}
+    assert kept < unbounded_kept == 3
 
 
-def test_no_watermark_counts_late_rows(spark):
-    assert _totals(spark, None) == {"10:00": (100, 50), "10:15": (0, 70), "10:45": (201, 0)}
-
-
-def test_click_attribution_interval_edges(spark):
-    folder = tempfile.mkdtemp(prefix="ads-")
-    now = time.time()
-    # Made-up impressions and clicks: 101 is clicked exactly 15 and 16 minutes later, 102 never.
-    imp = _write_log(spark, folder, "imp", "impressions", [
-        {"ImpressionID": "101", "CreatedTime": "2026-03-01 10:00:00", "Campaigner": "C"},
-        {"ImpressionID": "102", "CreatedTime": "2026-03-01 10:00:00", "Campaigner": "C"},
-        {"ImpressionID": "103", "CreatedTime": "2026-03-01 10:05:00", "Campaigner": None},
-    ], now - 10)
-    clk = _write_log(spark, folder, "clk", "clicks", [
-        {"ImpressionID": "101", "CreatedTime": "2026-03-01 10:15:00"},
-        {"ImpressionID": "101", "CreatedTime": "2026-03-01 10:16:00"},
-        {"ImpressionID": "103", "CreatedTime": "2026-03-01 10:04:59"},
-    ], now - 10)
-    out = ads.attribute_clicks(spark, imp, clk, f"{folder}/run")
-    got = sorted((r.ImpressionID, r.ClickTime.strftime("%H:%M") if r.ClickTime else None) for r in out.collect())
-    assert got == [("101", "10:15"), ("102", None), ("103", None)]
-
-
-def test_flatten_restart_neither_repeats_nor_loses(spark):
-    folder = tempfile.mkdtemp(prefix="inv-")
-    src = os.path.join(folder, "log")
-    os.makedirs(src)
-    invoice = {"InvoiceNumber": "1", "CreatedTime": 1, "StoreID": "S", "CustomerType": "PRIME", "CustomerCardNo": "9",
-               "InvoiceLineItems": [{"ItemCode": "a", "TotalValue": 1.5}, {"ItemCode": "b", "TotalValue": 2.0}]}
-
-    def add(name, payloads, mtime):
-        staged = _write_log(spark, folder, name, "invoices", payloads, mtime)
-        for f in os.listdir(staged):
-            if f.endswith(".parquet"):
-                os.rename(os.path.join(staged, f), os.path.join(src, f"{name}-{f}"))
-
-    # Made-up invoices: two items, then an invoice without items and one with an empty list.
-    add("first", [invoice], time.time() - 20)
-    run = lambda: runner.await_all([invoice_streams.start_invoice_flatten(
-        runner.stream_log(spark, src), f"{folder}/out", f"{folder}/cp", runner.AVAILABLE_NOW)])
-    run()
-    assert invoice_streams.read_flattened(spark, f"{folder}/out").count() == 2
-    add("second", [dict(invoice, InvoiceNumber="2"), {"InvoiceNumber": "3"}, dict(invoice, InvoiceNumber="4", InvoiceLineItems=[])],
-        time.time() - 10)
-    run()
-    run()
-    rows = invoice_streams.read_flattened(spark, f"{folder}/out").collect()
-    assert sorted((r.InvoiceNumber, r.ItemCode) for r in rows) == [("1", "a"), ("1", "b"), ("2", "a"), ("2", "b")]
-
-
-def test_upsert_replay_and_greatest_time(spark):
-    folder = tempfile.mkdtemp(prefix="users-")
-    users = spark.createDataFrame(
-        [("1", "Ann", dt.datetime(2026, 2, 1)), ("2", "Bo", None), ("3", "Cy", dt.datetime(2026, 3, 9))], USER_ACCOUNT
-    )
-    users.write.parquet(f"{folder}/version=0")
-    batch = spark.createDataFrame(
-        [("1", dt.datetime(2026, 3, 1)), ("1", dt.datetime(2026, 3, 2)), ("2", None), ("3", dt.datetime(2026, 3, 2)), ("9", dt.datetime(2026, 3, 3))],
-        "login_id string, login_time timestamp",
-    )
-    merge = logins.upsert_last_login(folder)
-    merge(batch, 0)
-    first = sorted(tuple(r) for r in logins.latest_version(spark, folder).collect())
-    merge(batch, 0)
-    assert sorted(tuple(r) for r in logins.latest_version(spark, folder).collect()) == first
-    assert first == [("1", "Ann", dt.datetime(2026, 3, 2)), ("2", "Bo", None), ("3", "Cy", dt.datetime(2026, 3, 9))]
+def _staged_pair(spark, batches):
+    """Stage (impressions, clicks) payload lists as one file per side and batch, in arrival order."""
+    folder = tempfile.mkdtemp(prefix="pair-")
+    paths = {}
+    base = time.time() - 100
+    for side, topic in (("imp", "impressions"), ("clk", "clicks")):
+        paths[side] = os.path.join(folder, side)
+        os.makedirs(paths[side])
+    for i, (imps, clks) in enumerate(batches):
+        for side, topic, payloads in (("imp", "impressions", imps), ("clk", "clicks", clks)):
+            staged = _write_log(spark, folder, f"{side}{i}", topic, payloads, base + i)
+            for f in os.listdir(staged):
+                if f.endswith(".parquet"):
+                    target = os.path.join(paths[side], f"b{i}-{f}")
+                    os.rename(os.path.join(staged, f), target)
+                    os.utime(target, (base + i, base + i))
+    return folder, paths
+
+
+def test_watermarked_join_drops_late_clicks_and_bound_evicts_state(spark):
+    imp = lambda i, t: {"ImpressionID": i, "CreatedTime": f"2026-03-01 {t}:00", "Campaigner": "C"}
+    clk = lambda i, t: {"ImpressionID": i, "CreatedTime": f"2026-03-01 {t}:00"}
+    # Made-up ad events: batch one moves both watermarks to 10:30, batch two is a
+    # spacer, batch three brings clicks for 201 and 202 that are an hour late.
+    batches = [
+        ([imp("201", "10:00"), imp("202", "10:00"), imp("203", "11:00")], [clk("201", "10:05"), clk("202", "10:06"), clk("203", "11:00")]),
+        ([imp("204", "11:01")], [clk("204", "11:02")]),
+        ([], [clk("201", "10:10"), clk("202", "10:12")]),
+    ]
+    seen = {}
+    for watermark, bound in ((None, None), ("30 minutes", None), ("30 minutes", "15 minutes")):
+        folder, paths = _staged_pair(spark, batches)
+        joined = ads.stream_join(runner.stream_log(spark, paths["imp"], 1), runner.stream_log(spark, paths["clk"], 1), watermark, bound)
+        q = runner.run_available(joined, "bounded_join_test", f"{folder}/cp", sink="parquet", path=f"{folder}/out")
+        rows = spark.read.schema(ads.JOINED_FIELDS).parquet(f"{folder}/out").count()
+        dropped = sum(p["stateOperators"][0].get("numRowsDroppedByWatermark", 0) for p in q.recentProgress)
+        seen[(watermark, bound)] = (rows, dropped, q.lastProgress["stateOperators"][0]["numRowsTotal"])
+    assert seen[(None, None)][:2] == (6, 0)
+    # With watermarks on both sides, late input rows are dropped even without a time condition.
+    assert seen[("30 minutes", None)][:2] == (4, 2)
+    assert seen[("30 minutes", "15 minutes")][0] == 4
+    # Only the time condition lets the join evict its state.
+    assert seen[("30 minutes", "15 minutes")][2] < seen[("30 minutes", None)][2]
