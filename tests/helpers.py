@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL over the same tables."""
+"""Comparison of Spark results with DuckDB SQL that states the expected result over the same tables."""
 
 from __future__ import annotations
 
@@ -95,4 +95,4 @@ def assert_same(df, con, sql: str, digits: int = 9, ordered: bool = False) -> No
         gs, es = set(g), set(e)
         only_g = [r for r in g if r not in es][:5]
         only_e = [r for r in e if r not in gs][:5]
-        raise AssertionError(f"{len(g)} vs {len(e)} rows; only spark: {only_g}; only reference: {only_e}")
+        raise AssertionError(f"{len(g)} vs {len(e)} rows; only spark: {only_g}; only expected: {only_e}")
