@@ -1,9 +1,11 @@
 """Session settings and shared working folders.
 
-Jobs take the session they are given. ``prepare`` sets only runtime options that
-the jobs rely on (UTC session time zone, adaptive execution). ``work_dir`` hands
-out a fresh folder under the cluster's shared checkpoint directory for stream
-checkpoints, sinks and round-trip writes.
+Jobs take the session they are given. ``prepare`` sets only the runtime option
+the results depend on: the UTC session time zone, in which text times are read
+and day windows are cut. Adaptive execution and its skew-join handling are on
+by default in Spark and are left to the session. ``work_dir`` hands out a fresh
+folder under the cluster's shared checkpoint directory for stream checkpoints,
+sinks and round-trip writes.
 """
 
 from __future__ import annotations
@@ -16,9 +18,6 @@ from pyspark.sql import SparkSession
 
 _RUNTIME_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
 }
 
 

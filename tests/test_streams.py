@@ -108,3 +108,140 @@ def test_watermarked_join_drops_late_clicks_and_bound_evicts_state(spark):
     assert seen[("30 minutes", "15 minutes")][0] == 4
     # Only the time condition lets the join evict its state.
     assert seen[("30 minutes", "15 minutes")][2] < seen[("30 minutes", None)][2]
+
+
+def _avro_items(spark, folder, name, rows, mtime):
+    from tableflow.schemas import INVOICE_ITEM_MESSAGE_AVRO
+    from tableflow.sources import files
+
+    df = spark.createDataFrame(rows, "key string, value struct<InvoiceNumber:string, CreatedTime:bigint, StoreID:string, "
+                               "PosID:string, CustomerType:string, CustomerCardNo:string, DeliveryType:string, City:string, "
+                               "State:string, PinCode:string, ItemCode:string, ItemDescription:string, ItemPrice:double, "
+                               "ItemQty:int, TotalValue:double>")
+    staged = os.path.join(folder, f"stage-{name}")
+    files.write_avro(df.coalesce(1), staged, INVOICE_ITEM_MESSAGE_AVRO)
+    src = os.path.join(folder, "items")
+    os.makedirs(src, exist_ok=True)
+    for f in os.listdir(staged):
+        if f.endswith(".avro"):
+            os.rename(os.path.join(staged, f), os.path.join(src, f"{name}-{f}"))
+            os.utime(os.path.join(src, f"{name}-{f}"), (mtime, mtime))
+    return src
+
+
+def test_running_rewards_restore_state_on_restart(spark):
+    from tableflow.schemas import AVRO_ITEM_MESSAGE
+
+    folder = tempfile.mkdtemp(prefix="rewards-")
+    item = lambda inv, tier, card, value: (inv, (inv, 1, "S", "P", tier, card, "TAKEAWAY", None, None, None, "i", "d", value, 1, value))
+    # Made-up items: two PRIME cards and a NONPRIME one, then more items for card 7.
+    src = _avro_items(spark, folder, "a", [item("1", "PRIME", "7", 100.0), item("2", "PRIME", "8", 10.0), item("3", "NONPRIME", "9", 5.0)], time.time() - 20)
+
+    def run():
+        records = runner.stream_files(spark, src, AVRO_ITEM_MESSAGE, fmt="org.apache.spark.sql.avro.AvroFileFormat")
+        runner.await_all([invoice_streams.start_rewards_stream(records, f"{folder}/topic", f"{folder}/cp", runner.AVAILABLE_NOW)])
+
+    run()
+    _avro_items(spark, folder, "b", [item("4", "PRIME", "7", 50.0)], time.time() - 10)
+    run()
+    msgs = sinks.read_topic_archive(spark, f"{folder}/topic").select(
+        F.col("key").cast("string").alias("card"), F.col("value").cast("string").alias("value"), "batch_id"
+    )
+    last = {r.card: json.loads(r.value) for r in sinks.latest_per_key(msgs, ["card"]).collect()}
+    assert last == {"7": {"TotalPurchases": 150.0, "AggregatedRewards": 30.0}, "8": {"TotalPurchases": 10.0, "AggregatedRewards": 2.0}}
+    # The second run published only the card that changed.
+    second = [r.card for r in msgs.where("batch_id = 1").collect()]
+    assert second == ["7"]
+
+
+def test_upsert_stream_restart(spark):
+    folder = tempfile.mkdtemp(prefix="upsert-")
+    src = os.path.join(folder, "log")
+    os.makedirs(src)
+    users = spark.createDataFrame([("1", "Ann", dt.datetime(2026, 2, 1)), ("2", "Bo", None)], USER_ACCOUNT)
+    users.write.parquet(f"{folder}/users/version=0")
+
+    def add(name, payloads, mtime):
+        staged = _write_log(spark, folder, name, "logins", payloads, mtime)
+        for f in os.listdir(staged):
+            if f.endswith(".parquet"):
+                os.rename(os.path.join(staged, f), os.path.join(src, f"{name}-{f}"))
+                os.utime(os.path.join(src, f"{name}-{f}"), (mtime, mtime))
+
+    def run():
+        stream = logins.decode_logins(runner.stream_log(spark, src))
+        runner.await_all([logins.start_last_login_upsert(stream, f"{folder}/users", f"{folder}/cp", runner.AVAILABLE_NOW)])
+
+    # Made-up logins: a later and an earlier time for user 1, an unknown id, then user 2.
+    add("a", [{"login_id": "1", "created_time": "2026-03-05 10:00:00"}, {"login_id": "1", "created_time": "2026-01-01 10:00:00"},
+              {"login_id": "99", "created_time": "2026-03-05 10:00:00"}], time.time() - 20)
+    run()
+    add("b", [{"login_id": "2", "created_time": "2026-03-06 08:00:00"}, {"login_id": " 1", "created_time": "2026-03-09 08:00:00"}],
+        time.time() - 10)
+    run()
+    got = sorted(tuple(r) for r in logins.latest_version(spark, f"{folder}/users").collect())
+    assert got == [("1", "Ann", dt.datetime(2026, 3, 5, 10)), ("2", "Bo", dt.datetime(2026, 3, 6, 8))]
+
+
+def test_click_attribution_interval_edges(spark):
+    folder = tempfile.mkdtemp(prefix="ads-")
+    now = time.time()
+    # Made-up impressions and clicks: 101 is clicked exactly 15 and 16 minutes later, 102 never.
+    imp = _write_log(spark, folder, "imp", "impressions", [
+        {"ImpressionID": "101", "CreatedTime": "2026-03-01 10:00:00", "Campaigner": "C"},
+        {"ImpressionID": "102", "CreatedTime": "2026-03-01 10:00:00", "Campaigner": "C"},
+        {"ImpressionID": "103", "CreatedTime": "2026-03-01 10:05:00", "Campaigner": None},
+    ], now - 10)
+    clk = _write_log(spark, folder, "clk", "clicks", [
+        {"ImpressionID": "101", "CreatedTime": "2026-03-01 10:15:00"},
+        {"ImpressionID": "101", "CreatedTime": "2026-03-01 10:16:00"},
+        {"ImpressionID": "103", "CreatedTime": "2026-03-01 10:04:59"},
+    ], now - 10)
+    out = ads.attribute_clicks(spark, imp, clk, f"{folder}/run")
+    got = sorted((r.ImpressionID, r.ClickTime.strftime("%H:%M") if r.ClickTime else None) for r in out.collect())
+    assert got == [("101", "10:15"), ("102", None), ("103", None)]
+
+
+def test_flatten_restart_neither_repeats_nor_loses(spark):
+    folder = tempfile.mkdtemp(prefix="inv-")
+    src = os.path.join(folder, "log")
+    os.makedirs(src)
+    invoice = {"InvoiceNumber": "1", "CreatedTime": 1, "StoreID": "S", "CustomerType": "PRIME", "CustomerCardNo": "9",
+               "InvoiceLineItems": [{"ItemCode": "a", "TotalValue": 1.5}, {"ItemCode": "b", "TotalValue": 2.0}]}
+
+    def add(name, payloads, mtime):
+        staged = _write_log(spark, folder, name, "invoices", payloads, mtime)
+        for f in os.listdir(staged):
+            if f.endswith(".parquet"):
+                os.rename(os.path.join(staged, f), os.path.join(src, f"{name}-{f}"))
+
+    # Made-up invoices: two items, then an invoice without items and one with an empty list.
+    add("first", [invoice], time.time() - 20)
+    run = lambda: runner.await_all([invoice_streams.start_invoice_flatten(
+        runner.stream_log(spark, src), f"{folder}/out", f"{folder}/cp", runner.AVAILABLE_NOW)])
+    run()
+    assert invoice_streams.read_flattened(spark, f"{folder}/out").count() == 2
+    add("second", [dict(invoice, InvoiceNumber="2"), {"InvoiceNumber": "3"}, dict(invoice, InvoiceNumber="4", InvoiceLineItems=[])],
+        time.time() - 10)
+    run()
+    run()
+    rows = invoice_streams.read_flattened(spark, f"{folder}/out").collect()
+    assert sorted((r.InvoiceNumber, r.ItemCode) for r in rows) == [("1", "a"), ("1", "b"), ("2", "a"), ("2", "b")]
+
+
+def test_upsert_replay_and_greatest_time(spark):
+    folder = tempfile.mkdtemp(prefix="users-")
+    users = spark.createDataFrame(
+        [("1", "Ann", dt.datetime(2026, 2, 1)), ("2", "Bo", None), ("3", "Cy", dt.datetime(2026, 3, 9))], USER_ACCOUNT
+    )
+    users.write.parquet(f"{folder}/version=0")
+    batch = spark.createDataFrame(
+        [("1", dt.datetime(2026, 3, 1)), ("1", dt.datetime(2026, 3, 2)), ("2", None), ("3", dt.datetime(2026, 3, 2)), ("9", dt.datetime(2026, 3, 3))],
+        "login_id string, login_time timestamp",
+    )
+    merge = logins.upsert_last_login(folder)
+    merge(batch, 0)
+    first = sorted(tuple(r) for r in logins.latest_version(spark, folder).collect())
+    merge(batch, 0)
+    assert sorted(tuple(r) for r in logins.latest_version(spark, folder).collect()) == first
+    assert first == [("1", "Ann", dt.datetime(2026, 3, 2)), ("2", "Bo", None), ("3", "Cy", dt.datetime(2026, 3, 9))]
