@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33
 
 
-def poisson_copies(df: DataFrame, fraction_col: str, seed: int, max_fraction: float) -> DataFrame:
-    """Repeat each row k times, k ~ Poisson(row's fraction), by inverse-CDF on ``rand(seed)``.
-
-    The CDF is accumulated over ``max_fraction + 12 sqrt(max_fraction) + 30``
-    terms; past that point it equals 1 in double precision, so no draw is cut.
+def poisson_copies(df: DataFrame, fraction_col: str, seed: int, max_fraction: float, uniform_col: str | None = None) -> DataFrame:
+    """Repeat each row k times, k ~ Poisson(row's fraction), by inverse CDF of a uniform draw.
+
+    The uniform is ``uniform_col`` when given (draw it with ``rand(seed)`` right
+    on the scan, before any shuffle, so a retried task sees the rows in the
+    same order and repeats the same draws), else ``rand(seed)`` here. The CDF
+    is accumulated over ``max_fraction + 12 sqrt(max_fraction) + 30`` terms;
+    past that point it equals 1 in double precision, so no draw is cut.
     """
     terms = int(math.ceil(max_fraction + 12 * math.sqrt(max_fraction) + 30))
     lam = F.col(fraction_col)
@@ -26,9 +29,9 @@ def poisson_copies(df: DataFrame, fraction_col: str, seed: int, max_fraction: fl
         return F.struct(p.alias("p"), (acc["cdf"] + p).alias("cdf"), (acc["k"] + F.when(acc["cdf"] < u, 1).otherwise(0)).alias("k"))
 
     k = F.aggregate(F.sequence(F.lit(1), F.lit(terms)), start, step)["k"]
-    drawn = df.withColumn("_u", F.rand(seed)).withColumn("_k", k)
+    drawn = df.withColumn("_u", F.col(uniform_col) if uniform_col else F.rand(seed)).withColumn("_k", k)
     return drawn.where(F.col("_k") > 0).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_k")))).drop(
-        "_u", "_k", "_copy"
+        "_u", "_k", "_copy", *([uniform_col] if uniform_col else [])
     )
 
 

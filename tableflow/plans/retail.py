@@ -449,16 +449,17 @@ def country_stratified_sample(
     only when small.
     """
     lines = retail_lines(spark, base_dir)
+    drawn = lines.withColumn("_draw", F.rand(seed))
     if fractions is None:
         table = lines.groupBy("Country").agg(F.least(F.lit(1.0), F.lit(float(target)) / F.count(F.lit(1))).alias("_fraction"))
         max_fraction = 1.0
     else:
         table = spark.createDataFrame([(k, float(v)) for k, v in fractions.items()], "Country string, _fraction double")
         max_fraction = max([*fractions.values(), 0.0])
-    keyed = join_small_or_shuffled(lines, table, "Country", "left").withColumn(
+    keyed = join_small_or_shuffled(drawn, table, "Country", "left").withColumn(
         "_fraction", F.coalesce("_fraction", F.lit(0.0))
     )
-    return poisson_copies(keyed, "_fraction", seed, max_fraction).select(*RETAIL_COLUMNS)
+    return poisson_copies(keyed, "_fraction", seed, max_fraction, uniform_col="_draw").select(*RETAIL_COLUMNS)
 
 
 def country_sample_fractions(spark: SparkSession, base_dir: str, target: int = 200) -> DataFrame:

@@ -88,3 +88,19 @@ def test_text_shards_and_piping(spark):
     assert len({r.path for r in shards}) == len(shards)
     counts = retail_io.partition_line_counts(spark, base).collect()
     assert sum(r.lines for r in counts) == n
+
+
+def test_source_table_over_json_is_rerunnable(spark):
+    from tableflow.sources import catalog, files
+
+    root = tempfile.mkdtemp(prefix="src-")
+    # Made-up flight rows for the test.
+    rows = spark.createDataFrame([("Nero", "Garel", 3, 2024), ("Lovor", "Nero", 5, 2025)], "DEST_COUNTRY_NAME string, ORIGIN_COUNTRY_NAME string, count long, year int")
+    files.write_json(rows, f"{root}/flights")
+    schema = "DEST_COUNTRY_NAME string COMMENT 'destination', ORIGIN_COUNTRY_NAME string COMMENT 'origin', count bigint, year int"
+    for _ in range(2):
+        catalog.create_source_table(spark, "flight_db.flights_src", schema, "json", f"{root}/flights")
+    got = sorted(tuple(r) for r in spark.table("flight_db.flights_src").collect())
+    assert got == [("Lovor", "Nero", 5, 2025), ("Nero", "Garel", 3, 2024)]
+    comments = {c.name: c.description for c in spark.catalog.listColumns("flight_db.flights_src")}
+    assert comments["DEST_COUNTRY_NAME"] == "destination"
