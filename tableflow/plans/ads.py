@@ -187,26 +187,26 @@ def attribute_clicks(spark: SparkSession, impression_log: str, click_log: str, r
     Append mode with checkpointed join state (under ``root``): matches are
     emitted as they are found; an impression without a match is emitted once,
     with null ClickTime, when the watermark passes it. After the archives are
-    replayed, an end-of-input marker is dropped into each side's control folder
-    so the watermark passes every real impression; marker rows are removed from
-    the result.
+    replayed, an end-of-input marker is dropped into a control folder read by
+    both sides, so the watermarks pass every real impression; marker rows are
+    removed from the result.
     """
-    imp_ctl, clk_ctl = f"{root}/control-impressions", f"{root}/control-clicks"
-    for folder in (imp_ctl, clk_ctl):
-        spark.createDataFrame([], runner.LOG_ENVELOPE).write.mode("overwrite").parquet(folder)
-    imps = runner.stream_log(spark, impression_log).unionByName(runner.stream_log(spark, imp_ctl))
-    clks = runner.stream_log(spark, click_log).unionByName(runner.stream_log(spark, clk_ctl))
+    # One control folder feeds both sides, so one marker file reaches both in the same batch.
+    control = f"{root}/control"
+    spark.createDataFrame([], runner.LOG_ENVELOPE).write.mode("overwrite").parquet(control)
+    imps = runner.stream_log(spark, impression_log).unionByName(runner.stream_log(spark, control))
+    clks = runner.stream_log(spark, click_log).unionByName(runner.stream_log(spark, control))
     joined = stream_join(imps, clks, watermark, bound, how="left")
     q = runner.start(joined, "click_attribution", f"{root}/checkpoint", sink="parquet", path=f"{root}/out",
                      trigger={"processingTime": "0 seconds"})
     marker = f'{{"ImpressionID": "{END_MARKER_ID}", "CreatedTime": "{END_MARKER_TIME}"}}'
     try:
         q.processAllAvailable()
-        for i in range(2):
-            # The first marker moves the watermark; the batch of the second one evicts behind it.
-            _write_end_marker(spark, imp_ctl, marker, i)
-            _write_end_marker(spark, clk_ctl, marker, i)
-            q.processAllAvailable()
+        # The markers move both watermarks past every real message; Spark then
+        # runs a batch without new data that evicts the join state and emits the
+        # unmatched impressions, and processAllAvailable waits for that batch.
+        _write_end_marker(spark, control, marker, 0)
+        q.processAllAvailable()
     finally:
         q.stop()
     if q.exception() is not None:
