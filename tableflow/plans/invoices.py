@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableflow.operators.layout import heavy_hitters, isolate_hot_keys
+from tableflow.operators.layout import heavy_hitters, isolate_hot_keys, partition_profile
 from tableflow.schemas import FLAT_ITEM_COLUMNS, INVOICE
 from tableflow.sources import logs
 from tableflow.sources.tables import load, table_path
@@ -218,3 +218,12 @@ SELECT partition, "offset", json_extract_string(v, '$.InvoiceNumber') AS Invoice
                 THEN '"StoreID":' || to_json(json_extract_string(v, '$.StoreID')) END) || '}' AS header_json
 FROM d
 """
+
+
+def store_partition_profile(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """Rows and distinct stores per physical partition after hot-store routing,
+    to see how the routing spreads the load."""
+    routed = store_hot_key_buckets(spark, base_dir, n=n)
+    return partition_profile(routed, "StoreID").select(
+        F.col("partition_id").cast("int").alias("partition_id"), "rows", F.col("distinct_keys").alias("distinct_stores")
+    )

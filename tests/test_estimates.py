@@ -129,3 +129,11 @@ def test_hot_store_buckets_job(spark):
     assert all(len(b) == 1 for b in by_number.values())
     layout = out.select(F.spark_partition_id().alias("p"), "bucket").distinct().collect()
     assert sorted((r.p, r.bucket) for r in layout) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_store_partition_profile_covers_every_invoice(spark):
+    profile = {r.partition_id: (r.rows, r.distinct_stores) for r in invoices.store_partition_profile(spark, BASE).collect()}
+    routed = invoices.store_hot_key_buckets(spark, BASE)
+    assert sum(v[0] for v in profile.values()) == routed.count()
+    hot = routed.where("bucket = 0").select("StoreID").distinct().count()
+    assert profile[0][1] == hot
