@@ -79,26 +79,37 @@ def running_totals(df: DataFrame, order: Sequence[str | Column], sums: dict[str,
     return out.drop("_part", *[f"_run_{c}" for c in sums], *[f"_off_{c}" for c in sums])
 
 
-def largest_group(df: DataFrame, group: Sequence[str]) -> tuple[int, int]:
-    """(rows of the largest group, all rows) from one aggregate over the key columns only."""
+def group_sizes(df: DataFrame, group: Sequence[str]) -> tuple[int, int, int]:
+    """(rows of the largest group, all rows, number of groups) from one aggregate over the key columns only."""
     sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    row = sizes.agg(F.max("_n"), F.sum("_n")).first()
-    return int(row[0] or 0), int(row[1] or 0)
+    row = sizes.agg(F.max("_n"), F.sum("_n"), F.count(F.lit(1))).first()
+    return int(row[0] or 0), int(row[1] or 0), int(row[2] or 0)
+
+
+def largest_group(df: DataFrame, group: Sequence[str]) -> tuple[int, int]:
+    """(rows of the largest group, all rows)."""
+    biggest, total, _ = group_sizes(df, group)
+    return biggest, total
 
 
 # A group may go through one window task if it holds no more rows than this
 # many average shuffle partitions, and never more than HOT_GROUP_ROWS rows.
 HOT_GROUP_PARTITIONS = 2
 HOT_GROUP_ROWS = 20_000_000
+# Per-group tables up to this many rows are broadcast.
+BROADCAST_ROWS = 1_000_000
+
+
+def _is_hot(biggest: int, total: int, partitions: int) -> bool:
+    return biggest > HOT_GROUP_ROWS or biggest > HOT_GROUP_PARTITIONS * total / max(partitions, 1)
 
 
 def has_hot_group(df: DataFrame, group: Sequence[str], partitions: int | None = None) -> bool:
     """Whether some group is too large to be handled by a single window task."""
     if not group:
         return True
-    n = partitions or shuffle_partitions(df.sparkSession)
-    biggest, total = largest_group(df, group)
-    return biggest > HOT_GROUP_ROWS or biggest > HOT_GROUP_PARTITIONS * total / max(n, 1)
+    biggest, total, _ = group_sizes(df, group)
+    return _is_hot(biggest, total, partitions or shuffle_partitions(df.sparkSession))
 
 
 def shifted(
@@ -163,12 +174,18 @@ def join_small_or_shuffled(big: DataFrame, small: DataFrame, on, how: str = "inn
     return big.join(small, on, how)
 
 
-def _join_on_keys(big: DataFrame, small: DataFrame, keys: Sequence[str], broadcast_checked: bool = True) -> DataFrame:
-    """Join ``small`` (unique per key) to ``big`` on ``keys``, treating null keys as equal."""
+def _join_on_keys(big: DataFrame, small: DataFrame, keys: Sequence[str], broadcast: bool | None = None) -> DataFrame:
+    """Join ``small`` (unique per key) to ``big`` on ``keys``, treating null keys as equal.
+
+    ``broadcast`` is the caller's verdict on the size of ``small``; ``None``
+    counts it first.
+    """
     renamed = small.select(*[F.col(c).alias(f"_k_{c}") if c in keys else F.col(c) for c in small.columns])
     cond = [big[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
-    if broadcast_checked:
+    if broadcast is None:
         joined = join_small_or_shuffled(big, renamed, cond)
+    elif broadcast:
+        joined = big.join(F.broadcast(renamed), cond)
     else:
         joined = big.join(renamed, cond)
     return joined.drop(*[f"_k_{k}" for k in keys])
@@ -200,8 +217,15 @@ def ranks_within(
     group = list(group)
     val = F.col(value).desc() if descending else F.col(value).asc()
     extra = group_aggs or {}
-    if strategy == "window" or (strategy == "auto" and not has_hot_group(df, group, partitions)):
+    n_groups = None
+    if strategy == "auto":
+        biggest, total, n_groups = group_sizes(df, group)
+        if not _is_hot(biggest, total, partitions or shuffle_partitions(df.sparkSession)):
+            strategy = "window"
+    if strategy == "window":
         return _ranks_by_window(df, group, val, _cols(tiebreak), ntile, extra)
+    # One row per group: broadcast when the measured group count allows it.
+    small_groups = None if n_groups is None else n_groups <= BROADCAST_ROWS
     order = [*[F.col(g).asc() for g in group], val, *_cols(tiebreak)]
     indexed = global_index(df, order, "_pos", partitions)
 
@@ -211,12 +235,12 @@ def ranks_within(
     ties = indexed.groupBy(*group, value).agg(F.min("_pos").alias("_tfirst"), F.max("_pos").alias("_tlast"))
     tie_index = global_index(ties, [*[F.col(g).asc() for g in group], val], "_tpos", partitions)
     tie_start = tie_index.groupBy(*group).agg(F.min("_tpos").alias("_tgstart"))
-    ties_ranked = _join_on_keys(tie_index, tie_start, group).select(
+    ties_ranked = _join_on_keys(tie_index, tie_start, group, small_groups).select(
         *group, value, "_tfirst", "_tlast", (F.col("_tpos") - F.col("_tgstart") + 1).alias("dense_rank")
     )
 
-    keyed = _join_on_keys(indexed, groups, group)
-    keyed = _join_on_keys(keyed, ties_ranked, [*group, value], broadcast_checked=False)
+    keyed = _join_on_keys(indexed, groups, group, small_groups)
+    keyed = _join_on_keys(keyed, ties_ranked, [*group, value], broadcast=False)
     n = F.col("_gsize")
     row_number = F.col("_pos") - F.col("_gstart") + 1
     rank = F.col("_tfirst") - F.col("_gstart") + 1
