@@ -67,9 +67,18 @@ def start(
     foreach_batch: Callable[[DataFrame, int], None] | None = None,
     options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start a named, checkpointed streaming query."""
+    """Start a named, checkpointed streaming query.
+
+    If a query of that name is already active in the session (the same job
+    running twice at once), the new one gets a numbered name.
+    """
+    active = {q.name for q in df.sparkSession.streams.active}
+    unique, i = name, 1
+    while unique in active:
+        i += 1
+        unique = f"{name}_{i}"
     writer = (
-        df.writeStream.queryName(name)
+        df.writeStream.queryName(unique)
         .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
