@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tableflow.operators.rows import conform
 from tableflow.schemas import FLIGHT, FLIGHT_RECORD

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableflow.plans.invoices import REWARD_RATE, decode_invoices, flatten_invoices, notifications, rewards_by_card
 from tableflow.schemas import (
-    AVRO_ITEM_COLUMNS, AVRO_ITEM_FIELDS, AVRO_ITEM_MESSAGE, FLAT_ITEM, INVOICE_ITEM_MESSAGE_AVRO,
+    AVRO_ITEM_COLUMNS, AVRO_ITEM_MESSAGE, FLAT_ITEM, INVOICE_ITEM_MESSAGE_AVRO,
 )
 from tableflow.session import work_dir
 from tableflow.sources.files import AVRO_FILE_FORMAT

@@ -6,10 +6,8 @@ import datetime as dt
 import decimal
 import math
 import os
-import re
 
 import duckdb
-import pandas as pd
 
 TABLES = [
     "region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events", "documents",

@@ -4,8 +4,6 @@ import datetime as dt
 import os
 import tempfile
 
-import pytest
-from pyspark.sql import functions as F
 
 from tableflow.plans import accounts, flights, retail_io
 from tableflow.schemas import RETAIL_LINE, USER_ACCOUNT

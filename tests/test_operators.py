@@ -1,6 +1,5 @@
 """Distributed order, ranking, sampling and join operators against brute-force versions."""
 
-import datetime as dt
 import random
 
 import pytest
