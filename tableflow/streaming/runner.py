@@ -90,17 +90,23 @@ def start(
     return writer.start(path) if path else writer.start()
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for every query; if any fails, stop the others and raise its error."""
+def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Wait until every query has ended; as soon as one fails, stop the others and raise its error.
+
+    All queries are watched at once, so a failure is seen even while a
+    long-running query started earlier is still active.
+    """
     pending = list(queries)
     try:
-        for q in pending:
-            q.awaitTermination()
-            err = q.exception()
-            if err is not None:
-                raise err
+        while pending:
+            for q in list(pending):
+                if q.awaitTermination(poll_seconds) or not q.isActive:
+                    err = q.exception()
+                    if err is not None:
+                        raise err
+                    pending.remove(q)
     finally:
-        for q in pending:
+        for q in queries:
             if q.isActive:
                 q.stop()
 

@@ -245,3 +245,21 @@ def test_upsert_replay_and_greatest_time(spark):
     merge(batch, 0)
     assert sorted(tuple(r) for r in logins.latest_version(spark, folder).collect()) == first
     assert first == [("1", "Ann", dt.datetime(2026, 3, 2)), ("2", "Bo", None), ("3", "Cy", dt.datetime(2026, 3, 9))]
+
+
+def test_await_all_raises_and_stops_the_other_branch(spark):
+    import pytest
+
+    folder = tempfile.mkdtemp(prefix="fan-")
+    src = _write_log(spark, folder, "log", "invoices", [{"InvoiceNumber": "1"}], time.time() - 5)
+
+    def broken(batch, batch_id):
+        raise RuntimeError("sink unavailable")
+
+    stream = runner.stream_log(spark, src)
+    good = runner.start(stream, "fan_good", f"{folder}/cp-good", sink="parquet", path=f"{folder}/good",
+                        trigger={"processingTime": "1 second"})
+    bad = runner.start(stream, "fan_bad", f"{folder}/cp-bad", trigger=runner.AVAILABLE_NOW, foreach_batch=broken)
+    with pytest.raises(Exception):
+        runner.await_all([good, bad])
+    assert not good.isActive and not bad.isActive
