@@ -227,3 +227,53 @@ def store_partition_profile(spark: SparkSession, base_dir: str, n: int = 3) -> D
     return partition_profile(routed, "StoreID").select(
         F.col("partition_id").cast("int").alias("partition_id"), "rows", F.col("distinct_keys").alias("distinct_stores")
     )
+
+
+def store_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per store and UTC day of the invoice time: invoice messages, amount and item count.
+
+    A partial aggregate, so a store holding a large share of the invoices is
+    combined map-side before the shuffle.
+    """
+    inv = decode_invoices(invoice_log(spark, base_dir), keep=())
+    day = F.to_date(F.timestamp_millis("CreatedTime"))
+    return inv.groupBy("StoreID", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("TotalAmount").alias("total_amount"),
+        F.sum("NumberOfItems").alias("items"),
+    )
+
+
+_INVOICE_FIELDS_SQL = """
+WITH d AS (SELECT decode(value) AS v FROM invoice_log
+           WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'),
+i AS (SELECT json_extract_string(v, '$.StoreID') AS StoreID, CAST(json_extract(v, '$.CreatedTime') AS BIGINT) AS CreatedTime,
+             CAST(json_extract(v, '$.TotalAmount') AS DOUBLE) AS TotalAmount,
+             CAST(json_extract(v, '$.NumberOfItems') AS INTEGER) AS NumberOfItems,
+             json_extract_string(v, '$.PaymentMethod') AS PaymentMethod FROM d)
+"""
+
+STORE_DAILY_SALES_SQL = _INVOICE_FIELDS_SQL + """
+SELECT StoreID, CAST(make_timestamp(CreatedTime * 1000) AS DATE) AS day, count(*) AS invoices,
+       sum(TotalAmount) AS total_amount, CAST(sum(NumberOfItems) AS BIGINT) AS items
+FROM i GROUP BY 1, 2
+"""
+
+
+def payment_method_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per store: invoice messages, card and cash counts, and the card share."""
+    inv = decode_invoices(invoice_log(spark, base_dir), keep=())
+    per = inv.groupBy("StoreID").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.count(F.when(F.col("PaymentMethod") == "CARD", 1)).alias("card"),
+        F.count(F.when(F.col("PaymentMethod") == "CASH", 1)).alias("cash"),
+    )
+    return per.withColumn("card_share", F.col("card") / F.col("invoices"))
+
+
+PAYMENT_METHOD_MIX_SQL = _INVOICE_FIELDS_SQL + """
+SELECT StoreID, count(*) AS invoices, count(*) FILTER (WHERE PaymentMethod = 'CARD') AS card,
+       count(*) FILTER (WHERE PaymentMethod = 'CASH') AS cash,
+       count(*) FILTER (WHERE PaymentMethod = 'CARD') / count(*) AS card_share
+FROM i GROUP BY StoreID
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.functions.columns import parse_time
-from tableflow.operators.ordering import shifted
+from tableflow.operators.ordering import join_small_or_shuffled, shifted
 from tableflow.schemas import SENSOR_READING
 from tableflow.session import work_dir
 from tableflow.sources import logs
@@ -123,3 +123,32 @@ def sensor_sliding_max(spark: SparkSession, base_dir: str) -> DataFrame:
                           trigger=runner.AVAILABLE_NOW)
     runner.await_all([q])
     return sinks.latest_per_key(sinks.read_batches(spark, f"{root}/updates", SLIDING_FIELDS), ["SensorID", "start"])
+
+
+def sensor_reading_outliers(spark: SparkSession, base_dir: str, z: float = 3.0) -> DataFrame:
+    """Readings more than ``z`` population standard deviations from their sensor's mean.
+
+    Per-sensor statistics are one row per sensor and are joined back by
+    broadcast when their count allows, so the readings of a hot sensor are
+    never shuffled.
+    """
+    r = readings(spark, base_dir).where(F.col("Reading").isNotNull())
+    stats = r.groupBy("SensorID").agg(F.avg("Reading").alias("mean_reading"), F.stddev_pop("Reading").alias("stddev_pop"))
+    joined = join_small_or_shuffled(r, stats.withColumnRenamed("SensorID", "_sid"), r["SensorID"].eqNullSafe(F.col("_sid")))
+    score = (F.col("Reading") - F.col("mean_reading")) / F.col("stddev_pop")
+    return (
+        joined.where(F.col("stddev_pop") > 0)
+        .withColumn("z_score", score)
+        .where(F.abs(F.col("z_score")) > z)
+        .select("SensorID", "partition", "offset", parse_time("CreatedTime").alias("CreatedTime"), "Reading",
+                "mean_reading", "stddev_pop", "z_score")
+    )
+
+
+SENSOR_READING_OUTLIERS_SQL = _DECODED_SQL + """
+, s AS (SELECT SensorID, avg(Reading) AS m, stddev_pop(Reading) AS sd FROM r WHERE Reading IS NOT NULL GROUP BY SensorID)
+SELECT r.SensorID, r.partition, r."offset", r.ts AS CreatedTime, r.Reading, s.m AS mean_reading, s.sd AS stddev_pop,
+       (r.Reading - s.m) / s.sd AS z_score
+FROM r JOIN s ON r.SensorID IS NOT DISTINCT FROM s.SensorID
+WHERE r.Reading IS NOT NULL AND s.sd > 0 AND abs((r.Reading - s.m) / s.sd) > 3
+"""
