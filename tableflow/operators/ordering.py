@@ -10,6 +10,10 @@ meets in one place.
 Range bounds come from a sample that differs between jobs, so the partitioned
 and sorted rows are checkpointed once; partition sizes and row numbers are then
 read from the same files.
+
+Per-group operators (ranks, lag/lead) first measure the largest group with one
+aggregate over the key columns and use plain window functions when no group is
+hot, since the distributed path costs a checkpoint and a few extra jobs.
 """
 
 from __future__ import annotations
@@ -86,12 +90,6 @@ def group_sizes(df: DataFrame, group: Sequence[str]) -> tuple[int, int, int]:
     return int(row[0] or 0), int(row[1] or 0), int(row[2] or 0)
 
 
-def largest_group(df: DataFrame, group: Sequence[str]) -> tuple[int, int]:
-    """(rows of the largest group, all rows)."""
-    biggest, total, _ = group_sizes(df, group)
-    return biggest, total
-
-
 # A group may go through one window task if it holds no more rows than this
 # many average shuffle partitions, and never more than HOT_GROUP_ROWS rows.
 HOT_GROUP_PARTITIONS = 2
