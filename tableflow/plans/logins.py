@@ -110,17 +110,20 @@ def read_keyed_table(spark: SparkSession, fmt: str, options: dict) -> DataFrame:
 def upsert_last_login(snapshots: str):
     """foreachBatch function: merge a micro-batch of logins into the user table.
 
-    The table is kept as versioned Parquet snapshots ``version=N``; batch ``b``
-    reads version ``b`` and writes version ``b + 1``, so a replayed batch
-    rewrites the same version from the same input and never overwrites the
-    version it reads. The stored time wins only if it is later: the greatest
-    event time is kept.
+    The table is kept as versioned Parquet snapshots ``version=N``. Batch ``b``
+    reads the newest version at or below ``b`` and writes version ``b + 1``, so
+    a replayed batch rewrites the same version from the same input and never
+    overwrites the version it reads. A batch without any login time writes
+    nothing. The stored time wins only if it is later: the greatest event time
+    is kept.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = spark.read.schema(ACCOUNT_FIELDS).parquet(f"{snapshots}/version={batch_id}")
         latest = batch.where(F.col("login_time").isNotNull()).groupBy("login_id").agg(F.max("login_time").alias("_new"))
+        if latest.isEmpty():
+            return
+        current = read_version(spark, snapshots, batch_id)
         merged = current.join(latest, "login_id", "left").select(
             "login_id", "user_name", F.greatest("last_login", "_new").alias("last_login")
         )
@@ -129,12 +132,19 @@ def upsert_last_login(snapshots: str):
     return merge
 
 
-def latest_version(spark: SparkSession, snapshots: str) -> DataFrame:
-    versions = spark.read.schema(f"{ACCOUNT_FIELDS}, version bigint").parquet(snapshots)
+def read_version(spark: SparkSession, snapshots: str, at_most: int | None = None) -> DataFrame:
+    """The newest snapshot version, or the newest one not above ``at_most``."""
+    versions = spark.read.schema(f"{ACCOUNT_FIELDS}, version bigint").parquet(snapshots).select("version").distinct()
+    if at_most is not None:
+        versions = versions.where(F.col("version") <= at_most)
     newest = versions.agg(F.max("version")).first()[0]
     return spark.read.schema(ACCOUNT_FIELDS).parquet(f"{snapshots}/version={newest}")
 
 
+def latest_version(spark: SparkSession, snapshots: str) -> DataFrame:
+    return read_version(spark, snapshots)
+
+
 def start_last_login_upsert(logins_stream: DataFrame, snapshots: str, checkpoint: str, trigger=None):
     """Start the upsert of login times into the versioned user table."""
     return runner.start(logins_stream, "user_last_login_upsert", checkpoint,

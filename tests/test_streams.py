@@ -263,3 +263,14 @@ def test_await_all_raises_and_stops_the_other_branch(spark):
     with pytest.raises(Exception):
         runner.await_all([good, bad])
     assert not good.isActive and not bad.isActive
+
+
+def test_upsert_skips_batches_without_login_times(spark):
+    folder = tempfile.mkdtemp(prefix="users-empty-")
+    spark.createDataFrame([("1", "Ann", None)], USER_ACCOUNT).write.parquet(f"{folder}/version=0")
+    merge = logins.upsert_last_login(folder)
+    merge(spark.createDataFrame([("1", None)], "login_id string, login_time timestamp"), 0)
+    assert sorted(os.listdir(folder)) == ["version=0"]
+    merge(spark.createDataFrame([("1", dt.datetime(2026, 3, 3))], "login_id string, login_time timestamp"), 1)
+    assert sorted(f for f in os.listdir(folder) if f.startswith("version=")) == ["version=0", "version=2"]
+    assert [tuple(r) for r in logins.latest_version(spark, folder).collect()] == [("1", "Ann", dt.datetime(2026, 3, 3))]
