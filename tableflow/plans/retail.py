@@ -47,6 +47,7 @@ def daily_spend(lines: DataFrame) -> DataFrame:
 
 
 def daily_customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total spend (UnitPrice x Quantity) per customer and UTC calendar day; a null customer is its own group."""
     return daily_spend(retail_lines(spark, base_dir))
 
 
