@@ -50,3 +50,15 @@ def test_notification_points_and_json(spark):
     df = spark.createDataFrame(rows, "InvoiceNumber string, CustomerCardNo string, TotalAmount double")
     got = {r.key: json.loads(r.value) for r in invoices.notifications(df).collect()}
     assert got == {"101": {"CustomerCardNo": "5001", "TotalAmount": 11114.0, "EarnedLoyaltyPoints": 2222.8}, "102": {}}
+
+
+def test_word_splitting_rules(spark):
+    from tableflow.functions.columns import words
+    from tableflow.plans.words import line_tokens
+
+    # Made-up texts: a no-break space, a tab, runs of spaces and line feeds.
+    df = spark.createDataFrame([("a b\tc  d\ne",), ("",), (" x ",)], "text string")
+    got = [r.w for r in df.select(words("text").alias("w")).collect()]
+    assert got == [["a", "b", "c", "d", "e"], [], ["x"]]
+    tokens = [r.t for r in df.select(line_tokens(F.col("text")).alias("t")).collect()]
+    assert tokens == [["a b\tc", "", "d", "e"], [""], ["", "x", ""]]
