@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks that keep work distributed: ordering, ranking, sampling, joins and layout."""
