@@ -278,3 +278,25 @@ def _ranks_by_window(df: DataFrame, group: list[str], val: Column, tiebreak: lis
         F.cume_dist().over(by_value).alias("cume_dist"),
         *[agg.over(whole).alias(name) for name, agg in extra.items()],
     )
+
+
+def prefix_max(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], value: str, name: str,
+               partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among the earlier rows of the same group along ``order``.
+
+    Null for a group's first row. Rows are range-partitioned on (group, order)
+    and checkpointed; the running maximum inside each partition is combined
+    with the maxima of the same group in earlier partitions (a table of at most
+    partitions x groups rows), so a group as large as the whole input is still
+    spread over all tasks. Group keys must not be null.
+    """
+    n = partitions or shuffle_partitions(df.sparkSession)
+    cols = [*[F.col(g) for g in group], *_cols(order)]
+    ranged = materialize(df.repartitionByRange(n, *cols)).withColumn("_part", F.spark_partition_id())
+    within = Window.partitionBy("_part", *group).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_lmax", F.max(value).over(within))
+    part_max = ranged.groupBy("_part", *group).agg(F.max(value).alias("_pmax"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_max.select("_part", *group, F.max("_pmax").over(before).alias("_omax"))
+    out = join_small_or_shuffled(local, offsets, ["_part", *group])
+    return out.withColumn(name, F.greatest("_lmax", "_omax")).drop("_part", "_lmax", "_omax")

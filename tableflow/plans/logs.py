@@ -8,9 +8,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableflow.functions.columns import parse_time
+from tableflow.operators.ordering import prefix_max
 from tableflow.session import work_dir
 from tableflow.sources import logs
-from tableflow.sources.tables import table_path
+from tableflow.sources.tables import load, table_path
 
 LOG_TABLES = ["invoice_log", "trade_log", "sensor_log", "impression_log", "ad_click_log", "login_log"]
 
@@ -84,3 +86,58 @@ SELECT topic, partition, count(*) AS messages, min("offset") AS min_offset, max(
        min(timestamp) AS first_arrival, max(timestamp) AS last_arrival
 FROM ({_ALL_LOGS_SQL}) l GROUP BY topic, partition
 """
+
+
+def event_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every decodable message of the six logs with its arrival position and parsed event time."""
+    keep = ("topic", "partition", "offset", "timestamp")
+    parts = [
+        logs.decode(load(spark, base_dir, "invoice_log"), "CreatedTime bigint", keep).select(
+            *keep, F.timestamp_millis("CreatedTime").alias("event_time")),
+        logs.decode(load(spark, base_dir, "login_log"), "created_time string", keep).select(
+            *keep, parse_time("created_time").alias("event_time")),
+    ]
+    for table in ("trade_log", "sensor_log", "impression_log", "ad_click_log"):
+        parts.append(logs.decode(load(spark, base_dir, table), "CreatedTime string", keep).select(
+            *keep, parse_time("CreatedTime").alias("event_time")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("event_time").isNotNull())
+
+
+def log_lateness(spark: SparkSession, base_dir: str, allowed: str = "30 minutes") -> DataFrame:
+    """Per topic: messages with an event time, how many arrive more than ``allowed``
+    behind the greatest event time of earlier arrivals (order: log timestamp,
+    partition, offset), and the largest such lag in minutes."""
+    timed = event_times(spark, base_dir)
+    seen = prefix_max(timed, ["topic"], ["timestamp", "partition", "offset"], "event_time", "_seen")
+    lag = (F.unix_micros("_seen") - F.unix_micros("event_time")) / 60e6
+    late = F.col("event_time") < F.col("_seen") - F.expr(f"INTERVAL {allowed}")
+    return seen.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(late, 1)).alias("late_messages"),
+        F.max(F.when(late, lag)).alias("max_late_minutes"),
+    )
+
+
+LOG_LATENESS_SQL = """
+WITH raw AS (
+  SELECT topic, partition, "offset", timestamp, decode(value) AS v, 'ms' AS kind FROM invoice_log
+  UNION ALL SELECT topic, partition, "offset", timestamp, decode(value), 'login' FROM login_log
+  UNION ALL SELECT topic, partition, "offset", timestamp, decode(value), 'text' FROM trade_log
+  UNION ALL SELECT topic, partition, "offset", timestamp, decode(value), 'text' FROM sensor_log
+  UNION ALL SELECT topic, partition, "offset", timestamp, decode(value), 'text' FROM impression_log
+  UNION ALL SELECT topic, partition, "offset", timestamp, decode(value), 'text' FROM ad_click_log),
+d AS (SELECT * FROM raw WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT'),
+t AS (SELECT topic, partition, "offset", timestamp,
+             CASE kind WHEN 'ms' THEN make_timestamp(CAST(json_extract(v, '$.CreatedTime') AS BIGINT) * 1000)
+                       WHEN 'login' THEN try_strptime(json_extract_string(v, '$.created_time'), '%Y-%m-%d %H:%M:%S')
+                       ELSE try_strptime(json_extract_string(v, '$.CreatedTime'), '%Y-%m-%d %H:%M:%S') END AS et
+      FROM d),
+s AS (SELECT *, max(et) OVER (PARTITION BY topic ORDER BY timestamp, partition, "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM t WHERE et IS NOT NULL)
+SELECT topic, count(*) AS messages, count(*) FILTER (WHERE et < seen - INTERVAL 30 MINUTE) AS late_messages,
+       max(epoch(seen) - epoch(et)) FILTER (WHERE et < seen - INTERVAL 30 MINUTE) / 60.0 AS max_late_minutes
+FROM s GROUP BY topic
+"""

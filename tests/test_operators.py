@@ -192,3 +192,14 @@ def test_auto_strategy_detects_hot_group(skewed):
     spread = ranks_within(skewed, ["key"], "price", tiebreak=[F.col("id")], strategy="distributed")
     cols = ["id", "row_number", "rank", "dense_rank", "half"]
     assert sorted(tuple(r) for r in window.select(*cols).collect()) == sorted(tuple(r) for r in spread.select(*cols).collect())
+
+
+def test_prefix_max_matches_window(skewed):
+    from tableflow.operators.ordering import prefix_max
+
+    df = skewed.where(F.col("key").isNotNull())
+    got = prefix_max(df, ["key"], ["id"], "price", "seen", partitions=5)
+    w = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.select("id", F.max("price").over(w).alias("w"))
+    j = got.join(want, "id")
+    assert j.count() == df.count() and j.where("NOT (seen <=> w)").count() == 0
