@@ -163,11 +163,11 @@ def zip_by_position(left: DataFrame, right: DataFrame, left_order, right_order,
 def join_small_or_shuffled(big: DataFrame, small: DataFrame, on, how: str = "inner", limit_rows: int = 1_000_000) -> DataFrame:
     """Join ``small`` to ``big``, broadcasting it only when its row count is under ``limit_rows``.
 
-    The count runs as its own job on the (already aggregated) small side;
-    beyond the limit the join is a shuffle join, where adaptive execution splits
-    skewed partitions.
+    The check runs as its own job on the (already aggregated) small side and
+    stops counting past the limit; beyond it the join is a shuffle join, where
+    adaptive execution splits skewed partitions.
     """
-    if small.count() <= limit_rows:
+    if small.limit(limit_rows + 1).count() <= limit_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
