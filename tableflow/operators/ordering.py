@@ -90,16 +90,21 @@ def group_sizes(df: DataFrame, group: Sequence[str]) -> tuple[int, int, int]:
     return int(row[0] or 0), int(row[1] or 0), int(row[2] or 0)
 
 
-# A group may go through one window task if it holds no more rows than this
-# many average shuffle partitions, and never more than HOT_GROUP_ROWS rows.
+# A group is hot, and kept out of a single window task, when it holds more
+# than HOT_GROUP_ROWS rows, or more than HOT_GROUP_PARTITIONS average shuffle
+# partitions while also above SMALL_GROUP_ROWS (a group that small sorts fine
+# in one task whatever its share).
 HOT_GROUP_PARTITIONS = 2
 HOT_GROUP_ROWS = 20_000_000
+SMALL_GROUP_ROWS = 1_000_000
 # Per-group tables up to this many rows are broadcast.
 BROADCAST_ROWS = 1_000_000
 
 
 def _is_hot(biggest: int, total: int, partitions: int) -> bool:
-    return biggest > HOT_GROUP_ROWS or biggest > HOT_GROUP_PARTITIONS * total / max(partitions, 1)
+    if biggest > HOT_GROUP_ROWS:
+        return True
+    return biggest > SMALL_GROUP_ROWS and biggest > HOT_GROUP_PARTITIONS * total / max(partitions, 1)
 
 
 def has_hot_group(df: DataFrame, group: Sequence[str], partitions: int | None = None) -> bool:

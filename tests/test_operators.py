@@ -186,8 +186,16 @@ def test_ranks_within_null_values_and_keys(spark, skewed):
 def test_auto_strategy_detects_hot_group(skewed):
     from tableflow.operators.ordering import has_hot_group
 
-    assert has_hot_group(skewed, ["key"], partitions=8)
-    assert not has_hot_group(skewed, ["id"], partitions=8)
+    import tableflow.operators.ordering as ordering
+
+    assert not has_hot_group(skewed, ["key"], partitions=8)
+    small = ordering.SMALL_GROUP_ROWS
+    ordering.SMALL_GROUP_ROWS = 0
+    try:
+        assert has_hot_group(skewed, ["key"], partitions=8)
+        assert not has_hot_group(skewed, ["id"], partitions=8)
+    finally:
+        ordering.SMALL_GROUP_ROWS = small
     window = ranks_within(skewed, ["key"], "price", tiebreak=[F.col("id")], strategy="window")
     spread = ranks_within(skewed, ["key"], "price", tiebreak=[F.col("id")], strategy="distributed")
     cols = ["id", "row_number", "rank", "dense_rank", "half"]
