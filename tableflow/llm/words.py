@@ -19,6 +19,10 @@ BLOCK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A") : ord("Z") + 1] += 32
 
 _BASE = 0x9E3779B97F4A7C55  # odd, so that its powers have inverses modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -115,9 +119,10 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         begin = end
 
 
-def words(block: Block) -> Words:
-    """Find all words of a block."""
-    inside = ~_SPACE[block.data]
+def words(block: Block, letters_only: bool = False) -> Words:
+    """Find all words of a block; ``letters_only`` takes runs of letters instead, with A-Z in lower case."""
+    data = _LOWER[block.data] if letters_only else block.data
+    inside = _LETTER[data] if letters_only else ~_SPACE[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
@@ -125,7 +130,7 @@ def words(block: Block) -> Words:
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(starts, ends, span_codes(block.data, starts, ends), np.searchsorted(starts, block.offsets))
+    return Words(starts, ends, span_codes(data, starts, ends), np.searchsorted(starts, block.offsets))
 
 
 def lines(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
