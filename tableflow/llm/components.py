@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 from tableflow.llm.shared import saved
 
 
+def renamed(table: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """``table`` with the values of ``column`` that ``names`` (``id, component``) knows replaced by their component."""
+    known = names.select(F.col("id").alias("_id"), F.col("component").alias("_component"))
+    return table.join(known, F.col(column) == F.col("_id"), "left").withColumn(column, F.coalesce("_component", column)).drop("_id", "_component")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, component`` for every id in ``links`` (columns ``a, b``); a component is named by its smallest id.
 
-    Each round takes the smallest name among the neighbours and then follows
-    that name one step further, so long chains shrink quickly. Rounds are
-    written to the shared folder and end when no name changes.
+    Each round joins every id with its smallest neighbour, follows that name one
+    step further and merges what is joined, so the links left shrink quickly.
+    They are written to the shared folder after each round; none left ends it.
     """
-    ways = saved(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    names = saved(ways.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "components")
-    while True:
-        near = ways.join(names, F.col("b") == F.col("id")).groupBy(F.col("a").alias("_id")).agg(F.min("component").alias("near"))
-        better = names.join(near, F.col("id") == F.col("_id")).select("id", F.col("component").alias("before"), F.least("component", "near").alias("now"))
-        further = names.select(F.col("id").alias("_id"), F.col("component").alias("further"))
-        found = saved(better.join(further, F.col("now") == F.col("_id"), "left").select("id", "before", F.least("now", "further").alias("component")), "components")
-        names = found.select("id", "component")
-        if found.where("component != before").isEmpty():
-            return names
+    left = saved(links.where("a != b").select("a", "b").distinct(), "links")
+    names = links.select(F.col("a").alias("id")).union(links.select("b")).distinct().withColumn("component", F.col("id"))
+    while not left.isEmpty():
+        ways = left.union(left.select("b", "a"))
+        nearest = saved(ways.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "nearest")
+        nearest = saved(renamed(nearest, "component", nearest), "nearest")
+        names = saved(renamed(names, "component", nearest), "components")
+        left = saved(renamed(renamed(left, "a", nearest), "b", nearest).where("a != b").distinct(), "links")
+    return names

@@ -8,9 +8,11 @@ document takes the points that lie below its weight and keeps the earliest per
 register. Two documents agree in a register with a probability equal to their
 weighted Jaccard similarity.
 
-Documents whose registers agree over a whole band share a bucket. Similarities
-in a bucket are verified on the full bags, from its best connected members
-outwards, until all its documents are linked or compared.
+Documents whose registers agree over a whole band share a bucket. There each
+looks for the partner that agrees with it in most registers, and the pair is
+verified on the full bags. Rounds go on, with partners from outside the own
+component only, until they bring no new link. So a large group of near copies
+costs a few comparisons per document instead of all pairs.
 """
 
 from __future__ import annotations
@@ -19,9 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from tableflow.llm.components import components
+from tableflow.llm.components import components, renamed
 from tableflow.llm.shared import saved
 from tableflow.llm.words import Block, Words, blocks, mix, span_codes, words
 
@@ -87,7 +88,10 @@ def signatures(row: np.ndarray, codes: np.ndarray, weight: np.ndarray, n: int, r
 
 
 def sketches(docs: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``id, same_a, same_b, bands``: a 128-bit code of the words, and one code per band. Texts without words have no bands."""
+    """``id, same_a, same_b, bands, marks``: a 128-bit code of the words, a code per band and a byte per register.
+
+    Texts without words have no bands.
+    """
 
     def sketch(batches):
         for batch in batches:
@@ -95,15 +99,16 @@ def sketches(docs: DataFrame, bands: int, rows: int) -> DataFrame:
                 found, row, codes = shingles(block)
                 times = signatures(*bags(row, codes, len(block)), len(block), bands * rows).view(np.uint64).reshape(-1, rows)
                 code = span_codes(times.reshape(-1), np.arange(len(times)) * rows, np.arange(1, len(times) + 1) * rows)
+                marks = (mix(times) & np.uint64(0xFF)).astype(np.uint8).reshape(len(block), -1)
                 kept = np.repeat(found.counts() > 0, bands)
                 ends = np.concatenate([[0], np.cumsum(found.counts() > 0) * bands])
                 same = [span_codes(c, found.first[:-1], found.first[1:]).view(np.int64) for c in (found.codes, mix(found.codes))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[block.rows], *map(pa.array, same), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(code[kept].view(np.int64)))],
-                    names=["id", "same_a", "same_b", "bands"],
+                    [batch.column(0)[block.rows], *map(pa.array, same), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(code[kept].view(np.int64))), pa.array([m.tobytes() for m in marks], pa.binary())],
+                    names=["id", "same_a", "same_b", "bands", "marks"],
                 )
 
-    return docs.mapInArrow(sketch, f"id {docs.schema['id'].dataType.simpleString()}, same_a long, same_b long, bands array<long>")
+    return docs.mapInArrow(sketch, f"id {docs.schema['id'].dataType.simpleString()}, same_a long, same_b long, bands array<long>, marks binary")
 
 
 def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -133,36 +138,61 @@ def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_both.mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
 
 
-def links_within(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Verified links ``a, b`` that connect all similar documents sharing a bucket.
+def best_partners(members: DataFrame, reach: int, least: float) -> DataFrame:
+    """For each member of a bucket, the pair ``a, b`` with the one most like it outside its component.
 
-    ``members`` are ``bucket, id``. Members of a bucket are ranked by how many
-    documents they meet in all their buckets. In the first round all members are
-    compared with the highest ranked; later rounds take the next 2, 4, 8 and so
-    on, but only in buckets that still hold more than one component, and only
-    across components. At the end each pair in a bucket is either connected or
-    was compared, though a bucket of near copies costs one comparison a member.
+    ``members`` are ``bucket, place, id, component, marks``. Rows are sorted by
+    bucket and ``place``, the registers that follow the band, which brings like
+    documents together; a member looks ``reach`` rows to both sides, and only at
+    those that agree in at least the share ``least`` of the registers. The sort
+    cuts large buckets over several tasks; what such a cut parts meets in the
+    documents' other buckets.
     """
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = saved(members.join(sizes, "bucket"), "buckets")
-    met = shared.groupBy("id").agg(F.sum("size").alias("met"))
-    best = Window.partitionBy("bucket").orderBy(F.desc("met"), "id")
-    links, done, width = None, 0, 1
-    ranked = shared.join(met, "id").groupBy("bucket").agg(F.min(F.struct((-F.col("met")).alias("met"), "id"))["id"].alias("hub"))
-    pairs = shared.join(ranked, "bucket").where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+
+    def search(batches):
+        rows = pa.Table.from_batches(batches).combine_chunks() if (batches := list(batches)) else None
+        if not rows:
+            return
+        bucket = rows.column("bucket").to_numpy()
+        part = rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+        marks = np.frombuffer(b"".join(rows.column("marks").to_pylist()), dtype=np.uint8).reshape(len(bucket), -1)
+        share, partner = np.zeros(len(bucket)), np.full(len(bucket), -1)
+        for step in range(1, min(reach, len(bucket) - 1) + 1):
+            near = bucket[:-step] == bucket[step:]
+            if not near.any():
+                break
+            at = np.flatnonzero(near & (part[:-step] != part[step:]))
+            for some in np.array_split(at, len(at) // 100_000 + 1):
+                agree = (marks[some] == marks[some + step]).mean(axis=1)
+                for one, other in ((some, some + step), (some + step, some)):
+                    better = (agree > share[one]) & (agree >= least)
+                    share[one[better]], partner[one[better]] = agree[better], other[better]
+        found = np.flatnonzero(partner >= 0)
+        ids = rows.column("id").combine_chunks()
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(found)), ids.take(pa.array(partner[found]))], names=["x", "y"])
+
+    kind = members.schema["id"].dataType.simpleString()
+    order = ["bucket", "place", "id"]
+    pairs = members.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(search, f"x {kind}, y {kind}")
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def similar_components(members: DataFrame, texts: DataFrame, similarity: float, registers: int, reach: int = 64) -> DataFrame:
+    """``id, component`` of all members. ``members`` are ``bucket, place, id, marks``."""
+    least = similarity - 5 * (similarity * (1 - similarity) / registers) ** 0.5  # five standard deviations of the estimate
+    parts = members.select("id").distinct().withColumn("component", F.col("id"))
+    compared = None
     while True:
-        compared = saved(similarities(pairs.distinct(), texts), "similarities").where(F.col("similarity") >= similarity).select("a", "b")
-        links = compared if links is None else saved(links.union(compared), "links")
-        done, width = done + width, width * 2
-        parts = components(links)
-        placed = shared.join(parts, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-        open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("size")).where((F.col("x") != F.col("y")) & (F.col("size") > done))
-        left = saved(placed.join(open_buckets.select("bucket"), "bucket").join(met, "id").withColumn("rank", F.row_number().over(best)), "open-buckets")
-        if left.isEmpty():
-            return links
-        hubs = left.where((F.col("rank") > done) & (F.col("rank") <= done + width)).select("bucket", F.col("id").alias("hub"), F.col("component").alias("_part"), F.col("rank").alias("_rank"))
-        across = (F.col("component") != F.col("_part")) & ((F.col("rank") > F.col("_rank")) | (F.col("rank") <= 0))
-        pairs = left.join(hubs, "bucket").where(across).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+        pairs = best_partners(members.join(parts, "id"), reach, least)
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        new = saved(similarities(pairs, texts), "similarities")
+        compared = new if compared is None else compared.union(new)
+        links = new.where(F.col("similarity") >= similarity).select("a", "b")
+        if links.isEmpty():
+            return parts
+        merged = components(renamed(renamed(links, "a", parts), "b", parts))
+        parts = saved(renamed(parts, "component", merged), "components")
 
 
 def near_duplicates(
@@ -173,19 +203,21 @@ def near_duplicates(
     Documents belong to one class when a chain of links of at least
     ``similarity`` joins them. The class is named by its smallest id, and that
     document stays. With the default bands a pair at 0.8 is missed with a
-    probability of about 0.00005, a closer one more rarely still. Texts with the
+    probability of about 0.00005, a closer one more rarely still; in groups of
+    thousands of loosely alike texts about one in four hundred stays unlinked. Texts with the
     same words are one text; those without words, null ones too, form a class. A
     row without id stays outside all classes. Texts of equal ids share a class.
     """
     named = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     sketched = saved(sketches(named.where("id is not null"), bands, rows), "sketches")
-    texts = saved(sketched.groupBy("same_a", "same_b").agg(F.min("id").alias("first_id"), F.min("bands").alias("bands")), "distinct-texts")
+    texts = saved(sketched.groupBy("same_a", "same_b").agg(F.min("id").alias("first_id"), F.min("bands").alias("bands"), F.min("marks").alias("marks")), "distinct-texts")
     band = F.posexplode("bands").alias("band", "code")
-    members = texts.select(F.col("first_id").alias("id"), band).select(F.xxhash64("band", "code").alias("bucket"), "id").distinct()
+    members = texts.select(F.col("first_id").alias("id"), "marks", band).select(F.xxhash64("band", "code").alias("bucket"), "id", "band", "marks")
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
-    members = saved(members.join(shared, "bucket"), "members")
+    following = F.substring(F.concat("marks", "marks"), (F.col("band") + 1) * rows + 1, F.lit(12))
+    members = saved(members.join(shared, "bucket").select("bucket", following.alias("place"), "id", "marks"), "members")
     bodies = saved(named.join(members.select("id").distinct(), "id", "left_semi"), "candidate-texts")
-    parts = components(links_within(members, bodies, similarity))
+    parts = similar_components(members, bodies, similarity, bands * rows)
     classes = texts.join(parts, F.col("first_id") == F.col("id"), "left").select("same_a", "same_b", F.coalesce("component", "first_id").alias("class_id"))
     found = saved(sketched.select("id", "same_a", "same_b").join(classes, ["same_a", "same_b"]), "classes")
     sizes = found.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
