@@ -55,12 +55,15 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         .select("*", F.xxhash64("body").alias("key"), F.sha2("body", 256).alias("text_sha256"))
         .withColumn("slot", F.shiftrightunsigned("key", 64 - MAX_DEPTH).cast("int"))
     )
-    index = saved(entries, "text-index")
-    placed = index.join(F.broadcast(directory(index, bucket_rows)), "slot")  # at most 2 ** MAX_DEPTH rows
+    index = saved(entries.drop("body"), "text-index")
+    buckets = F.broadcast(directory(index, bucket_rows))  # at most 2 ** MAX_DEPTH rows
+    placed = index.join(buckets, "slot")
     chains = (
-        placed.groupBy("bucket", "key", "body")
-        .agg(F.min(F.struct((-F.col("points")).alias("order"), "doc_id")).alias("best"), F.count(F.lit(1)).alias("size"), F.first("text_sha256").alias("text_sha256"))
+        entries.join(buckets, "slot")
+        .groupBy("bucket", "key", "body")
+        .agg(F.min(F.struct((-F.col("points")).alias("order"), "doc_id")).alias("best"), F.count(F.lit(1)).alias("size"))
         .where("size > 1")
+        .withColumn("text_sha256", F.sha2("body", 256))
         .select("text_sha256", F.col("best.doc_id").alias("best_id"), "size", F.lit(True).alias("found"))
     )
     keep = F.when(F.col("found"), F.col("best_id")).otherwise(F.col("doc_id"))

@@ -117,7 +117,8 @@ def mixed_blocks(
     plan = saved(targets(sizes, weights, most), "mix-targets")
     drawn = draws(plan, block_words, shard_blocks, seed).withColumnsRenamed({"source": "_source", "block": "_block"})
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
-    return sizes, plan, spans(sizes, block_words).join(drawn, same).drop("_source", "_block")
+    # Spark takes the drawn blocks for as small as the targets they are made from, so the join is named here.
+    return sizes, plan, spans(sizes, block_words).join(drawn.hint("merge"), same).drop("_source", "_block")
 
 
 def mix_summary(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tableflow.llm.words import Block, blocks, covered, lines, mix, repeats, words
 
@@ -71,7 +72,7 @@ def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 yield pa.RecordBatch.from_arrays([batch.column(0)[block.rows], *map(pa.array, count_block(block))], names=["doc_id", *COUNTS])
 
     chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return chosen.mapInArrow(count, f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, " + ", ".join(f"{c} long" for c in COUNTS))
+    return chosen.mapInArrow(count, StructType([chosen.schema["doc_id"], *[StructField(c, LongType()) for c in COUNTS]]))
 
 
 def shares() -> dict[str, Column]:
