@@ -40,9 +40,9 @@ def targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: floa
         F.sum("weight").over(everyone) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
     )
     shared = ranked.withColumn("share", share).withColumn("open", F.col("limit") > F.col("share") * F.col("weight"))
-    final = F.min(F.when(F.col("open"), F.struct(F.col("limit") / F.col("weight"), "share"))).over(everyone)["share"]
+    final = F.max(F.when(F.col("open"), F.col("share"))).over(everyone)  # the first open source's: later ones take it for stopped
     return shared.select(
-        "source", "source_size", F.when(F.col("open"), F.coalesce(final, F.col("share")) * F.col("weight")).otherwise(F.col("limit")).alias("target")
+        "source", "source_size", F.when(F.col("open"), final * F.col("weight")).otherwise(F.col("limit")).alias("target")
     )
 
 
