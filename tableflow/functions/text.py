@@ -2,32 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Colour names replaced by COLOR when descriptions are cleaned (matched upper-case, no word boundaries).
-SIMPLE_COLORS = ["black", "white", "red", "green", "blue"]
 
+def any_of(terms: Sequence[str]) -> str:
+    """A regular expression that matches each term literally, longer terms first."""
+    return "|".join(re.escape(t) for t in sorted(terms, key=len, reverse=True))
 
-def terms_pattern(terms: Sequence[str]) -> str:
-    """Alternation of the upper-cased terms, for ``regexp_replace``."""
-    return "|".join(t.upper() for t in terms)
 
-
-def replace_terms(col: Column, terms: Sequence[str] = SIMPLE_COLORS, replacement: str = "COLOR") -> Column:
-    return F.regexp_replace(col, terms_pattern(terms), replacement)
-
-
-def case_forms(col: Column) -> list[Column]:
-    return [F.initcap(col).alias("title"), F.lower(col).alias("lower"), F.upper(col).alias("upper")]
-
-
-def trims(col: Column) -> list[Column]:
-    return [F.ltrim(col).alias("ltrim"), F.rtrim(col).alias("rtrim"), F.trim(col).alias("trim")]
-
-
-def pads(col: Column, left: int = 3, right: int = 10, pad: str = " ") -> list[Column]:
-    """Left and right padding; longer input is cut to the length."""
-    return [F.lpad(col, left, pad).alias(f"lpad{left}"), F.rpad(col, right, pad).alias(f"rpad{right}")]
+def without_terms(col: Column, terms: Sequence[str]) -> Column:
+    """The text with every occurrence of the terms taken out and outer spaces trimmed."""
+    return F.trim(F.regexp_replace(col, any_of(terms), ""))

@@ -11,9 +11,7 @@ Range bounds come from a sample that differs between jobs, so the partitioned
 and sorted rows are checkpointed once; partition sizes and row numbers are then
 read from the same files.
 
-Per-group operators (ranks, lag/lead) first measure the largest group with one
-aggregate over the key columns and use plain window functions when no group is
-hot, since the distributed path costs a checkpoint and a few extra jobs.
+Per-group operators (ranks, lag/lead) work the same way at every size and skew.
 """
 
 from __future__ import annotations
@@ -83,38 +81,6 @@ def running_totals(df: DataFrame, order: Sequence[str | Column], sums: dict[str,
     return out.drop("_part", *[f"_run_{c}" for c in sums], *[f"_off_{c}" for c in sums])
 
 
-def group_sizes(df: DataFrame, group: Sequence[str]) -> tuple[int, int, int]:
-    """(rows of the largest group, all rows, number of groups) from one aggregate over the key columns only."""
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    row = sizes.agg(F.max("_n"), F.sum("_n"), F.count(F.lit(1))).first()
-    return int(row[0] or 0), int(row[1] or 0), int(row[2] or 0)
-
-
-# A group is hot, and kept out of a single window task, when it holds more
-# than HOT_GROUP_ROWS rows, or more than HOT_GROUP_PARTITIONS average shuffle
-# partitions while also above SMALL_GROUP_ROWS (a group that small sorts fine
-# in one task whatever its share).
-HOT_GROUP_PARTITIONS = 2
-HOT_GROUP_ROWS = 20_000_000
-SMALL_GROUP_ROWS = 1_000_000
-# Per-group tables up to this many rows are broadcast.
-BROADCAST_ROWS = 1_000_000
-
-
-def _is_hot(biggest: int, total: int, partitions: int) -> bool:
-    if biggest > HOT_GROUP_ROWS:
-        return True
-    return biggest > SMALL_GROUP_ROWS and biggest > HOT_GROUP_PARTITIONS * total / max(partitions, 1)
-
-
-def has_hot_group(df: DataFrame, group: Sequence[str], partitions: int | None = None) -> bool:
-    """Whether some group is too large to be handled by a single window task."""
-    if not group:
-        return True
-    biggest, total, _ = group_sizes(df, group)
-    return _is_hot(biggest, total, partitions or shuffle_partitions(df.sparkSession))
-
-
 def shifted(
     df: DataFrame,
     group: Sequence[str],
@@ -122,21 +88,14 @@ def shifted(
     value: str,
     offsets: dict[str, int],
     partitions: int | None = None,
-    strategy: str = "auto",
 ) -> DataFrame:
     """Lag/lead of ``value`` within ``group`` along ``order``.
 
     ``offsets`` maps an output name to a signed step (-2 is two rows earlier);
-    edges give null. With no hot group (``strategy='auto'`` measures it) this
-    is a plain window. Otherwise rows are numbered globally over (group, order)
-    and joined to the rows k positions away; the join key is the position,
-    which spreads evenly however skewed the group key is.
+    edges give null. Rows are numbered globally over (group, order) and joined to
+    the rows k positions away; the join key is the position, which spreads evenly
+    however skewed the group key is.
     """
-    if strategy == "window" or (strategy == "auto" and not has_hot_group(df, group, partitions)):
-        w = Window.partitionBy(*group).orderBy(*_cols(order))
-        return df.select(
-            "*", *[(F.lead(value, step) if step > 0 else F.lag(value, -step)).over(w).alias(name) for name, step in offsets.items()]
-        )
     indexed = global_index(df, [*group, *order], "_pos", partitions)
     out = indexed
     for name, step in offsets.items():
@@ -165,33 +124,11 @@ def zip_by_position(left: DataFrame, right: DataFrame, left_order, right_order,
     return lpos.join(rpos, "position")
 
 
-def join_small_or_shuffled(big: DataFrame, small: DataFrame, on, how: str = "inner", limit_rows: int = 1_000_000) -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting it only when its row count is under ``limit_rows``.
-
-    The check runs as its own job on the (already aggregated) small side and
-    stops counting past the limit; beyond it the join is a shuffle join, where
-    adaptive execution splits skewed partitions.
-    """
-    if small.limit(limit_rows + 1).count() <= limit_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
-def _join_on_keys(big: DataFrame, small: DataFrame, keys: Sequence[str], broadcast: bool | None = None) -> DataFrame:
-    """Join ``small`` (unique per key) to ``big`` on ``keys``, treating null keys as equal.
-
-    ``broadcast`` is the caller's verdict on the size of ``small``; ``None``
-    counts it first.
-    """
+def _join_on_keys(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join ``small`` (unique per key) to ``big`` on ``keys``, treating null keys as equal."""
     renamed = small.select(*[F.col(c).alias(f"_k_{c}") if c in keys else F.col(c) for c in small.columns])
     cond = [big[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
-    if broadcast is None:
-        joined = join_small_or_shuffled(big, renamed, cond)
-    elif broadcast:
-        joined = big.join(F.broadcast(renamed), cond)
-    else:
-        joined = big.join(renamed, cond)
-    return joined.drop(*[f"_k_{k}" for k in keys])
+    return big.join(renamed, cond).drop(*[f"_k_{k}" for k in keys])
 
 
 def ranks_within(
@@ -203,7 +140,6 @@ def ranks_within(
     ntile: int = 2,
     partitions: int | None = None,
     group_aggs: dict[str, Column] | None = None,
-    strategy: str = "auto",
 ) -> DataFrame:
     """Ranking columns within ``group`` ordered by ``value``, safe under hot groups.
 
@@ -213,22 +149,11 @@ def ranks_within(
     last, ascending first), plus any per-group aggregates in ``group_aggs``.
     Instead of one window task per group, rows get a global position over
     (group, value, tiebreak); per-group and per-tie counts are aggregates
-    joined back on their keys, nulls matching nulls. ``strategy='auto'``
-    measures the largest group and uses plain window functions when no group
-    is hot; ``window`` and ``distributed`` force one way.
+    joined back on their keys, nulls matching nulls.
     """
     group = list(group)
     val = F.col(value).desc() if descending else F.col(value).asc()
     extra = group_aggs or {}
-    n_groups = None
-    if strategy == "auto":
-        biggest, total, n_groups = group_sizes(df, group)
-        if not _is_hot(biggest, total, partitions or shuffle_partitions(df.sparkSession)):
-            strategy = "window"
-    if strategy == "window":
-        return _ranks_by_window(df, group, val, _cols(tiebreak), ntile, extra)
-    # One row per group: broadcast when the measured group count allows it.
-    small_groups = None if n_groups is None else n_groups <= BROADCAST_ROWS
     order = [*[F.col(g).asc() for g in group], val, *_cols(tiebreak)]
     indexed = global_index(df, order, "_pos", partitions)
 
@@ -238,12 +163,12 @@ def ranks_within(
     ties = indexed.groupBy(*group, value).agg(F.min("_pos").alias("_tfirst"), F.max("_pos").alias("_tlast"))
     tie_index = global_index(ties, [*[F.col(g).asc() for g in group], val], "_tpos", partitions)
     tie_start = tie_index.groupBy(*group).agg(F.min("_tpos").alias("_tgstart"))
-    ties_ranked = _join_on_keys(tie_index, tie_start, group, small_groups).select(
+    ties_ranked = _join_on_keys(tie_index, tie_start, group).select(
         *group, value, "_tfirst", "_tlast", (F.col("_tpos") - F.col("_tgstart") + 1).alias("dense_rank")
     )
 
-    keyed = _join_on_keys(indexed, groups, group, small_groups)
-    keyed = _join_on_keys(keyed, ties_ranked, [*group, value], broadcast=False)
+    keyed = _join_on_keys(indexed, groups, group)
+    keyed = _join_on_keys(keyed, ties_ranked, [*group, value])
     n = F.col("_gsize")
     row_number = F.col("_pos") - F.col("_gstart") + 1
     rank = F.col("_tfirst") - F.col("_gstart") + 1
@@ -266,25 +191,6 @@ def ranks_within(
     )
 
 
-def _ranks_by_window(df: DataFrame, group: list[str], val: Column, tiebreak: list[Column], ntile: int,
-                     extra: dict[str, Column]) -> DataFrame:
-    """The same ranking columns with window functions, for inputs without a hot group."""
-    whole = Window.partitionBy(*group)
-    by_value = whole.orderBy(val)
-    by_row = whole.orderBy(val, *tiebreak)
-    n = F.count(F.lit(1)).over(whole)
-    return df.select(
-        "*",
-        F.row_number().over(by_row).alias("row_number"),
-        F.rank().over(by_value).alias("rank"),
-        F.dense_rank().over(by_value).alias("dense_rank"),
-        F.when(n <= 1, F.lit(0.0)).otherwise(F.percent_rank().over(by_value)).alias("percent_rank"),
-        F.ntile(ntile).over(by_row).alias("half" if ntile == 2 else "ntile"),
-        F.cume_dist().over(by_value).alias("cume_dist"),
-        *[agg.over(whole).alias(name) for name, agg in extra.items()],
-    )
-
-
 def prefix_max(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], value: str, name: str,
                partitions: int | None = None) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the earlier rows of the same group along ``order``.
@@ -303,5 +209,5 @@ def prefix_max(df: DataFrame, group: Sequence[str], order: Sequence[str | Column
     part_max = ranged.groupBy("_part", *group).agg(F.max(value).alias("_pmax"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_max.select("_part", *group, F.max("_pmax").over(before).alias("_omax"))
-    out = join_small_or_shuffled(local, offsets, ["_part", *group])
+    out = local.join(offsets, ["_part", *group])
     return out.withColumn(name, F.greatest("_lmax", "_omax")).drop("_part", "_lmax", "_omax")

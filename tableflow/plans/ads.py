@@ -136,6 +136,10 @@ def stream_join(impression_envelopes: DataFrame, click_envelopes: DataFrame, wat
     if watermark:
         imp = imp.withWatermark("ImpressionTime", watermark)
         clk = clk.withWatermark("ClickTime", watermark)
+        if not bound:
+            # Recomputed times carry no watermark mark, so the join takes late rows too.
+            imp = imp.withColumn("ImpressionTime", F.timestamp_micros(F.unix_micros("ImpressionTime")))
+            clk = clk.withColumn("ClickTime", F.timestamp_micros(F.unix_micros("ClickTime")))
     cond = imp["ImpressionID"] == clk["_click_id"]
     if bound:
         cond = cond & within(bound)
@@ -161,10 +165,9 @@ def impression_click_join(spark: SparkSession, base_dir: str) -> DataFrame:
 def impression_click_watermarked_join(spark: SparkSession, base_dir: str, bound: str | None = None) -> DataFrame:
     """The same join with 30-minute watermarks on both sides.
 
-    Spark drops input rows that arrive behind the watermark even without a time
-    condition, so only messages later than 30 minutes are lost; state is still
-    kept for ever. ``bound`` adds ClickTime <= ImpressionTime + bound, which is
-    what lets the join evict state.
+    Without a time condition no message is dropped as late, and state is kept
+    for ever. ``bound`` adds ClickTime <= ImpressionTime + bound, which is what
+    lets the join evict state; messages later than 30 minutes are then lost.
     """
     return _replay_join(spark, base_dir, LATENESS, bound)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.functions.columns import retail_time
-from tableflow.operators.ordering import join_small_or_shuffled, ranks_within
+from tableflow.operators.ordering import ranks_within
 from tableflow.operators.sampling import poisson_copies, sample_n_with_replacement
 from tableflow.schemas import RETAIL_COLUMNS, RETAIL_LINE
 from tableflow.session import work_dir
@@ -456,7 +456,7 @@ def country_stratified_sample(
     else:
         table = spark.createDataFrame([(k, float(v)) for k, v in fractions.items()], "Country string, _fraction double")
         max_fraction = max([*fractions.values(), 0.0])
-    keyed = join_small_or_shuffled(drawn, table, "Country", "left").withColumn(
+    keyed = drawn.join(table, "Country", "left").withColumn(
         "_fraction", F.coalesce("_fraction", F.lit(0.0))
     )
     return poisson_copies(keyed, "_fraction", seed, max_fraction, uniform_col="_draw").select(*RETAIL_COLUMNS)

@@ -4,39 +4,36 @@ word of it), computed with built-in expressions only."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.functions.columns import retail_time
-from tableflow.functions.text import case_forms, pads, replace_terms, trims
+from tableflow.functions.text import any_of, without_terms
 from tableflow.sources.tables import load
 
 
-def description_text_forms(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Case forms, trims, pads, colour-term cleaning and substring tests of each description."""
+PACKAGING = ("SET OF ", "PACK OF ", "BOX OF ", "(BOXED)")
+
+
+def description_text_forms(spark: SparkSession, base_dir: str, packaging: Sequence[str] = PACKAGING) -> DataFrame:
+    """Description texts for a product page: a title and a search key without packaging terms, and a short shelf label."""
     lines = load(spark, base_dir, "retail_lines")
-    d = F.col("Description")
+    description = F.col("Description")
+    product = without_terms(description, packaging)
     return lines.select(
-        "InvoiceNo", "StockCode", "Description",
-        *case_forms(d), *trims(d), *pads(d),
-        replace_terms(d).alias("color_clean"),
-        (d.contains("BLACK") | d.contains("WHITE")).alias("has_simple_color"),
-        F.instr(d, "HEART").alias("heart_position"),
-        d.startswith("SET").alias("starts_with_set"),
+        "InvoiceNo", "StockCode", "Description", F.initcap(product).alias("page_title"), F.lower(product).alias("search_key"),
+        F.rpad(F.upper(product), 12, ".").alias("shelf_label"), description.rlike(any_of(packaging)).alias("names_packaging"),
     )
 
 
 DESCRIPTION_TEXT_FORMS_SQL = """
 SELECT InvoiceNo, StockCode, Description,
-       array_to_string(list_transform(string_split(lower(Description), ' '), lambda w: upper(w[1]) || w[2:]), ' ') AS title,
-       lower(Description) AS lower, upper(Description) AS upper,
-       ltrim(Description) AS ltrim, rtrim(Description) AS rtrim, trim(Description) AS trim,
-       lpad(Description, 3, ' ') AS lpad3, rpad(Description, 10, ' ') AS rpad10,
-       regexp_replace(Description, 'BLACK|WHITE|RED|GREEN|BLUE', 'COLOR', 'g') AS color_clean,
-       contains(Description, 'BLACK') OR contains(Description, 'WHITE') AS has_simple_color,
-       CAST(instr(Description, 'HEART') AS INTEGER) AS heart_position,
-       starts_with(Description, 'SET') AS starts_with_set
-FROM retail_lines
+       array_to_string(list_transform(string_split(lower(product), ' '), lambda w: upper(w[1]) || w[2:]), ' ') AS page_title,
+       lower(product) AS search_key, rpad(upper(product), 12, '.') AS shelf_label,
+       contains(Description, 'SET OF ') OR contains(Description, 'PACK OF ') OR contains(Description, 'BOX OF ') OR contains(Description, '(BOXED)') AS names_packaging
+FROM (SELECT *, trim(replace(replace(replace(replace(Description, 'SET OF ', ''), 'PACK OF ', ''), 'BOX OF ', ''), '(BOXED)', '')) AS product FROM retail_lines)
 """
 
 CLOSING_DAY = "2026-04-30"

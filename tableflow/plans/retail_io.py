@@ -4,6 +4,8 @@ tables and piping partitions through an external command."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,14 +100,12 @@ def columnar_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 COLUMNAR_ROUNDTRIP_SQL = "SELECT 'parquet' AS format, * FROM retail_lines UNION ALL SELECT 'orc', * FROM retail_lines"
 
 
-def retail_catalog_tables(spark: SparkSession, base_dir: str, table: str = "retail_lines_by_country") -> DataFrame:
+def retail_catalog_tables(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """A Parquet catalog table of shop lines partitioned by Country, created only
-    if absent (a rerun leaves it as is), then the return lines appended by name."""
+    if absent, then the return lines appended by name. Each run has a table of its own unless ``table`` names one."""
     lines = retail_lines(spark, base_dir)
     location = work_dir(spark, "retail-table")
-    # The catalog entry of an earlier run is released; its files stay where they are.
-    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
-    catalog.create_table_if_absent(lines, table, ["Country"], location)
+    table = table or f"retail_lines_by_country_{uuid.uuid4().hex[:12]}"
     catalog.create_table_if_absent(lines, table, ["Country"], location)
     returns = lines.where(F.col("InvoiceNo").startswith("C"))
     catalog.insert_by_name(returns.select(*reversed(returns.columns)), table)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.functions.columns import parse_time
-from tableflow.operators.ordering import join_small_or_shuffled, shifted
+from tableflow.operators.ordering import shifted
 from tableflow.schemas import SENSOR_READING
 from tableflow.session import work_dir
 from tableflow.sources import logs
@@ -134,7 +134,7 @@ def sensor_reading_outliers(spark: SparkSession, base_dir: str, z: float = 3.0)
     """
     r = readings(spark, base_dir).where(F.col("Reading").isNotNull())
     stats = r.groupBy("SensorID").agg(F.avg("Reading").alias("mean_reading"), F.stddev_pop("Reading").alias("stddev_pop"))
-    joined = join_small_or_shuffled(r, stats.withColumnRenamed("SensorID", "_sid"), r["SensorID"].eqNullSafe(F.col("_sid")))
+    joined = r.join(stats.withColumnRenamed("SensorID", "_sid"), r["SensorID"].eqNullSafe(F.col("_sid")))
     score = (F.col("Reading") - F.col("mean_reading")) / F.col("stddev_pop")
     return (
         joined.where(F.col("stddev_pop") > 0)

@@ -32,10 +32,21 @@ def read_archive(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def parse_payload(value: Column, schema: str) -> Column:
-    """Struct of the declared payload fields plus the raw text of malformed values."""
-    return F.from_json(
-        utf8(value), f"{schema}, {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
-    )
+    """Struct of the declared payload fields, plus the raw text where it is malformed or a field has another type."""
+    options = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    return F.from_json(utf8(value), f"{schema}, {CORRUPT} string", options)
+
+
+def is_object(payload: Column, value: Column) -> Column:
+    """Whether ``value`` is exactly one JSON object, whatever the types of its fields.
+
+    ``payload`` is its parse by ``parse_payload``. Only a value flagged there is
+    parsed again, without the declared fields, to tell a mistyped field (which
+    becomes null) from malformed text.
+    """
+    sound = payload[CORRUPT].isNull() | parse_payload(value, "_undeclared string")[CORRUPT].isNull()
+    alone = F.json_array_length(F.concat(F.lit("["), utf8(value), F.lit("]"))) == 1
+    return F.coalesce(payload.isNotNull() & sound & alone, F.lit(False))
 
 
 def decode(
@@ -46,7 +57,8 @@ def decode(
 ) -> DataFrame:
     """Decode each message value as JSON by the declared ``schema``.
 
-    Messages with a null value or a value that is not a JSON object are skipped;
+    Messages with a null value or a value that is not a JSON object are skipped; a
+    field of another type than declared is null and keeps its message;
     redelivered copies are kept (they differ in offset). ``keep`` lists envelope
     columns to carry along; ``key_as`` names a column for the key as UTF-8 text.
     """
@@ -61,8 +73,8 @@ def decode(
     parsed = F.explode(F.array(parse_payload(F.col("value"), schema))).alias("_payload")
     return (
         log.where(F.col("value").isNotNull())
-        .select(*cols, parsed)
-        .where(F.col("_payload").isNotNull() & F.col(f"_payload.{CORRUPT}").isNull())
+        .select(*cols, F.col("value").alias("_value"), parsed)
+        .where(is_object(F.col("_payload"), F.col("_value")))
         .select(*names, "_payload.*")
         .drop(CORRUPT)
     )
@@ -72,8 +84,7 @@ def quarantine(log: DataFrame, schema: str) -> DataFrame:
     """Messages that do not decode: null values and malformed JSON, with their position."""
     parsed = F.explode(F.array(parse_payload(F.col("value"), schema))).alias("_payload")
     checked = log.select(*POSITION, "value", parsed)
-    bad = F.col("value").isNull() | F.col("_payload").isNull() | F.col(f"_payload.{CORRUPT}").isNotNull()
-    return checked.where(bad).select(*POSITION, utf8("value").alias("raw_value"))
+    return checked.where(~is_object(F.col("_payload"), F.col("value"))).select(*POSITION, utf8("value").alias("raw_value"))
 
 
 def topic_matches(topics: str | Sequence[str]) -> Column:

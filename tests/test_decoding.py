@@ -26,6 +26,16 @@ def test_decode_and_quarantine(spark):
     assert [(r.offset, r.raw_value) for r in bad] == [(2, '{"CreatedTime": "2026-03-01 10:0'), (3, None)]
 
 
+def test_mistyped_fields_keep_their_message_and_other_text_does_not(spark):
+    # Made up for the test: amounts of other types, then text that is not exactly one JSON object.
+    kept = ['{"Type": "BUY", "Amount": "5"}', '{"Type": "BUY", "Amount": 5.5}', '{"Type": "BUY", "Amount": {"a": [1]}}', ' {"Type": "BUY"}\n', "{}"]
+    lost = ['{"Type": "BUY"} end', '{"Type": "BUY"} {"Type": "BUY"}', '{"Type": "BUY"}, 1', "{'Type': 'BUY'}", "[1]", "5", "null", ""]
+    log = _envelopes(spark, kept + lost)
+    good = logs.decode(log, TRADE).orderBy("offset").collect()
+    assert [(r.offset, r.Type, r.Amount) for r in good] == [(i, "BUY" if i < 4 else None, None) for i in range(5)]
+    assert [r.raw_value for r in logs.quarantine(log, TRADE).orderBy("offset").collect()] == lost
+
+
 def test_offset_slice(spark):
     log = _envelopes(spark, ['{"Type": "BUY"}'] * 10).unionByName(
         _envelopes(spark, ['{"Type": "BUY"}'] * 5).withColumn("partition", logs.F.lit(1))

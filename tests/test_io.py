@@ -10,13 +10,13 @@ from tableflow.schemas import RETAIL_LINE, USER_ACCOUNT
 from tableflow.sources import jdbc
 from tests.helpers import data_dir, normalise_rows
 
-# Made-up shop lines with the awkward values a CSV export must keep.
+# Made up for the test: shop lines with the awkward values a CSV export must keep.
 ODD_LINES = [
-    ("536365", "85123A", "WHITE HANGING HEART ", 6, "3/1/2026 8:26", 2.55, 17850.0, "United Kingdom"),
-    ("C536379", "D", "", -1, "3/1/2026 9:41", 27.5, None, "Ünïcødé, Land"),
-    ("536380", "POST", None, 3, "3/1/2026 9:45", 0.0, 12583.0, "Ice \"land\""),
-    ("536381", "BANK CHARGES", "  spaced, \"quoted\"  ", 1, "3/1/2026 9:50", 1.5, None, "X "),
-    ("536381", "BANK CHARGES", "  spaced, \"quoted\"  ", 1, "3/1/2026 9:50", 1.5, None, "X "),
+    ("1", "L-1", "LAMP WITH SPACE AFTER ", 6, "3/1/2026 0:00", 0.1, 1.0, "Northland"),
+    ("C2", "D", "", -1, "3/1/2026 9:41", 1e-9, None, "Ünïcødé, Land"),
+    ("3", "POST", None, 3, "3/1/2026 9:45", 0.0, 2.0, "Quoted \"land\""),
+    ("4", "BANK CHARGES", "  spaced, \"quoted\"  ", 1, "3/1/2026 9:50", 1.5, None, "X "),
+    ("4", "BANK CHARGES", "  spaced, \"quoted\"  ", 1, "3/1/2026 9:50", 1.5, None, "X "),
 ]
 
 

@@ -36,7 +36,7 @@ def test_global_index_matches_row_number(skewed):
 
 def test_ranks_within_match_window_functions(skewed):
     df = skewed.where(F.col("price").isNotNull())
-    got = ranks_within(df, ["key"], "price", descending=True, tiebreak=[F.col("id")], strategy="distributed")
+    got = ranks_within(df, ["key"], "price", descending=True, tiebreak=[F.col("id")])
     w = Window.partitionBy("key").orderBy(F.col("price").desc())
     wt = Window.partitionBy("key").orderBy(F.col("price").desc(), F.col("id"))
     want = df.select(
@@ -58,7 +58,7 @@ def test_ranks_within_match_window_functions(skewed):
 
 
 def test_shifted_matches_lag_lead(skewed):
-    got = shifted(skewed, ["key"], ["id"], "price", {"lag2": -2, "lead1": 1}, strategy="distributed")
+    got = shifted(skewed, ["key"], ["id"], "price", {"lag2": -2, "lead1": 1})
     w = Window.partitionBy("key").orderBy("id")
     want = skewed.select("id", F.lag("price", 2).over(w).alias("w_lag"), F.lead("price", 1).over(w).alias("w_lead"))
     j = got.join(want, "id")
@@ -171,7 +171,7 @@ def test_static_partition_insert(spark, tmp_path):
 def test_ranks_within_null_values_and_keys(spark, skewed):
     df = skewed.withColumn("key", F.when(F.col("id") % 50 == 0, F.lit(None)).otherwise(F.col("key")))
     got = ranks_within(df, ["key"], "price", descending=True, tiebreak=[F.col("id")],
-                       group_aggs={"top": F.max("price")}, strategy="distributed")
+                       group_aggs={"top": F.max("price")})
     w = Window.partitionBy("key").orderBy(F.col("price").desc())
     wt = Window.partitionBy("key").orderBy(F.col("price").desc(), F.col("id"))
     want = df.select(
@@ -183,25 +183,6 @@ def test_ranks_within_null_values_and_keys(spark, skewed):
     assert j.where("row_number <> w_row OR rank <> w_rank OR dense_rank <> w_dense OR NOT (top <=> w_top)").count() == 0
 
 
-def test_auto_strategy_detects_hot_group(skewed):
-    from tableflow.operators.ordering import has_hot_group
-
-    import tableflow.operators.ordering as ordering
-
-    assert not has_hot_group(skewed, ["key"], partitions=8)
-    small = ordering.SMALL_GROUP_ROWS
-    ordering.SMALL_GROUP_ROWS = 0
-    try:
-        assert has_hot_group(skewed, ["key"], partitions=8)
-        assert not has_hot_group(skewed, ["id"], partitions=8)
-    finally:
-        ordering.SMALL_GROUP_ROWS = small
-    window = ranks_within(skewed, ["key"], "price", tiebreak=[F.col("id")], strategy="window")
-    spread = ranks_within(skewed, ["key"], "price", tiebreak=[F.col("id")], strategy="distributed")
-    cols = ["id", "row_number", "rank", "dense_rank", "half"]
-    assert sorted(tuple(r) for r in window.select(*cols).collect()) == sorted(tuple(r) for r in spread.select(*cols).collect())
-
-
 def test_prefix_max_matches_window(skewed):
     from tableflow.operators.ordering import prefix_max
 
@@ -211,3 +192,13 @@ def test_prefix_max_matches_window(skewed):
     want = df.select("id", F.max("price").over(w).alias("w"))
     j = got.join(want, "id")
     assert j.count() == df.count() and j.where("NOT (seen <=> w)").count() == 0
+
+
+def test_ranks_and_shifts_equal_plain_windows_with_a_dominant_group(skewed):
+    from pyspark.sql import Window
+
+    by_price = Window.partitionBy("key").orderBy(F.desc("price"))
+    by_row = Window.partitionBy("key").orderBy(F.desc("price"), "id")
+    plain = skewed.select("id", F.row_number().over(by_row), F.rank().over(by_price), F.dense_rank().over(by_price), F.ntile(2).over(by_row))
+    spread = ranks_within(skewed, ["key"], "price", tiebreak=[F.col("id")]).select("id", "row_number", "rank", "dense_rank", "half")
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, spread.collect()))

@@ -30,16 +30,16 @@ def _staged_trades(spark):
     os.makedirs(src)
     base = time.time() - 100
     batches = [
-        [{"CreatedTime": "2026-03-01 10:05:00", "Type": "BUY", "Amount": 100, "BrokerCode": "B"},
-         {"CreatedTime": "2026-03-01 10:48:00", "Type": "BUY", "Amount": 200, "BrokerCode": "B"}],
-        [{"CreatedTime": "2026-03-01 10:49:00", "Type": "BUY", "Amount": 1, "BrokerCode": "B"}],
-        [{"CreatedTime": "2026-03-01 10:14:00", "Type": "SELL", "Amount": 50, "BrokerCode": "B"},
-         {"CreatedTime": "2026-03-01 10:16:00", "Type": "SELL", "Amount": 70, "BrokerCode": "B"},
-         {"CreatedTime": "2026-03-01T10:16:00", "Type": "SELL", "Amount": 9, "BrokerCode": "B"},
-         {"CreatedTime": "2026-03-01 10:17:00", "Type": "HOLD", "Amount": 5, "BrokerCode": "B"}],
+        [{"CreatedTime": "2026-03-01 12:00:00", "Type": "BUY", "Amount": 8, "BrokerCode": "B"},
+         {"CreatedTime": "2026-03-01 13:00:00", "Type": "BUY", "Amount": 16, "BrokerCode": "B"}],
+        [{"CreatedTime": "2026-03-01 13:00:00", "Type": "BUY", "Amount": 1, "BrokerCode": "B"}],
+        [{"CreatedTime": "2026-03-01 12:14:59", "Type": "SELL", "Amount": 2, "BrokerCode": "B"},
+         {"CreatedTime": "2026-03-01 12:30:00", "Type": "SELL", "Amount": 4, "BrokerCode": "B"},
+         {"CreatedTime": "2026-03-01T12:30:00", "Type": "SELL", "Amount": 32, "BrokerCode": "B"},
+         {"CreatedTime": "2026-03-01 12:30:01", "Type": "HOLD", "Amount": 64, "BrokerCode": "B"}],
     ]
     for i, b in enumerate(batches):
-        # Made-up trades: the first batch moves event time to 10:48, the third arrives late.
+        # Made up for the test: the watermark stands at 12:30; the third batch has a trade before and one exactly on it.
         staged = _write_log(spark, folder, f"b{i}", "trades", b, base + i)
         for f in os.listdir(staged):
             if f.endswith(".parquet"):
@@ -59,9 +59,9 @@ def _totals(spark, watermark):
 
 def test_watermark_drops_rows_of_closed_windows_and_evicts_state(spark):
     totals, kept = _totals(spark, "30 minutes")
-    assert totals == {"10:00": (100, 0), "10:15": (0, 70), "10:45": (201, 0)}
+    assert totals == {"12:00": (8, 0), "12:30": (0, 4), "13:00": (17, 0)}
     unbounded_totals, unbounded_kept = _totals(spark, None)
-    assert unbounded_totals == {"10:00": (100, 50), "10:15": (0, 70), "10:45": (201, 0)}
+    assert unbounded_totals == {"12:00": (8, 2), "12:30": (0, 4), "13:00": (17, 0)}
     assert kept < unbounded_kept == 3
 
 
@@ -84,7 +84,7 @@ def _staged_pair(spark, batches):
     return folder, paths
 
 
-def test_watermarked_join_drops_late_clicks_and_bound_evicts_state(spark):
+def test_watermarked_join_loses_nothing_and_bound_evicts_state(spark):
     imp = lambda i, t: {"ImpressionID": i, "CreatedTime": f"2026-03-01 {t}:00", "Campaigner": "C"}
     clk = lambda i, t: {"ImpressionID": i, "CreatedTime": f"2026-03-01 {t}:00"}
     # Made-up ad events: batch one moves both watermarks to 10:30, batch two is a
@@ -103,8 +103,8 @@ def test_watermarked_join_drops_late_clicks_and_bound_evicts_state(spark):
         dropped = sum(p["stateOperators"][0].get("numRowsDroppedByWatermark", 0) for p in q.recentProgress)
         seen[(watermark, bound)] = (rows, dropped, q.lastProgress["stateOperators"][0]["numRowsTotal"])
     assert seen[(None, None)][:2] == (6, 0)
-    # With watermarks on both sides, late input rows are dropped even without a time condition.
-    assert seen[("30 minutes", None)][:2] == (4, 2)
+    # Without a time condition no row is dropped as late, over several batches too.
+    assert seen[("30 minutes", None)][:2] == (6, 0)
     assert seen[("30 minutes", "15 minutes")][0] == 4
     # Only the time condition lets the join evict its state.
     assert seen[("30 minutes", "15 minutes")][2] < seen[("30 minutes", None)][2]
@@ -186,20 +186,20 @@ def test_upsert_stream_restart(spark):
 def test_click_attribution_interval_edges(spark):
     folder = tempfile.mkdtemp(prefix="ads-")
     now = time.time()
-    # Made-up impressions and clicks: 101 is clicked exactly 15 and 16 minutes later, 102 never.
+    # Made up for the test: "edge" is clicked at the last second allowed and one later, over midnight; "early" a second too soon.
     imp = _write_log(spark, folder, "imp", "impressions", [
-        {"ImpressionID": "101", "CreatedTime": "2026-03-01 10:00:00", "Campaigner": "C"},
-        {"ImpressionID": "102", "CreatedTime": "2026-03-01 10:00:00", "Campaigner": "C"},
-        {"ImpressionID": "103", "CreatedTime": "2026-03-01 10:05:00", "Campaigner": None},
+        {"ImpressionID": "edge", "CreatedTime": "2026-03-01 23:50:00", "Campaigner": "C"},
+        {"ImpressionID": "none", "CreatedTime": "2026-03-01 23:50:00", "Campaigner": "C"},
+        {"ImpressionID": "early", "CreatedTime": "2026-03-01 23:50:00", "Campaigner": None},
     ], now - 10)
     clk = _write_log(spark, folder, "clk", "clicks", [
-        {"ImpressionID": "101", "CreatedTime": "2026-03-01 10:15:00"},
-        {"ImpressionID": "101", "CreatedTime": "2026-03-01 10:16:00"},
-        {"ImpressionID": "103", "CreatedTime": "2026-03-01 10:04:59"},
+        {"ImpressionID": "edge", "CreatedTime": "2026-03-02 00:05:00"},
+        {"ImpressionID": "edge", "CreatedTime": "2026-03-02 00:05:01"},
+        {"ImpressionID": "early", "CreatedTime": "2026-03-01 23:49:59"},
     ], now - 10)
     out = ads.attribute_clicks(spark, imp, clk, f"{folder}/run")
     got = sorted((r.ImpressionID, r.ClickTime.strftime("%H:%M") if r.ClickTime else None) for r in out.collect())
-    assert got == [("101", "10:15"), ("102", None), ("103", None)]
+    assert got == [("early", None), ("edge", "00:05"), ("none", None)]
 
 
 def test_flatten_restart_neither_repeats_nor_loses(spark):
