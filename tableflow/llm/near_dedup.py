@@ -12,13 +12,15 @@ Documents whose registers agree over a whole band share a bucket. There each
 looks for the partner that agrees with it in most registers, and the pair is
 verified on the full bags. Rounds go on, with partners from outside the own
 component only, until they bring no new link. So a large group of near copies
-costs a few comparisons per document instead of all pairs.
+costs a few comparisons per document instead of all pairs. What the rounds leave
+apart is then verified pair by pair, wherever enough registers agree.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,11 +179,100 @@ def best_partners(members: DataFrame, reach: int, least: float) -> DataFrame:
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
+def cells(members: DataFrame, side: int) -> DataFrame:
+    """``cell, left, right, id, component, marks``: buckets that hold several components, cut for a search of all pairs.
+
+    A pair across components has a member outside the bucket's largest one.
+    These go to the left and all members to the right, in chunks of about
+    ``side``; every two chunks of a bucket meet in one cell.
+    """
+    held = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = held.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    lefts, rights = F.ceil((F.col("n") - F.col("top.n")) / side), F.ceil(F.col("n") / side)
+    own = members.join(mixed.select("bucket", F.col("top.component").alias("top"), lefts.alias("lefts"), rights.alias("rights")), "bucket")
+    own = own.withColumn("i", F.when(F.col("component") != F.col("top"), F.pmod(F.xxhash64("id"), "lefts"))).withColumn("j", F.pmod(F.xxhash64("id"), "rights"))
+    as_right = F.transform(F.sequence(F.lit(0).cast("long"), F.col("lefts") - 1), lambda i: F.struct(i.alias("i"), F.col("j").alias("j")))
+    as_left = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rights") - 1), lambda j: F.struct(F.col("i").alias("i"), j.alias("j")))
+    places = F.when(F.col("i").isNull(), as_right).otherwise(F.array_union(as_right, as_left))
+    return own.withColumn("at", F.explode(places)).select(
+        F.xxhash64("bucket", "at.i", "at.j").alias("cell"), F.coalesce(F.col("i") == F.col("at.i"), F.lit(False)).alias("left"), (F.col("j") == F.col("at.j")).alias("right"),
+        "id", "component", "marks",
+    )
+
+
+def open_pairs(members: DataFrame, least: float, side: int = 1024) -> DataFrame:
+    """``a, b, cell``: all pairs across components that share a bucket and agree in at least the share ``least`` of the registers."""
+
+    def search(batches):
+        rows = pa.Table.from_batches(batches).combine_chunks() if (batches := list(batches)) else None
+        if not rows:
+            return
+        cell, left, right = (rows.column(c).to_numpy() for c in ("cell", "left", "right"))
+        part = rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+        marks = np.frombuffer(b"".join(rows.column("marks").to_pylist()), dtype=np.uint8).reshape(len(cell), -1)
+        ids, at, step = rows.column("id").combine_chunks(), np.arange(len(cell)), 0
+        while len(at):
+            step += 1
+            at = at[at + step < len(cell)]
+            at = at[cell[at] == cell[at + step]]
+            apart = at[(part[at] != part[at + step]) & (left[at] & right[at + step] | right[at] & left[at + step])]
+            for some in np.array_split(apart, len(apart) // 100_000 + 1):
+                some = some[(marks[some] == marks[some + step]).mean(axis=1) >= least]
+                if len(some):
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(some)), ids.take(pa.array(some + step)), pa.array(cell[some])], names=["x", "y", "cell"])
+
+    kind = members.schema["id"].dataType.simpleString()
+    pairs = cells(members, side).repartition("cell").sortWithinPartitions("cell").mapInArrow(search, f"x {kind}, y {kind}, cell long")
+    return pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.min("cell").alias("cell"))
+
+
+def similarities_by_cell(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Like ``similarities``, for many pairs of few texts: each text comes once per ``cell`` instead of once per pair."""
+
+    def compare(some: pa.Table, held: pa.Table) -> pa.Table:
+        ids, row, code = held.column("id").combine_chunks(), [], []
+        for block in blocks(held.column("text")):
+            _, r, c = shingles(block)
+            row.append(r + block.rows.start)
+            code.append(c)
+        row, code, weight = bags(np.concatenate(row), np.concatenate(code), len(ids))
+        order = np.argsort(row, kind="stable")
+        row, weight = row[order], weight[order]
+        distinct, code = np.unique(code[order], return_inverse=True)
+        first, total = np.searchsorted(row, np.arange(len(ids) + 1)), np.bincount(row, weights=weight, minlength=len(ids))
+        a, b = (pc.index_in(some.column(c).combine_chunks(), value_set=ids).to_numpy() for c in ("a", "b"))
+        both, own = np.zeros(len(a)), np.zeros(len(distinct), dtype=weight.dtype)
+        order = np.argsort(a, kind="stable")
+        for group in np.split(order, np.flatnonzero(np.diff(a[order])) + 1):
+            mine = slice(first[a[group[0]]], first[a[group[0]] + 1])
+            own[code[mine]] = weight[mine]
+            for part in np.array_split(group, len(group) // 1000 + 1):
+                size = first[b[part] + 1] - first[b[part]]
+                starts = np.cumsum(size) - size
+                at = np.arange(size.sum()) + np.repeat(first[b[part]] - starts, size)
+                both[part] = np.add.reduceat(np.minimum(own[code[at]], weight[at]), starts)
+            own[code[mine]] = 0
+        return pa.table({"a": some.column("a"), "b": some.column("b"), "similarity": both / (total[a] + total[b] - both)})
+
+    kind = texts.schema["id"].dataType.simpleString()
+    needed = pairs.select(F.col("cell").alias("in_cell"), F.col("a").alias("id")).union(pairs.select("cell", "b")).distinct().join(texts.select("id", "text"), "id")
+    return pairs.groupBy("cell").cogroup(needed.groupBy("in_cell")).applyInArrow(compare, f"a {kind}, b {kind}, similarity double")
+
+
 def similar_components(members: DataFrame, texts: DataFrame, similarity: float, registers: int, reach: int = 64) -> DataFrame:
-    """``id, component`` of all members. ``members`` are ``bucket, place, id, marks``."""
+    """``id, component`` of all members. ``members`` are ``bucket, place, id, marks``.
+
+    Rounds over the best partners join most of what belongs together. When they
+    bring nothing new, every pair left across components is verified once.
+    """
     least = similarity - 5 * (similarity * (1 - similarity) / registers) ** 0.5  # five standard deviations of the estimate
     parts = members.select("id").distinct().withColumn("component", F.col("id"))
     compared = None
+
+    def merged(links: DataFrame) -> DataFrame:
+        names = components(renamed(renamed(links, "a", parts), "b", parts))
+        return saved(renamed(parts, "component", names), "components")
+
     while True:
         pairs = best_partners(members.join(parts, "id"), reach, least)
         if compared is not None:
@@ -190,9 +281,11 @@ def similar_components(members: DataFrame, texts: DataFrame, similarity: float,
         compared = new if compared is None else compared.union(new)
         links = new.where(F.col("similarity") >= similarity).select("a", "b")
         if links.isEmpty():
-            return parts
-        merged = components(renamed(renamed(links, "a", parts), "b", parts))
-        parts = saved(renamed(parts, "component", merged), "components")
+            break
+        parts = merged(links)
+    rest = saved(open_pairs(members.join(parts, "id"), least).join(compared, ["a", "b"], "left_anti"), "open-pairs")
+    links = saved(similarities_by_cell(rest, texts).where(F.col("similarity") >= similarity).select("a", "b"), "last-links")
+    return parts if links.isEmpty() else merged(links)
 
 
 def near_duplicates(
@@ -203,8 +296,7 @@ def near_duplicates(
     Documents belong to one class when a chain of links of at least
     ``similarity`` joins them. The class is named by its smallest id, and that
     document stays. With the default bands a pair at 0.8 is missed with a
-    probability of about 0.00005, a closer one more rarely still; in groups of
-    thousands of loosely alike texts about one in four hundred stays unlinked. Texts with the
+    probability of about 0.00005, a closer one more rarely still. Texts with the
     same words are one text; those without words, null ones too, form a class. A
     row without id stays outside all classes. Texts of equal ids share a class.
     """

@@ -9,7 +9,7 @@ import pytest
 
 from tableflow.llm.components import components
 from tableflow.llm.exact_dedup import directory, drop_exact_duplicates, exact_duplicates
-from tableflow.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tableflow.llm.near_dedup import drop_near_duplicates, near_duplicates, open_pairs, similar_components
 from tableflow.llm.passage_dedup import WINDOW, drop_repeated_passages
 
 SCHEMA = "doc_id long, text string, kept string, key long"  # two columns clash with names the operators use
@@ -91,6 +91,23 @@ def test_near_duplicates_match_brute_force(spark, corpus):
     assert drop_near_duplicates(frame(spark, corpus)).count() == len(set(name.values()))
 
 
+def test_a_link_behind_better_looking_partners_is_found(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = {1: words, 2: words[:50], 3: [*words[:95], "x"], 4: words[50:]}
+    marks = {1: [0] * 125, 2: [0] * 120 + [1] * 5, 3: [0] * 100 + [2] * 25, 4: [0] * 95 + [3] * 5 + [2] * 25}  # 1 looks most like 2, and 3 like 4
+    members = spark.createDataFrame([(7, b"", i, bytes(m)) for i, m in marks.items()], "bucket long, place binary, id long, marks binary")
+    bodies = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "id long, text string")
+    assert dict(map(tuple, similar_components(members, bodies, 0.8, 125).collect())) == {1: 1, 2: 2, 3: 1, 4: 4}
+
+
+def test_open_pairs_are_all_pairs_across_components(spark):
+    part = {i: 0 if i < 30 else i // 3 for i in range(60)}
+    members = spark.createDataFrame([(i % 2, i, p, bytes(5)) for i, p in part.items()], "bucket long, id long, component long, marks binary")
+    expected = {(a, b) for a in part for b in part if a < b and a % 2 == b % 2 and part[a] != part[b]}
+    for side in (4, 100):
+        assert sorted((r.a, r.b) for r in open_pairs(members, 0.6, side).collect()) == sorted(expected)
+
+
 def test_components_of_a_long_chain_and_a_loop(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(101, 100), (100, 102), (102, 101), (7, 7)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
