@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableflow.llm.components import components, renamed
-from tableflow.llm.shared import saved
+from tableflow.llm.shared import digest, kept_rows, saved
 from tableflow.llm.words import Block, Words, blocks, mix, span_codes, words
 
 SHINGLE = 5
@@ -288,36 +288,42 @@ def similar_components(members: DataFrame, texts: DataFrame, similarity: float,
     return parts if links.isEmpty() else merged(links)
 
 
+def _classes(docs: DataFrame, doc_id: str, text: str, similarity: float, bands: int, rows: int) -> DataFrame:
+    """The columns of ``near_duplicates`` and the ``digest`` of the text. Inside, texts go by the number of their first row, as ids may repeat."""
+    named = docs.select(F.struct(F.col(doc_id).alias("doc_id"), digest(F.col(text)).alias("digest")).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    sketched = saved(sketches(named.where("id.doc_id is not null"), bands, rows).select("id.*", F.monotonically_increasing_id().alias("row"), "same_a", "same_b", "bands", "marks"), "sketches")
+    first = F.min(F.struct("doc_id", "row", "digest")).alias("first")
+    texts = saved(sketched.groupBy("same_a", "same_b").agg(first, F.min("bands").alias("bands"), F.min("marks").alias("marks")).select("*", F.col("first.row").alias("id")), "distinct-texts")
+    members = texts.select("id", "marks", F.posexplode("bands").alias("band", "code")).select(F.xxhash64("band", "code").alias("bucket"), "id", "band", "marks")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
+    following = F.substring(F.concat("marks", "marks"), (F.col("band") + 1) * rows + 1, F.lit(12))
+    members = saved(members.join(shared, "bucket").select("bucket", following.alias("place"), "id", "marks"), "members")
+    wanted = texts.join(members.select("id").distinct(), "id", "left_semi").select("first.doc_id", "first.digest", F.col("id").alias("row"))
+    bodies = saved(named.select("id.*", "text").join(wanted, ["doc_id", "digest"]).select(F.col("row").alias("id"), "text"), "candidate-texts")
+    parts = similar_components(members, bodies, similarity, bands * rows)
+    classes = renamed(texts.select("same_a", "same_b", F.col("id").alias("class")), "class", parts)
+    found = saved(sketched.select("doc_id", "digest", "row", "same_a", "same_b").join(classes, ["same_a", "same_b"]).drop("same_a", "same_b"), "classes")
+    sizes = found.groupBy("class").agg(F.count(F.lit(1)).alias("class_size"), F.min(F.struct("doc_id", "row")).alias("best"))
+    alone = named.where("id.doc_id is null").select("id.doc_id", F.col("id.doc_id").alias("class_id"), F.lit(1).cast("long").alias("class_size"), F.lit(True).alias("kept"), "id.digest")
+    return found.join(sizes, "class").select("doc_id", F.col("best.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("best.row")).alias("kept"), "digest").union(alone)
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8, bands: int = 25, rows: int = 5,
 ) -> DataFrame:
     """One row per document: ``doc_id, class_id, class_size, kept``.
 
     Documents belong to one class when a chain of links of at least
-    ``similarity`` joins them. The class is named by its smallest id, and that
-    document stays. With the default bands a pair at 0.8 is missed with a
+    ``similarity`` joins them. The class is named by its smallest id, and one
+    row with that id stays. With the default bands a pair at 0.8 is missed with a
     probability of about 0.00005, a closer one more rarely still. Texts with the
     same words are one text; those without words, null ones too, form a class. A
-    row without id stays outside all classes. Texts of equal ids share a class.
+    row without id stays outside all classes. Where an id repeats, each row goes
+    by its own text.
     """
-    named = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    sketched = saved(sketches(named.where("id is not null"), bands, rows), "sketches")
-    texts = saved(sketched.groupBy("same_a", "same_b").agg(F.min("id").alias("first_id"), F.min("bands").alias("bands"), F.min("marks").alias("marks")), "distinct-texts")
-    band = F.posexplode("bands").alias("band", "code")
-    members = texts.select(F.col("first_id").alias("id"), "marks", band).select(F.xxhash64("band", "code").alias("bucket"), "id", "band", "marks")
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
-    following = F.substring(F.concat("marks", "marks"), (F.col("band") + 1) * rows + 1, F.lit(12))
-    members = saved(members.join(shared, "bucket").select("bucket", following.alias("place"), "id", "marks"), "members")
-    bodies = saved(named.join(members.select("id").distinct(), "id", "left_semi"), "candidate-texts")
-    parts = similar_components(members, bodies, similarity, bands * rows)
-    classes = texts.join(parts, F.col("first_id") == F.col("id"), "left").select("same_a", "same_b", F.coalesce("component", "first_id").alias("class_id"))
-    found = saved(sketched.select("id", "same_a", "same_b").join(classes, ["same_a", "same_b"]), "classes")
-    sizes = found.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
-    alone = named.where("id is null").select(F.col("id").alias("doc_id"), F.col("id").alias("class_id"), F.lit(1).cast("long").alias("class_size"), F.lit(True).alias("kept"))
-    return found.join(sizes, "class_id").select(F.col("id").alias("doc_id"), "class_id", "class_size", (F.col("id") == F.col("class_id")).alias("kept")).union(alone)
+    return _classes(docs, doc_id, text, similarity, bands, rows).drop("digest")
 
 
-def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8, bands: int = 25, rows: int = 5) -> DataFrame:
     """The documents that stay, with all their columns."""
-    dropped = near_duplicates(docs, doc_id, text, **options).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col(doc_id) == F.col("_dropped"), "left_anti")
+    return kept_rows(docs, _classes(docs, doc_id, text, similarity, bands, rows), doc_id, text)

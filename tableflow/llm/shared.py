@@ -24,6 +24,24 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def digest(text: Column) -> Column:
+    """Tells texts apart; a null text counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256))
+
+
+def kept_rows(docs: DataFrame, decisions: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The rows of ``docs`` that stay. ``decisions`` has ``doc_id, digest, kept`` for every row.
+
+    Rows are known by id and text together. Where only some of the rows that
+    share both stay, it is one of them, as nothing tells them apart.
+    """
+    known = decisions.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+    changed = saved(known.agg(F.count_if("kept").alias("_stay"), F.count(F.lit(1)).alias("_rows")).where("_stay < _rows"), "dropped-rows")
+    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (digest(F.col(text)) == F.col("_digest"))
+    repeated = docs.join(changed.where("_stay > 0"), same).dropDuplicates(["_id", "_digest"]).select(*docs.columns)
+    return docs.join(changed, same, "left_anti").union(repeated)
+
+
 def in_training_part(doc_id: Column, folds: int = 5) -> Column:
     """Whether a labelled row may be learned from; rows of the remaining fold are held out."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds != 0

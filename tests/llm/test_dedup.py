@@ -119,3 +119,11 @@ def test_empty_tables_and_null_ids(spark):
     assert exact_duplicates(none).count() == near_duplicates(none).count() == drop_repeated_passages(none).count() == 0
     odd = frame(spark, [(None, "a b c"), (None, None), (5, "a b c"), (5, "a b c")])
     assert exact_duplicates(odd).count() == near_duplicates(odd).count() == drop_repeated_passages(odd).count() == 4
+
+
+def test_rows_with_repeated_or_null_ids_are_dropped_one_by_one(spark):
+    rows = [(3, "abc"), (5, "abc"), (5, "unique"), (5, "unique"), (None, "abc"), (None, "other"), (None, "other"), (7, None), (7, "")]
+    left = sorted(((r.doc_id or 0, r.text or "") for r in drop_exact_duplicates(frame(spark, rows)).collect()))
+    assert left == [(0, "abc"), (0, "other"), (5, "unique"), (7, "")]
+    left = sorted(((r.doc_id or 0, r.text or "") for r in drop_near_duplicates(frame(spark, rows)).collect()))
+    assert left == [(0, "abc"), (0, "other"), (0, "other"), (3, "abc"), (5, "unique"), (7, "")]
