@@ -11,7 +11,7 @@ from tableflow.llm.length_histogram import context_totals, encoded_lengths
 from tableflow.llm.packing import OpenBins, pack_documents
 from tableflow.llm.source_mix import mix_summary, mixed_documents
 
-TEXTS = [None, "", " ", "It's 12 o'clock,\n\n  isn't it?", "héé ñandú ß 漢字 🙂", "<|endoftext|> as text", "word " * 900, "a" * 3000, "x1 " * 1500, "tab\tand\r\nfeed"]
+TEXTS = [None, "", " ", "It's 12 o'clock,\n\n  isn't it?", "héé ñandú ß 漢字 🙂", "<|endoftext|> as text", "one  <|endoftext|>\n two<|endoftext|><|endoftext", "word " * 900, "a" * 3000, "x1 " * 1500, "tab\tand\r\nfeed"]
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,6 @@ def docs(spark):
 @pytest.fixture(scope="module")
 def ids():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(TEXTS * 5)}
 
 
