@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from tableflow.llm.exact_dedup import exact_duplicates
 from tableflow.llm.length_histogram import context_totals, encoded_lengths
+from tableflow.llm.license_scan import license_labels
 from tableflow.llm.near_dedup import near_duplicates
 from tableflow.llm.packing import pack_documents
 from tableflow.llm.passage_dedup import drop_repeated_passages
 from tableflow.llm.quality_classifier import quality_scores
 from tableflow.llm.quality_rules import quality_verdicts
+from tableflow.llm.ranked_search import ranked_documents
 from tableflow.llm.source_mix import mix_summary
 from tableflow.llm.toxicity import toxicity_scores
 from tableflow.llm.url_filter import url_verdicts
+from tableflow.llm.whitening import whitened_vectors
 from tableflow.sources.tables import load
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -78,3 +81,18 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document repeats earlier passages, and a digest of the rest."""
     rest = drop_repeated_passages(load(spark, base_dir, "documents"))
     return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that come closest to each benchmark item."""
+    return ranked_documents(load(spark, base_dir, "documents"), load(spark, base_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which licenses each document states."""
+    return license_labels(load(spark, base_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings along their 16 main directions, at equal variance."""
+    return whitened_vectors(load(spark, base_dir, "embeddings"))
