@@ -13,6 +13,7 @@ from tableflow.session import work_dir
 from tableflow.sources import logs
 from tableflow.sources.tables import load, table_path
 from tableflow.streaming import runner
+from tableflow.streaming.keyed_table import KeyedTable
 
 
 def decode_logins(log: DataFrame, keep=()) -> DataFrame:
@@ -52,6 +53,28 @@ WHERE NOT EXISTS (SELECT 1 FROM user_accounts u WHERE u.login_id = l.login_id) G
 """
 
 
+def login_account_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every login id of the log or the accounts: messages, latest time, the account's values and whether it is in use.
+
+    Logins come down to one row per id before the join, those without id too;
+    null matches no account.
+    """
+    seen = logins(spark, base_dir).groupBy("login_id").agg(F.count(F.lit(1)).alias("_logins"), F.max("login_time").alias("last_seen"))
+    accounts = user_accounts(spark, base_dir).select("login_id", "user_name", "last_login", F.lit(True).alias("_known"))
+    status = F.when(F.col("_known").isNull(), "unknown").when(F.col("_logins").isNull(), "unused").otherwise("active")
+    return accounts.join(seen, "login_id", "full").select(
+        "login_id", "user_name", "last_login", F.coalesce("_logins", F.lit(0)).cast("bigint").alias("logins"), "last_seen", status.alias("status")
+    )
+
+
+LOGIN_ACCOUNT_RECONCILIATION_SQL = _DECODED_SQL + """
+, s AS (SELECT login_id, count(*) AS logins, max(login_time) AS last_seen FROM l GROUP BY login_id)
+SELECT coalesce(u.login_id, s.login_id) AS login_id, user_name, last_login, coalesce(logins, 0) AS logins, last_seen,
+       CASE WHEN u.login_id IS NULL THEN 'unknown' WHEN logins IS NULL THEN 'unused' ELSE 'active' END AS status
+FROM user_accounts u FULL JOIN s ON s.login_id = u.login_id
+"""
+
+
 def join_accounts(login_rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Login rows with their account's user name; ids not in the table drop out."""
     return login_rows.join(accounts.select("login_id", "user_name"), "login_id").select(
@@ -107,59 +130,30 @@ def read_keyed_table(spark: SparkSession, fmt: str, options: dict) -> DataFrame:
     return spark.read.format(fmt).options(**options).load()
 
 
-def upsert_last_login(snapshots: str):
-    """foreachBatch function: merge a micro-batch of logins into the user table.
-
-    The table is kept as versioned Parquet snapshots ``version=N``. Batch ``b``
-    reads the newest version at or below ``b`` and writes version ``b + 1``, so
-    a replayed batch rewrites the same version from the same input and never
-    overwrites the version it reads. A batch without any login time writes
-    nothing. The stored time wins only if it is later: the greatest event time
-    is kept.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = batch.where(F.col("login_time").isNotNull()).groupBy("login_id").agg(F.max("login_time").alias("_new"))
-        if latest.isEmpty():
-            return
-        current = read_version(spark, snapshots, batch_id)
-        merged = current.join(latest, "login_id", "left").select(
-            "login_id", "user_name", F.greatest("last_login", "_new").alias("last_login")
-        )
-        merged.write.mode("overwrite").parquet(f"{snapshots}/version={batch_id + 1}")
-
-    return merge
-
-
-def read_version(spark: SparkSession, snapshots: str, at_most: int | None = None) -> DataFrame:
-    """The newest snapshot version, or the newest one not above ``at_most``."""
-    versions = spark.read.schema(f"{ACCOUNT_FIELDS}, version bigint").parquet(snapshots).select("version").distinct()
-    if at_most is not None:
-        versions = versions.where(F.col("version") <= at_most)
-    newest = versions.agg(F.max("version")).first()[0]
-    return spark.read.schema(ACCOUNT_FIELDS).parquet(f"{snapshots}/version={newest}")
+def account_table(path: str, buckets: int = 64) -> KeyedTable:
+    return KeyedTable(path, "login_id", ACCOUNT_FIELDS, buckets)
 
 
-def latest_version(spark: SparkSession, snapshots: str) -> DataFrame:
-    return read_version(spark, snapshots)
+def latest_login(accounts: DataFrame, login_rows: DataFrame) -> DataFrame:
+    """The accounts, each with the later of its stored time and its latest login. Unknown ids add no account."""
+    latest = login_rows.groupBy("login_id").agg(F.max("login_time").alias("_new"))
+    return accounts.join(latest, "login_id", "left").select("login_id", "user_name", F.greatest("last_login", "_new").alias("last_login"))
 
 
-def start_last_login_upsert(logins_stream: DataFrame, snapshots: str, checkpoint: str, trigger=None):
-    """Start the upsert of login times into the versioned user table."""
-    return runner.start(logins_stream, "user_last_login_upsert", checkpoint,
-                        trigger=trigger or runner.EVERY_MINUTE, foreach_batch=upsert_last_login(snapshots))
+def start_last_login_upsert(logins_stream: DataFrame, table: KeyedTable, checkpoint: str, trigger=runner.EVERY_MINUTE):
+    """Keep the accounts' last login current. Logins without a time change nothing."""
+    timed = logins_stream.where(F.col("login_time").isNotNull())
+    return runner.start(timed, "user_last_login_upsert", checkpoint, trigger=trigger, foreach_batch=table.keep_current(latest_login))
 
 
 def user_last_login_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay the login stream into the user table by primary key; return the table."""
     root = work_dir(spark, "login-upsert")
-    snapshots = f"{root}/users"
-    user_accounts(spark, base_dir).write.mode("overwrite").parquet(f"{snapshots}/version=0")
+    table = account_table(f"{root}/users")
+    table.upsert(user_accounts(spark, base_dir), lambda stored, accounts: accounts)
     stream = decode_logins(runner.stream_log(spark, table_path(base_dir, "login_log")))
-    q = start_last_login_upsert(stream, snapshots, f"{root}/checkpoint", runner.AVAILABLE_NOW)
-    runner.await_all([q])
-    return latest_version(spark, snapshots)
+    runner.await_all([start_last_login_upsert(stream, table, f"{root}/checkpoint", runner.AVAILABLE_NOW)])
+    return table.read(spark)
 
 
 USER_LAST_LOGIN_UPSERT_SQL = _DECODED_SQL + """

@@ -85,29 +85,26 @@ def _staged_pair(spark, batches):
 
 
 def test_watermarked_join_loses_nothing_and_bound_evicts_state(spark):
-    imp = lambda i, t: {"ImpressionID": i, "CreatedTime": f"2026-03-01 {t}:00", "Campaigner": "C"}
-    clk = lambda i, t: {"ImpressionID": i, "CreatedTime": f"2026-03-01 {t}:00"}
-    # Made-up ad events: batch one moves both watermarks to 10:30, batch two is a
-    # spacer, batch three brings clicks for 201 and 202 that are an hour late.
-    batches = [
-        ([imp("201", "10:00"), imp("202", "10:00"), imp("203", "11:00")], [clk("201", "10:05"), clk("202", "10:06"), clk("203", "11:00")]),
-        ([imp("204", "11:01")], [clk("204", "11:02")]),
-        ([], [clk("201", "10:10"), clk("202", "10:12")]),
-    ]
+    """A row far behind the watermark still finds its partner, unless a time condition lets the join forget it."""
+    day = lambda hour, minute: f"2026-03-08 {hour:02d}:{minute:02d}:00"
+    # Made-up ad events. Each round of twenty impressions comes four hours after the one before, so it closes the time of
+    # all earlier rounds. Clicks come for the newest round at once, and only in the last batch for the odd ones of the first.
+    rounds = [[f"r{r}-{i}" for i in range(20)] for r in range(3)]
+    impressions = [[{"ImpressionID": name, "CreatedTime": day(4 * r + 2, i), "Campaigner": f"house {i % 3}"} for i, name in enumerate(names)] for r, names in enumerate(rounds)]
+    clicks = [[{"ImpressionID": name, "CreatedTime": day(4 * r + 2, i + 3)} for i, name in enumerate(names) if i % 2 == 0] for r, names in enumerate(rounds)]
+    forgotten = [{"ImpressionID": name, "CreatedTime": day(2, i + 9)} for i, name in enumerate(rounds[0]) if i % 2]
+    at_once = sum(map(len, clicks))
+    batches = [*zip(impressions, clicks), ([], forgotten)]
     seen = {}
     for watermark, bound in ((None, None), ("30 minutes", None), ("30 minutes", "15 minutes")):
         folder, paths = _staged_pair(spark, batches)
         joined = ads.stream_join(runner.stream_log(spark, paths["imp"], 1), runner.stream_log(spark, paths["clk"], 1), watermark, bound)
         q = runner.run_available(joined, "bounded_join_test", f"{folder}/cp", sink="parquet", path=f"{folder}/out")
         rows = spark.read.schema(ads.JOINED_FIELDS).parquet(f"{folder}/out").count()
-        dropped = sum(p["stateOperators"][0].get("numRowsDroppedByWatermark", 0) for p in q.recentProgress)
-        seen[(watermark, bound)] = (rows, dropped, q.lastProgress["stateOperators"][0]["numRowsTotal"])
-    assert seen[(None, None)][:2] == (6, 0)
-    # Without a time condition no row is dropped as late, over several batches too.
-    assert seen[("30 minutes", None)][:2] == (6, 0)
-    assert seen[("30 minutes", "15 minutes")][0] == 4
-    # Only the time condition lets the join evict its state.
-    assert seen[("30 minutes", "15 minutes")][2] < seen[("30 minutes", None)][2]
+        seen[(watermark, bound)] = rows, q.lastProgress["stateOperators"][0]["numRowsTotal"]
+    assert seen[(None, None)][0] == seen[("30 minutes", None)][0] == at_once + len(forgotten)
+    assert seen[("30 minutes", "15 minutes")][0] == at_once
+    assert seen[("30 minutes", "15 minutes")][1] < seen[("30 minutes", None)][1]
 
 
 def _avro_items(spark, folder, name, rows, mtime):
@@ -159,7 +156,8 @@ def test_upsert_stream_restart(spark):
     src = os.path.join(folder, "log")
     os.makedirs(src)
     users = spark.createDataFrame([("1", "Ann", dt.datetime(2026, 2, 1)), ("2", "Bo", None)], USER_ACCOUNT)
-    users.write.parquet(f"{folder}/users/version=0")
+    table = logins.account_table(f"{folder}/users")
+    table.upsert(users, lambda stored, accounts: accounts)
 
     def add(name, payloads, mtime):
         staged = _write_log(spark, folder, name, "logins", payloads, mtime)
@@ -170,7 +168,7 @@ def test_upsert_stream_restart(spark):
 
     def run():
         stream = logins.decode_logins(runner.stream_log(spark, src))
-        runner.await_all([logins.start_last_login_upsert(stream, f"{folder}/users", f"{folder}/cp", runner.AVAILABLE_NOW)])
+        runner.await_all([logins.start_last_login_upsert(stream, table, f"{folder}/cp", runner.AVAILABLE_NOW)])
 
     # Made-up logins: a later and an earlier time for user 1, an unknown id, then user 2.
     add("a", [{"login_id": "1", "created_time": "2026-03-05 10:00:00"}, {"login_id": "1", "created_time": "2026-01-01 10:00:00"},
@@ -179,7 +177,7 @@ def test_upsert_stream_restart(spark):
     add("b", [{"login_id": "2", "created_time": "2026-03-06 08:00:00"}, {"login_id": " 1", "created_time": "2026-03-09 08:00:00"}],
         time.time() - 10)
     run()
-    got = sorted(tuple(r) for r in logins.latest_version(spark, f"{folder}/users").collect())
+    got = sorted(tuple(r) for r in table.read(spark).collect())
     assert got == [("1", "Ann", dt.datetime(2026, 3, 5, 10)), ("2", "Bo", dt.datetime(2026, 3, 6, 8))]
 
 
@@ -230,20 +228,20 @@ def test_flatten_restart_neither_repeats_nor_loses(spark):
 
 
 def test_upsert_replay_and_greatest_time(spark):
-    folder = tempfile.mkdtemp(prefix="users-")
     users = spark.createDataFrame(
         [("1", "Ann", dt.datetime(2026, 2, 1)), ("2", "Bo", None), ("3", "Cy", dt.datetime(2026, 3, 9))], USER_ACCOUNT
     )
-    users.write.parquet(f"{folder}/version=0")
+    table = logins.account_table(tempfile.mkdtemp(prefix="users-"))
+    table.upsert(users, lambda stored, accounts: accounts)
     batch = spark.createDataFrame(
         [("1", dt.datetime(2026, 3, 1)), ("1", dt.datetime(2026, 3, 2)), ("2", None), ("3", dt.datetime(2026, 3, 2)), ("9", dt.datetime(2026, 3, 3))],
         "login_id string, login_time timestamp",
     )
-    merge = logins.upsert_last_login(folder)
+    merge = table.keep_current(logins.latest_login)
     merge(batch, 0)
-    first = sorted(tuple(r) for r in logins.latest_version(spark, folder).collect())
+    first = sorted(tuple(r) for r in table.read(spark).collect())
     merge(batch, 0)
-    assert sorted(tuple(r) for r in logins.latest_version(spark, folder).collect()) == first
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == first
     assert first == [("1", "Ann", dt.datetime(2026, 3, 2)), ("2", "Bo", None), ("3", "Cy", dt.datetime(2026, 3, 9))]
 
 
@@ -267,10 +265,11 @@ def test_await_all_raises_and_stops_the_other_branch(spark):
 
 def test_upsert_skips_batches_without_login_times(spark):
     folder = tempfile.mkdtemp(prefix="users-empty-")
-    spark.createDataFrame([("1", "Ann", None)], USER_ACCOUNT).write.parquet(f"{folder}/version=0")
-    merge = logins.upsert_last_login(folder)
-    merge(spark.createDataFrame([("1", None)], "login_id string, login_time timestamp"), 0)
-    assert sorted(os.listdir(folder)) == ["version=0"]
-    merge(spark.createDataFrame([("1", dt.datetime(2026, 3, 3))], "login_id string, login_time timestamp"), 1)
-    assert sorted(f for f in os.listdir(folder) if f.startswith("version=")) == ["version=0", "version=2"]
-    assert [tuple(r) for r in logins.latest_version(spark, folder).collect()] == [("1", "Ann", dt.datetime(2026, 3, 3))]
+    src = _write_log(spark, folder, "log", "logins", [{"login_id": "1", "created_time": "no time"}, {"login_id": None}], time.time() - 5)
+    table = logins.account_table(f"{folder}/users")
+    table.upsert(spark.createDataFrame([("1", "Ann", None)], USER_ACCOUNT), lambda stored, accounts: accounts)
+    before = sorted(os.listdir(f"{folder}/users"))
+    stream = logins.decode_logins(runner.stream_log(spark, src))
+    runner.await_all([logins.start_last_login_upsert(stream, table, f"{folder}/cp", runner.AVAILABLE_NOW)])
+    assert sorted(os.listdir(f"{folder}/users")) == before
+    assert [tuple(r) for r in table.read(spark).collect()] == [("1", "Ann", None)]
