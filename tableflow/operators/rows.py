@@ -1,7 +1,9 @@
-"""Row-level operators: binding to a record type."""
+"""Row-level operators: binding to a record type, and clean column names."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,3 +27,14 @@ def conform(df: DataFrame, schema: str | StructType) -> DataFrame:
             c = F.when(c.isNull(), F.raise_error(F.lit(f"null in required field {f.name}"))).otherwise(c)
         cols.append(c.alias(f.name))
     return df.select(*cols)
+
+
+def clean_names(df: DataFrame) -> DataFrame:
+    """Rename columns to their letters and digits, so that no name needs quoting: ``Unit Price`` becomes ``UnitPrice``.
+
+    Fails if two names become one, or one has none of them.
+    """
+    names = [re.sub(r"[\W_]+", "", name) for name in df.columns]
+    if len(set(names)) < len(names) or "" in names:
+        raise ValueError(f"column names are not distinct without other characters: {df.columns}")
+    return df.toDF(*names)

@@ -4,6 +4,7 @@ and per-partition profiles."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tableflow.operators.ordering import prefix_max
 from tableflow.session import work_dir
 from tableflow.sources import logs
 from tableflow.sources.tables import load, table_path
+from tableflow.streaming import message_archive, runner
 
 LOG_TABLES = ["invoice_log", "trade_log", "sensor_log", "impression_log", "ad_click_log", "login_log"]
 
@@ -141,3 +143,33 @@ SELECT topic, count(*) AS messages, count(*) FILTER (WHERE et < seen - INTERVAL
        max(epoch(seen) - epoch(et)) FILTER (WHERE et < seen - INTERVAL 30 MINUTE) / 60.0 AS max_late_minutes
 FROM s GROUP BY topic
 """
+
+
+def all_logs_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six archived logs as one stream."""
+    return reduce(DataFrame.union, [runner.stream_log(spark, table_path(base_dir, t)) for t in LOG_TABLES])
+
+
+def archived_logs(spark: SparkSession, base_dir: str, topics: str | Sequence[str] = ".*") -> str:
+    """Stream the chosen topics of all logs into a new archive; returns its folder."""
+    root = work_dir(spark, "message-archive")
+    stream = all_logs_stream(spark, base_dir)
+    runner.await_all([message_archive.start_archive(stream, f"{root}/archive", f"{root}/checkpoint", topics, runner.AVAILABLE_NOW)])
+    return f"{root}/archive"
+
+
+def topic_archive_stream(spark: SparkSession, base_dir: str, topics: str | Sequence[str] = ".*") -> DataFrame:
+    """The messages of a list of topics, or of those that match a pattern, as archived by topic and arrival day."""
+    return message_archive.read_archive(spark, archived_logs(spark, base_dir, topics))
+
+
+TOPIC_ARCHIVE_STREAM_SQL = f"""
+SELECT topic, partition, "offset", timestamp, key, value, CAST(timestamp AS DATE) AS arrival_date, current_date AS load_date FROM ({_ALL_LOGS_SQL}) l
+"""
+
+
+def archive_compaction(spark: SparkSession, base_dir: str, most_rows: int = 1_000_000) -> DataFrame:
+    """Archive all logs, merge the small files of each topic and day, and report what each folder then holds."""
+    path = archived_logs(spark, base_dir)
+    message_archive.compact(spark, path, most_rows)
+    return message_archive.folder_sizes(spark, path)

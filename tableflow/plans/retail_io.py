@@ -8,7 +8,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tableflow.functions.columns import retail_time
+from tableflow.operators.rows import clean_names
 from tableflow.schemas import RETAIL_COLUMNS, RETAIL_LINE
 from tableflow.session import work_dir
 from tableflow.sources import catalog, files
@@ -115,6 +118,50 @@ def retail_catalog_tables(spark: SparkSession, base_dir: str, table: str | None
 RETAIL_CATALOG_TABLES_SQL = "SELECT * FROM retail_lines UNION ALL SELECT * FROM retail_lines WHERE starts_with(InvoiceNo, 'C')"
 
 
+SHOP_HEADING = "Invoice No,Stock-Code,Description,Quantity,Invoice Date,Unit Price,Customer-ID,Country"
+
+
+def load_shop_text(spark: SparkSession, path: str, quarantine: str, heading: str = SHOP_HEADING) -> DataFrame:
+    """Shop lines from unquoted comma-separated text files that each start with ``heading``.
+
+    Lines with as many fields as the heading are sound. They are returned under the
+    heading's names without spaces and dashes, empty fields as null; a number that
+    cannot be read is null too. All other lines go to the folder ``quarantine`` as they
+    are (``value``), with the ``file`` they come from.
+    """
+    names = heading.split(",")
+    lines = files.read_lines(spark, path).where(F.col("value") != heading).withColumn("fields", F.split("value", ",", -1))
+    sound = F.size("fields") == len(names)
+    files.write_parquet(lines.where(~sound).select("value", "file"), quarantine)
+    # An array of one keeps the line from being split again for each of its columns.
+    fields = lines.where(sound).select(F.explode(F.array("fields")).alias("fields"))
+    texts = clean_names(fields.select(*[F.nullif(F.get("fields", F.lit(i)), F.lit("")).alias(name) for i, name in enumerate(names)]))
+    types = StructType.fromDDL(RETAIL_LINE)
+    return texts.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in types])
+
+
+def with_date(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("date", F.to_date(retail_time()))
+
+
+def backfill_day(lines: DataFrame, table: str, day: str) -> None:
+    """Load the lines of ``day`` into their partition of a table partitioned by ``date``. Running it again repeats nothing."""
+    catalog.replace_partition(with_date(lines).where(F.col("date") == F.lit(day).cast("date")), table, {"date": day})
+
+
+def sales_day_backfill(spark: SparkSession, base_dir: str, day: str = "2026-03-15") -> DataFrame:
+    """A sales table partitioned by day, first without ``day``, whose lines are then loaded twice."""
+    lines, table = retail_lines(spark, base_dir), f"sales_by_day_{uuid.uuid4().hex[:12]}"
+    others = with_date(lines).where(~F.col("date").eqNullSafe(F.lit(day).cast("date")))
+    catalog.create_table_if_absent(others.hint("rebalance", "date"), table, ["date"], work_dir(spark, "sales-by-day"))
+    for _ in range(2):
+        backfill_day(lines, table, day)
+    return spark.table(table)
+
+
+SALES_DAY_BACKFILL_SQL = "SELECT *, CAST(try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') AS DATE) AS date FROM retail_lines"
+
+
 def partition_line_counts(spark: SparkSession, base_dir: str, command: str = "wc -l") -> DataFrame:
     """Stream each partition of shop lines through ``command`` and report its output per partition.
 

@@ -6,6 +6,7 @@ All DDL is rerunnable: tables are dropped with ``IF EXISTS`` or created with
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,3 +64,14 @@ def insert_partition(df: DataFrame, name: str, spec: dict) -> None:
     part = ", ".join(f"`{k}` = '{v}'" for k, v in spec.items())
     df.sparkSession.sql(f"INSERT INTO {_quote(name)} PARTITION ({part}) BY NAME SELECT * FROM {view}")
     df.sparkSession.catalog.dropTempView(view)
+
+
+def replace_partition(df: DataFrame, name: str, spec: dict) -> None:
+    """Load ``df`` into one static partition of table ``name`` in place of what it held; no other partition is written."""
+    view = f"_replace_{uuid.uuid4().hex}"
+    df.drop(*spec).createOrReplaceTempView(view)
+    part = ", ".join(f"`{k}` = '{v}'" for k, v in spec.items())
+    try:
+        df.sparkSession.sql(f"INSERT OVERWRITE {_quote(name)} PARTITION ({part}) BY NAME SELECT * FROM {view}")
+    finally:
+        df.sparkSession.catalog.dropTempView(view)

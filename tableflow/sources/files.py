@@ -60,8 +60,8 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], fmt: str =
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of every file under ``path`` (column ``value``)."""
-    return spark.read.text(path)
+    """One row per line of every file under ``path``: the line (``value``) and its ``file``."""
+    return spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
