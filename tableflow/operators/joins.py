@@ -40,23 +40,21 @@ def array_member_join(left: DataFrame, array_col: str, right: DataFrame, key: st
 
 def join_disambiguated(left: DataFrame, right: DataFrame, on: Sequence[str], policy: str = "using",
                        how: str = "inner", suffix: str = "_right") -> DataFrame:
-    """Equi-join on ``on`` with one rule for clashing column names.
+    """Equi-join on ``on`` whose result has no column name twice.
 
-    ``using`` keeps one copy of each key column; ``drop`` joins on both sides'
-    columns and drops the right-side keys; ``rename`` suffixes every right-side
-    column whose name also exists on the left.
+    Right-side columns whose name also exists on the left get ``suffix``. For the
+    keys, ``using`` merges both sides' columns into one, ``drop`` keeps the left
+    ones and ``rename`` keeps both.
     """
     keys = list(on)
+    clash = set(left.columns) & set(right.columns)
     if policy == "using":
-        return left.join(right, keys, how)
-    if policy == "drop":
-        joined = left.join(right, [left[k] == right[k] for k in keys], how)
-        return joined.drop(*[right[k] for k in keys])
-    if policy == "rename":
-        clash = set(left.columns) & set(right.columns)
+        return left.join(right.withColumnsRenamed({c: f"{c}{suffix}" for c in clash - set(keys)}), keys, how)
+    if policy in ("drop", "rename"):
         renamed = right.select(*[F.col(c).alias(f"{c}{suffix}" if c in clash else c) for c in right.columns])
         cond = [left[k] == renamed[f"{k}{suffix}" if k in clash else k] for k in keys]
-        return left.join(renamed, cond, how)
+        joined = left.join(renamed, cond, how)
+        return joined.drop(*[f"{k}{suffix}" for k in keys]) if policy == "drop" else joined
     raise ValueError(f"unknown policy: {policy}")
 
 

@@ -40,8 +40,8 @@ def sample_n_with_replacement(df: DataFrame, n: int, seed: int) -> DataFrame:
 
     Rows are addressed by (scan partition, row number in it) from
     ``monotonically_increasing_id``; per-partition counts give offsets. The
-    ``n`` draws are mapped to addresses and joined back by broadcast, so the
-    table itself is never shuffled or sorted.
+    ``n`` draws are mapped to addresses and joined back; Spark broadcasts them
+    where they are few.
     """
     spark = df.sparkSession
     tagged = df.withColumn("_mid", F.monotonically_increasing_id()).select(
@@ -54,8 +54,8 @@ def sample_n_with_replacement(df: DataFrame, n: int, seed: int) -> DataFrame:
     if total == 0 or n <= 0:
         return df.limit(0)
     draws = spark.range(0, n, 1, numPartitions=1).select(F.floor(F.rand(seed) * F.lit(total)).cast("long").alias("_k"))
-    # Both sides are small: n draws and one row per scan partition.
+    # One row per scan partition.
     addresses = draws.join(
         F.broadcast(offsets), (F.col("_k") >= F.col("_off")) & (F.col("_k") < F.col("_off") + F.col("_rows"))
     ).select("_part", (F.col("_k") - F.col("_off")).alias("_local"))
-    return tagged.join(F.broadcast(addresses), ["_part", "_local"]).drop("_mid", "_part", "_local")
+    return tagged.join(addresses, ["_part", "_local"]).drop("_mid", "_part", "_local")

@@ -46,10 +46,9 @@ def read_flattened(spark: SparkSession, output: str) -> DataFrame:
 
 
 def invoice_flatten_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replay the invoice log into the JSON item folder and return its rows."""
+    """Stream the invoice log into the JSON item folder on the one-minute schedule, up to its present end, and return the rows."""
     root = work_dir(spark, "invoice-flatten")
-    q = start_invoice_flatten(invoice_stream(spark, base_dir), f"{root}/out", f"{root}/checkpoint", runner.AVAILABLE_NOW)
-    runner.await_all([q])
+    runner.stop_after_first_batch(start_invoice_flatten(invoice_stream(spark, base_dir), f"{root}/out", f"{root}/checkpoint"))
     return read_flattened(spark, f"{root}/out")
 
 

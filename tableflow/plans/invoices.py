@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tableflow.operators.layout import heavy_hitters, isolate_hot_keys, partition_profile
 from tableflow.schemas import FLAT_ITEM_COLUMNS, INVOICE
@@ -21,9 +22,13 @@ REWARD_RATE = 0.2
 PRIME = "PRIME"
 
 
-def decode_invoices(log: DataFrame, keep: Sequence[str] = logs.POSITION) -> DataFrame:
-    """Invoice messages to typed invoice rows by the declared invoice schema."""
-    return logs.decode(log, INVOICE, keep=keep)
+def decode_invoices(log: DataFrame, keep: Sequence[str] = logs.POSITION, fields: Sequence[str] | None = None) -> DataFrame:
+    """Invoice messages to typed invoice rows, with all fields of the invoice schema or only ``fields``.
+
+    Fields that are not asked for are skipped by the parser, which is much cheaper.
+    """
+    chosen = [f for f in StructType.fromDDL(INVOICE) if fields is None or f.name in fields]
+    return logs.decode(log, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in chosen), keep=keep)
 
 
 def flatten_invoices(invoices: DataFrame, header: Sequence[str] | None = None) -> DataFrame:
@@ -96,12 +101,13 @@ def invoice_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_rewards(spark: SparkSession, base_dir: str, tier: str = PRIME, rate: float = REWARD_RATE) -> DataFrame:
     """Per card: TotalPurchases and AggregatedRewards over PRIME line items."""
-    return rewards_by_card(invoice_items(spark, base_dir), tier, rate)
+    inv = decode_invoices(invoice_log(spark, base_dir), (), ["CustomerType", "CustomerCardNo", "InvoiceLineItems"])
+    return rewards_by_card(inv.select("CustomerType", "CustomerCardNo", F.inline("InvoiceLineItems")), tier, rate)
 
 
 def store_card_estimate(spark: SparkSession, base_dir: str, rsd: float = 0.05) -> DataFrame:
     """Per store, approximate distinct cards (HyperLogLog++) and exact invoice count."""
-    inv = decode_invoices(invoice_log(spark, base_dir), keep=())
+    inv = decode_invoices(invoice_log(spark, base_dir), (), ["StoreID", "CustomerCardNo"])
     return inv.groupBy("StoreID").agg(
         F.approx_count_distinct("CustomerCardNo", rsd).alias("approx_cards"),
         F.count(F.lit(1)).alias("exact_invoices"),
@@ -113,17 +119,16 @@ def invoice_item_membership(
 ) -> DataFrame:
     """Invoices whose item list holds any of ``codes``, with occurrences per code.
 
-    The membership test is an equi-join of exploded item codes against the
-    code list, not a nested-loop ``array_contains`` join.
+    Codes are counted inside each invoice's row, so nothing is shuffled.
     """
-    inv = decode_invoices(invoice_log(spark, base_dir), keep=("partition", "offset"))
-    items = inv.select("partition", "offset", "InvoiceNumber", F.explode("InvoiceLineItems.ItemCode").alias("ItemCode"))
-    wanted = spark.createDataFrame([(c,) for c in dict.fromkeys(codes)], "ItemCode string")
-    return (
-        items.join(F.broadcast(wanted), "ItemCode")
-        .groupBy("partition", "offset", "InvoiceNumber", "ItemCode")
-        .agg(F.count(F.lit(1)).cast("int").alias("occurrences"))
-    )
+    inv = decode_invoices(invoice_log(spark, base_dir), ("partition", "offset"), ["InvoiceNumber", "InvoiceLineItems"])
+
+    def count(code: str) -> Column:
+        held = F.filter("InvoiceLineItems.ItemCode", lambda c: c == code)
+        return F.struct(F.lit(code).alias("ItemCode"), F.size(held).alias("occurrences"))
+
+    counts = F.array(*map(count, dict.fromkeys(codes)))
+    return inv.select("partition", "offset", "InvoiceNumber", F.inline(counts)).where(F.col("occurrences") > 0)
 
 
 def store_hot_key_buckets(
@@ -134,7 +139,7 @@ def store_hot_key_buckets(
     Without an explicit list, the hot stores are those holding more than
     ``hot_share`` of all invoices, found with an exact heavy-hitter count.
     """
-    inv = decode_invoices(invoice_log(spark, base_dir), keep=()).select("InvoiceNumber", "StoreID")
+    inv = decode_invoices(invoice_log(spark, base_dir), (), ["InvoiceNumber", "StoreID"])
     if hot is None:
         hot = heavy_hitters(inv, "StoreID", hot_share)
     return isolate_hot_keys(inv, "StoreID", hot, n, spread_by="InvoiceNumber")
@@ -235,7 +240,7 @@ def store_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     A partial aggregate, so a store holding a large share of the invoices is
     combined map-side before the shuffle.
     """
-    inv = decode_invoices(invoice_log(spark, base_dir), keep=())
+    inv = decode_invoices(invoice_log(spark, base_dir), (), ["StoreID", "CreatedTime", "TotalAmount", "NumberOfItems"])
     day = F.to_date(F.timestamp_millis("CreatedTime"))
     return inv.groupBy("StoreID", day.alias("day")).agg(
         F.count(F.lit(1)).alias("invoices"),
@@ -262,7 +267,7 @@ FROM i GROUP BY 1, 2
 
 def payment_method_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per store: invoice messages, card and cash counts, and the card share."""
-    inv = decode_invoices(invoice_log(spark, base_dir), keep=())
+    inv = decode_invoices(invoice_log(spark, base_dir), (), ["StoreID", "PaymentMethod"])
     per = inv.groupBy("StoreID").agg(
         F.count(F.lit(1)).alias("invoices"),
         F.count(F.when(F.col("PaymentMethod") == "CARD", 1)).alias("card"),

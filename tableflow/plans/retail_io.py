@@ -109,7 +109,8 @@ def retail_catalog_tables(spark: SparkSession, base_dir: str, table: str | None
     lines = retail_lines(spark, base_dir)
     location = work_dir(spark, "retail-table")
     table = table or f"retail_lines_by_country_{uuid.uuid4().hex[:12]}"
-    catalog.create_table_if_absent(lines, table, ["Country"], location)
+    for _ in range(2):  # creating it again leaves it as it is
+        catalog.create_table_if_absent(lines, table, ["Country"], location)
     returns = lines.where(F.col("InvoiceNo").startswith("C"))
     catalog.insert_by_name(returns.select(*reversed(returns.columns)), table)
     return spark.table(table).select(*RETAIL_COLUMNS)

@@ -141,6 +141,8 @@ def broker_type_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     wide = t.groupBy("BrokerCode").pivot("_type").count().na.fill(0)
     types = [c for c in wide.columns if c != "BrokerCode"]
+    if not types:  # an empty log
+        return spark.createDataFrame([], "BrokerCode string, Type string, trades bigint")
     long = wide.unpivot("BrokerCode", types, "_type", "trades")
     return long.select("BrokerCode", F.unhex("_type").cast("string").alias("Type"), F.col("trades").cast("bigint"))
 

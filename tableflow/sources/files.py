@@ -20,13 +20,22 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, header:
              options: Mapping[str, str] | None = None) -> DataFrame:
     """CSV with a header. With ``schema`` the types are declared and ``mode``
     (FAILFAST by default) decides what a malformed line does; without it the
-    types are inferred."""
-    reader = spark.read.options(header=str(header).lower(), mode=mode, multiLine="true", **(options or {}))
+    types are inferred.
+
+    Large files are split over tasks, unless a quoted value holds a line break."""
+    whole = has_broken_lines(spark, path)
+    reader = spark.read.options(header=str(header).lower(), mode=mode, multiLine=str(whole).lower(), **(options or {}))
     if schema:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", "true").csv(path)
 
 
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value goes on in the next line: some line then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", mode: str = "overwrite",
               options: Mapping[str, str] | None = None) -> None:
     df.write.mode(mode).options(header=str(header).lower(), sep=sep, **(options or {})).csv(path)

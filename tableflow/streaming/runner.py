@@ -9,6 +9,7 @@ would use a processing-time trigger instead.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +112,15 @@ def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> N
                 q.stop()
 
 
+def stop_after_first_batch(query: StreamingQuery, poll_seconds: float = 0.1) -> None:
+    """Let a query on a schedule finish what its first trigger finds, then stop it; raise if it failed."""
+    while query.isActive and query.status["message"] != "Waiting for next trigger":
+        time.sleep(poll_seconds)
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def run_available(df: DataFrame, name: str, checkpoint: str, **kwargs) -> StreamingQuery:
     """Process everything available now, then stop; raise if the query failed."""
     q = start(df, name, checkpoint, trigger=AVAILABLE_NOW, **kwargs)

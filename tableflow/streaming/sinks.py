@@ -54,15 +54,19 @@ def latest_snapshot(spark: SparkSession, path: str, schema: str, fmt: str = "par
 
 
 def topic_writer(path: str, topic: str):
-    """foreachBatch function publishing key/value rows to a file-archived topic, once per batch."""
+    """foreachBatch function publishing key/value rows to a file-archived topic, once per batch.
+
+    Each writing task is a partition of the topic. Offsets start at the batch's
+    number times 2**33, so they grow from batch to batch and name one message each.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             F.col("key").cast("binary").alias("key"),
             F.col("value").cast("binary").alias("value"),
             F.lit(topic).alias("topic"),
-            F.lit(0).alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
+            F.spark_partition_id().alias("partition"),
+            (F.lit(batch_id << 33) + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )

@@ -147,9 +147,9 @@ def test_join_disambiguation_policies(spark):
     right = spark.createDataFrame([(1, "x"), (3, "y")], "id int, name string")
     from tableflow.operators.joins import join_disambiguated, join_nested
 
-    assert join_disambiguated(left, right, ["id"], "using").columns == ["id", "name", "n", "name"]
+    assert join_disambiguated(left, right, ["id"], "using").columns == ["id", "name", "n", "name_right"]
     dropped = join_disambiguated(left, right, ["id"], "drop")
-    assert dropped.columns == ["id", "name", "n", "name"] and dropped.count() == 1
+    assert dropped.columns == ["id", "name", "n", "name_right"] and dropped.count() == 1
     renamed = join_disambiguated(left, right, ["id"], "rename", how="left")
     assert renamed.columns == ["id", "name", "n", "id_right", "name_right"]
     assert sorted((r.id, r.name_right) for r in renamed.collect()) == [(1, "x"), (2, None)]
