@@ -11,7 +11,7 @@ Range bounds come from a sample that differs between jobs, so the partitioned
 and sorted rows are checkpointed once; partition sizes and row numbers are then
 read from the same files.
 
-Per-group operators (ranks, lag/lead) work the same way at every size and skew.
+Ranks and lag/lead within groups are in ``sorted_groups``.
 """
 
 from __future__ import annotations
@@ -81,34 +81,6 @@ def running_totals(df: DataFrame, order: Sequence[str | Column], sums: dict[str,
     return out.drop("_part", *[f"_run_{c}" for c in sums], *[f"_off_{c}" for c in sums])
 
 
-def shifted(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str | Column],
-    value: str,
-    offsets: dict[str, int],
-    partitions: int | None = None,
-) -> DataFrame:
-    """Lag/lead of ``value`` within ``group`` along ``order``.
-
-    ``offsets`` maps an output name to a signed step (-2 is two rows earlier);
-    edges give null. Rows are numbered globally over (group, order) and joined to
-    the rows k positions away; the join key is the position, which spreads evenly
-    however skewed the group key is.
-    """
-    indexed = global_index(df, [*group, *order], "_pos", partitions)
-    out = indexed
-    for name, step in offsets.items():
-        other = indexed.select(
-            (F.col("_pos") - F.lit(step)).alias("_pos"),
-            *[F.col(g).alias(f"_g_{g}") for g in group],
-            F.col(value).alias(name),
-        )
-        cond = [out["_pos"] == other["_pos"]] + [out[g].eqNullSafe(other[f"_g_{g}"]) for g in group]
-        out = out.join(other, cond, "left").select(out["*"], other[name])
-    return out.drop("_pos")
-
-
 def zip_by_position(left: DataFrame, right: DataFrame, left_order, right_order, left_cols, right_cols) -> DataFrame:
     """Pair the i-th row of ``left`` with the i-th row of ``right``.
 
@@ -124,73 +96,6 @@ def zip_by_position(left: DataFrame, right: DataFrame, left_order, right_order,
     return lpos.join(rpos, "position")
 
 
-def _join_on_keys(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join ``small`` (unique per key) to ``big`` on ``keys``, treating null keys as equal."""
-    renamed = small.select(*[F.col(c).alias(f"_k_{c}") if c in keys else F.col(c) for c in small.columns])
-    cond = [big[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
-    return big.join(renamed, cond).drop(*[f"_k_{k}" for k in keys])
-
-
-def ranks_within(
-    df: DataFrame,
-    group: Sequence[str],
-    value: str,
-    descending: bool = True,
-    tiebreak: Sequence[str | Column] = (),
-    ntile: int = 2,
-    partitions: int | None = None,
-    group_aggs: dict[str, Column] | None = None,
-) -> DataFrame:
-    """Ranking columns within ``group`` ordered by ``value``, safe under hot groups.
-
-    Adds row_number, rank, dense_rank, percent_rank, the ntile bucket (column
-    ``half`` for two buckets) and cume_dist, with the meaning of the SQL window
-    functions over ``PARTITION BY group ORDER BY value`` (descending puts nulls
-    last, ascending first), plus any per-group aggregates in ``group_aggs``.
-    Instead of one window task per group, rows get a global position over
-    (group, value, tiebreak); per-group and per-tie counts are aggregates
-    joined back on their keys, nulls matching nulls.
-    """
-    group = list(group)
-    val = F.col(value).desc() if descending else F.col(value).asc()
-    extra = group_aggs or {}
-    order = [*[F.col(g).asc() for g in group], val, *_cols(tiebreak)]
-    indexed = global_index(df, order, "_pos", partitions)
-
-    groups = indexed.groupBy(*group).agg(
-        F.min("_pos").alias("_gstart"), F.count(F.lit(1)).alias("_gsize"), *[agg.alias(name) for name, agg in extra.items()]
-    )
-    ties = indexed.groupBy(*group, value).agg(F.min("_pos").alias("_tfirst"), F.max("_pos").alias("_tlast"))
-    tie_index = global_index(ties, [*[F.col(g).asc() for g in group], val], "_tpos", partitions)
-    tie_start = tie_index.groupBy(*group).agg(F.min("_tpos").alias("_tgstart"))
-    ties_ranked = _join_on_keys(tie_index, tie_start, group).select(
-        *group, value, "_tfirst", "_tlast", (F.col("_tpos") - F.col("_tgstart") + 1).alias("dense_rank")
-    )
-
-    keyed = _join_on_keys(indexed, groups, group)
-    keyed = _join_on_keys(keyed, ties_ranked, [*group, value])
-    n = F.col("_gsize")
-    row_number = F.col("_pos") - F.col("_gstart") + 1
-    rank = F.col("_tfirst") - F.col("_gstart") + 1
-    per_bucket = F.floor(n / ntile)
-    rest = n % ntile
-    # SQL ntile: the first (n % k) buckets hold one row more.
-    big_rows = rest * (per_bucket + 1)
-    bucket = F.when(row_number <= big_rows, F.ceil(row_number / (per_bucket + 1))).otherwise(
-        rest + F.ceil((row_number - big_rows) / F.greatest(per_bucket, F.lit(1)))
-    )
-    return keyed.select(
-        *df.columns,
-        row_number.cast("int").alias("row_number"),
-        rank.cast("int").alias("rank"),
-        F.col("dense_rank").cast("int").alias("dense_rank"),
-        F.when(n <= 1, F.lit(0.0)).otherwise((rank - 1) / (n - 1)).alias("percent_rank"),
-        bucket.cast("int").alias("half" if ntile == 2 else "ntile"),
-        ((F.col("_tlast") - F.col("_gstart") + 1) / n).alias("cume_dist"),
-        *extra.keys(),
-    )
-
-
 def prefix_max(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], value: str, name: str,
                partitions: int | None = None) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the earlier rows of the same group along ``order``.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.functions.columns import retail_time
-from tableflow.operators.ordering import ranks_within
+from tableflow.operators.sorted_groups import ranks_within
 from tableflow.operators.sampling import poisson_copies, sample_n_with_replacement
 from tableflow.schemas import RETAIL_COLUMNS, RETAIL_LINE
 from tableflow.session import work_dir
@@ -71,7 +71,7 @@ def purchase_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = ranks_within(
         lines.select("CustomerID", "date", "Quantity", *[c for c in RETAIL_COLUMNS if c not in ("CustomerID", "Quantity")]),
         ["CustomerID", "date"], "Quantity", descending=True, tiebreak=rank_tiebreak(),
-        group_aggs={"maxPurchaseQuantity": F.max("Quantity")},
+        first="maxPurchaseQuantity",
     )
     return ranked.select(
         "CustomerID", "date", "Quantity",

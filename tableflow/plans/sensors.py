@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.functions.columns import parse_time
-from tableflow.operators.ordering import shifted
+from tableflow.operators.sorted_groups import shifted
 from tableflow.schemas import SENSOR_READING
 from tableflow.session import work_dir
 from tableflow.sources import logs

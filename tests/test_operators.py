@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tableflow.operators.joins import array_member_join, cogroup
 from tableflow.operators.layout import heavy_hitters, isolate_hot_keys
-from tableflow.operators.ordering import global_index, ranks_within, running_totals, shifted, zip_by_position
+from tableflow.operators.ordering import global_index, running_totals, zip_by_position
+from tableflow.operators.sorted_groups import ranks_within, shifted
 from tableflow.operators.rows import conform
 from tableflow.operators.sampling import poisson_copies, sample_n_with_replacement
 
@@ -171,7 +172,7 @@ def test_static_partition_insert(spark, tmp_path):
 def test_ranks_within_null_values_and_keys(spark, skewed):
     df = skewed.withColumn("key", F.when(F.col("id") % 50 == 0, F.lit(None)).otherwise(F.col("key")))
     got = ranks_within(df, ["key"], "price", descending=True, tiebreak=[F.col("id")],
-                       group_aggs={"top": F.max("price")})
+                       first="top")
     w = Window.partitionBy("key").orderBy(F.col("price").desc())
     wt = Window.partitionBy("key").orderBy(F.col("price").desc(), F.col("id"))
     want = df.select(
