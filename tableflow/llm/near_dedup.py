@@ -12,15 +12,15 @@ Documents whose registers agree over a whole band share a bucket. There each
 looks for the partner that agrees with it in most registers, and the pair is
 verified on the full bags. Rounds go on, with partners from outside the own
 component only, until they bring no new link. So a large group of near copies
-costs a few comparisons per document instead of all pairs. What the rounds leave
-apart is then verified pair by pair, wherever enough registers agree.
+costs a few comparisons per document instead of all pairs. Where a
+bucket still holds several components, its documents then meet in one place, where
+every pair that may be alike is verified and only links between components leave.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,8 +135,8 @@ def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(both / np.maximum(any_, 1))], names=["a", "b", "similarity"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    with_both = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
+    with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
+    with_both = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b").select("a", "b", "text_a", "text_b")
     return with_both.mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
 
 
@@ -180,7 +180,7 @@ def best_partners(members: DataFrame, reach: int, least: float) -> DataFrame:
 
 
 def cells(members: DataFrame, side: int) -> DataFrame:
-    """``cell, left, right, id, component, marks``: buckets that hold several components, cut for a search of all pairs.
+    """``cell, left, right, id, component, band, marks``: buckets that hold several components, cut for a search of all pairs.
 
     A pair across components has a member outside the bucket's largest one.
     These go to the left and all members to the right, in chunks of about
@@ -196,74 +196,89 @@ def cells(members: DataFrame, side: int) -> DataFrame:
     places = F.when(F.col("i").isNull(), as_right).otherwise(F.array_union(as_right, as_left))
     return own.withColumn("at", F.explode(places)).select(
         F.xxhash64("bucket", "at.i", "at.j").alias("cell"), F.coalesce(F.col("i") == F.col("at.i"), F.lit(False)).alias("left"), (F.col("j") == F.col("at.j")).alias("right"),
-        "id", "component", "marks",
+        "id", "component", "band", "marks",
     )
 
 
-def open_pairs(members: DataFrame, least: float, side: int = 1024) -> DataFrame:
-    """``a, b, cell``: all pairs across components that share a bucket and agree in at least the share ``least`` of the registers."""
+def _alike(marks: np.ndarray, one: np.ndarray, other: np.ndarray, band: np.ndarray, width: int, least: float) -> np.ndarray:
+    """Whether pairs of rows agree in at least the share ``least`` of the registers, and in no whole band before ``band``."""
+    agree = marks[one] == marks[other]
+    return (agree.mean(axis=1) >= least) & (agree.reshape(len(agree), marks.shape[1] // width, width).all(axis=2).argmax(axis=1) == band)
+
+
+def undecided(members: DataFrame, width: int, least: float, side: int = 1024) -> DataFrame:
+    """The rows of ``cells`` that may have a link to another component there. Each pair counts only in the first band it shares."""
 
     def search(batches):
         rows = pa.Table.from_batches(batches).combine_chunks() if (batches := list(batches)) else None
         if not rows:
             return
-        cell, left, right = (rows.column(c).to_numpy() for c in ("cell", "left", "right"))
+        cell, left, right, band = (rows.column(c).to_numpy() for c in ("cell", "left", "right", "band"))
         part = rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
         marks = np.frombuffer(b"".join(rows.column("marks").to_pylist()), dtype=np.uint8).reshape(len(cell), -1)
-        ids, at, step = rows.column("id").combine_chunks(), np.arange(len(cell)), 0
+        found, at, step = np.zeros(len(cell), dtype=bool), np.arange(len(cell)), 0
         while len(at):
             step += 1
             at = at[at + step < len(cell)]
             at = at[cell[at] == cell[at + step]]
             apart = at[(part[at] != part[at + step]) & (left[at] & right[at + step] | right[at] & left[at + step])]
             for some in np.array_split(apart, len(apart) // 100_000 + 1):
-                some = some[(marks[some] == marks[some + step]).mean(axis=1) >= least]
-                if len(some):
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(some)), ids.take(pa.array(some + step)), pa.array(cell[some])], names=["x", "y", "cell"])
+                some = some[_alike(marks, some, some + step, band[some], width, least)]
+                found[some] = found[some + step] = True
+        yield from rows.filter(pa.array(found)).to_batches()
 
-    kind = members.schema["id"].dataType.simpleString()
-    pairs = cells(members, side).repartition("cell").sortWithinPartitions("cell").mapInArrow(search, f"x {kind}, y {kind}, cell long")
-    return pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.min("cell").alias("cell"))
+    placed = cells(members, side)
+    return placed.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, placed.schema)
 
 
-def similarities_by_cell(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Like ``similarities``, for many pairs of few texts: each text comes once per ``cell`` instead of once per pair."""
+def links_between(undecided_rows: DataFrame, texts: DataFrame, similarity: float, width: int, least: float) -> DataFrame:
+    """``a, b``: links of at least ``similarity`` that join the components in each cell, fewer than the cell has documents."""
 
-    def compare(some: pa.Table, held: pa.Table) -> pa.Table:
-        ids, row, code = held.column("id").combine_chunks(), [], []
+    def join(held: pa.Table) -> pa.Table:
+        row, code = [], []
         for block in blocks(held.column("text")):
             _, r, c = shingles(block)
             row.append(r + block.rows.start)
             code.append(c)
-        row, code, weight = bags(np.concatenate(row), np.concatenate(code), len(ids))
+        row, code, weight = bags(np.concatenate(row), np.concatenate(code), len(held))
         order = np.argsort(row, kind="stable")
         row, weight = row[order], weight[order]
         distinct, code = np.unique(code[order], return_inverse=True)
-        first, total = np.searchsorted(row, np.arange(len(ids) + 1)), np.bincount(row, weights=weight, minlength=len(ids))
-        a, b = (pc.index_in(some.column(c).combine_chunks(), value_set=ids).to_numpy() for c in ("a", "b"))
-        both, own = np.zeros(len(a)), np.zeros(len(distinct), dtype=weight.dtype)
-        order = np.argsort(a, kind="stable")
-        for group in np.split(order, np.flatnonzero(np.diff(a[order])) + 1):
-            mine = slice(first[a[group[0]]], first[a[group[0]] + 1])
+        first, total = np.searchsorted(row, np.arange(len(held) + 1)), np.bincount(row, weights=weight, minlength=len(held))
+        left, right, band = (held.column(c).to_numpy() for c in ("left", "right", "band"))
+        part = held.column("component").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        marks = np.frombuffer(b"".join(held.column("marks").to_pylist()), dtype=np.uint8).reshape(len(held), -1)
+        own, links = np.zeros(len(distinct), dtype=weight.dtype), []
+        for a in range(len(held) - 1):
+            others = np.arange(a + 1, len(held))
+            others = others[(part[others] != part[a]) & (left[a] & right[others] | right[a] & left[others])]
+            others = others[_alike(marks, np.full(len(others), a), others, band[others], width, least)]
+            mine = slice(first[a], first[a + 1])
             own[code[mine]] = weight[mine]
-            for part in np.array_split(group, len(group) // 1000 + 1):
-                size = first[b[part] + 1] - first[b[part]]
-                starts = np.cumsum(size) - size
-                at = np.arange(size.sum()) + np.repeat(first[b[part]] - starts, size)
-                both[part] = np.add.reduceat(np.minimum(own[code[at]], weight[at]), starts)
+            for some in np.array_split(others, len(others) // 1000 + 1):
+                some = some[part[some] != part[a]]
+                if len(some):
+                    size = first[some + 1] - first[some]
+                    starts = np.cumsum(size) - size
+                    at = np.arange(size.sum()) + np.repeat(first[some] - starts, size)
+                    both = np.add.reduceat(np.minimum(own[code[at]], weight[at]), starts)
+                    for b in some[both >= similarity * (total[a] + total[some] - both)]:
+                        if part[b] != part[a]:
+                            part[part == part[b]] = part[a]
+                            links.append((a, b))
             own[code[mine]] = 0
-        return pa.table({"a": some.column("a"), "b": some.column("b"), "similarity": both / (total[a] + total[b] - both)})
+        ids, ends = held.column("id").combine_chunks(), np.array(links, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": ids.take(pa.array(ends[:, 0])), "b": ids.take(pa.array(ends[:, 1]))})
 
     kind = texts.schema["id"].dataType.simpleString()
-    needed = pairs.select(F.col("cell").alias("in_cell"), F.col("a").alias("id")).union(pairs.select("cell", "b")).distinct().join(texts.select("id", "text"), "id")
-    return pairs.groupBy("cell").cogroup(needed.groupBy("in_cell")).applyInArrow(compare, f"a {kind}, b {kind}, similarity double")
+    return undecided_rows.join(texts.select("id", "text").hint("merge"), "id").groupBy("cell").applyInArrow(join, f"a {kind}, b {kind}")
 
 
-def similar_components(members: DataFrame, texts: DataFrame, similarity: float, registers: int, reach: int = 64) -> DataFrame:
-    """``id, component`` of all members. ``members`` are ``bucket, place, id, marks``.
+def similar_components(members: DataFrame, texts: DataFrame, similarity: float, registers: int, width: int, reach: int = 64) -> DataFrame:
+    """``id, component`` of all members. ``members`` are ``bucket, place, id, band, marks``, with ``width`` registers per band.
 
     Rounds over the best partners join most of what belongs together. When they
-    bring nothing new, every pair left across components is verified once.
+    bring nothing new, every pair left across components is verified.
     """
     least = similarity - 5 * (similarity * (1 - similarity) / registers) ** 0.5  # five standard deviations of the estimate
     parts = members.select("id").distinct().withColumn("component", F.col("id"))
@@ -283,8 +298,8 @@ def similar_components(members: DataFrame, texts: DataFrame, similarity: float,
         if links.isEmpty():
             break
         parts = merged(links)
-    rest = saved(open_pairs(members.join(parts, "id"), least).join(compared, ["a", "b"], "left_anti"), "open-pairs")
-    links = saved(similarities_by_cell(rest, texts).where(F.col("similarity") >= similarity).select("a", "b"), "last-links")
+    rest = saved(undecided(members.join(parts, "id"), width, least), "undecided")
+    links = saved(links_between(rest, texts, similarity, width, least), "last-links")
     return parts if links.isEmpty() else merged(links)
 
 
@@ -297,10 +312,10 @@ def _classes(docs: DataFrame, doc_id: str, text: str, similarity: float, bands:
     members = texts.select("id", "marks", F.posexplode("bands").alias("band", "code")).select(F.xxhash64("band", "code").alias("bucket"), "id", "band", "marks")
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
     following = F.substring(F.concat("marks", "marks"), (F.col("band") + 1) * rows + 1, F.lit(12))
-    members = saved(members.join(shared, "bucket").select("bucket", following.alias("place"), "id", "marks"), "members")
+    members = saved(members.join(shared, "bucket").select("bucket", following.alias("place"), "id", "band", "marks"), "members")
     wanted = texts.join(members.select("id").distinct(), "id", "left_semi").select("first.doc_id", "first.digest", F.col("id").alias("row"))
-    bodies = saved(named.select("id.*", "text").join(wanted, ["doc_id", "digest"]).select(F.col("row").alias("id"), "text"), "candidate-texts")
-    parts = similar_components(members, bodies, similarity, bands * rows)
+    bodies = saved(named.select("id.*", "text").join(wanted.hint("merge"), ["doc_id", "digest"]).select(F.col("row").alias("id"), "text"), "candidate-texts")
+    parts = similar_components(members, bodies, similarity, bands * rows, rows)
     classes = renamed(texts.select("same_a", "same_b", F.col("id").alias("class")), "class", parts)
     found = saved(sketched.select("doc_id", "digest", "row", "same_a", "same_b").join(classes, ["same_a", "same_b"]).drop("same_a", "same_b"), "classes")
     sizes = found.groupBy("class").agg(F.count(F.lit(1)).alias("class_size"), F.min(F.struct("doc_id", "row")).alias("best"))

@@ -33,10 +33,11 @@ def kept_rows(docs: DataFrame, decisions: DataFrame, doc_id: str, text: str) ->
     """The rows of ``docs`` that stay. ``decisions`` has ``doc_id, digest, kept`` for every row.
 
     Rows are known by id and text together. Where only some of the rows that
-    share both stay, it is one of them, as nothing tells them apart.
+    share both stay, it is one of them, as nothing tells them apart. The decisions
+    grow with the documents, so they are never broadcast.
     """
     known = decisions.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-    changed = saved(known.agg(F.count_if("kept").alias("_stay"), F.count(F.lit(1)).alias("_rows")).where("_stay < _rows"), "dropped-rows")
+    changed = saved(known.agg(F.count_if("kept").alias("_stay"), F.count(F.lit(1)).alias("_rows")).where("_stay < _rows"), "dropped-rows").hint("merge")
     same = F.col(doc_id).eqNullSafe(F.col("_id")) & (digest(F.col(text)) == F.col("_digest"))
     repeated = docs.join(changed.where("_stay > 0"), same).dropDuplicates(["_id", "_digest"]).select(*docs.columns)
     return docs.join(changed, same, "left_anti").union(repeated)

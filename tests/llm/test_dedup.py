@@ -7,9 +7,11 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tableflow.llm.components import components
 from tableflow.llm.exact_dedup import directory, drop_exact_duplicates, exact_duplicates
-from tableflow.llm.near_dedup import drop_near_duplicates, near_duplicates, open_pairs, similar_components
+from tableflow.llm.near_dedup import drop_near_duplicates, links_between, near_duplicates, similar_components, undecided
 from tableflow.llm.passage_dedup import WINDOW, drop_repeated_passages
 
 SCHEMA = "doc_id long, text string, kept string, key long"  # two columns clash with names the operators use
@@ -95,17 +97,38 @@ def test_a_link_behind_better_looking_partners_is_found(spark):
     words = [f"w{i}" for i in range(100)]
     texts = {1: words, 2: words[:50], 3: [*words[:95], "x"], 4: words[50:]}
     marks = {1: [0] * 125, 2: [0] * 120 + [1] * 5, 3: [0] * 100 + [2] * 25, 4: [0] * 95 + [3] * 5 + [2] * 25}  # 1 looks most like 2, and 3 like 4
-    members = spark.createDataFrame([(7, b"", i, bytes(m)) for i, m in marks.items()], "bucket long, place binary, id long, marks binary")
+    members = spark.createDataFrame([(7, b"", i, 0, bytes(m)) for i, m in marks.items()], "bucket long, place binary, id long, band int, marks binary")
     bodies = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "id long, text string")
-    assert dict(map(tuple, similar_components(members, bodies, 0.8, 125).collect())) == {1: 1, 2: 2, 3: 1, 4: 4}
-
-
-def test_open_pairs_are_all_pairs_across_components(spark):
-    part = {i: 0 if i < 30 else i // 3 for i in range(60)}
-    members = spark.createDataFrame([(i % 2, i, p, bytes(5)) for i, p in part.items()], "bucket long, id long, component long, marks binary")
-    expected = {(a, b) for a in part for b in part if a < b and a % 2 == b % 2 and part[a] != part[b]}
+    assert dict(map(tuple, similar_components(members, bodies, 0.8, 125, 5).collect())) == {1: 1, 2: 2, 3: 1, 4: 4}
+
+
+def test_links_in_cells_join_what_all_pairs_would(spark):
+    random.seed(2)
+    texts = {}
+    for i in range(60):  # six families, each a chain of small changes, cut where one is large
+        words = texts[i - 6].split() if i >= 6 else [f"{i}-{k}" for k in range(80)]
+        for k in random.sample(range(80), 1 if i % 5 else 40):
+            words[k] = f"{i}new{k}"
+        texts[i] = " ".join(words)
+    bags = {i: Counter(zip(*[t.split()[k:] for k in range(5)])) for i, t in texts.items()}
+    part = {i: i // 12 * 12 if i < 24 else i for i in texts}  # some are joined already
+    alike = [(a, b) for a in texts for b in texts if a < b and a % 2 == b % 2 and sum((bags[a] & bags[b]).values()) >= 0.8 * sum((bags[a] | bags[b]).values())]
+    assert len(alike) > 30
+
+    def joined(links):
+        name = dict(part)
+        for a, b in links:
+            name = {i: name[a] if n == name[b] else n for i, n in name.items()}
+        return {frozenset(i for i in name if name[i] == n) for n in name.values()}
+
+    members = spark.createDataFrame([(i % 2, i, p, 0, bytes(10)) for i, p in part.items()], "bucket long, id long, component long, band int, marks binary")
+    bodies = spark.createDataFrame(list(texts.items()), "id long, text string")
     for side in (4, 100):
-        assert sorted((r.a, r.b) for r in open_pairs(members, 0.6, side).collect()) == sorted(expected)
+        links = [tuple(r) for r in links_between(undecided(members, 5, 0.6, side), bodies, 0.8, 5, 0.6).collect()]
+        assert joined(links) == joined(alike) and all((min(p), max(p)) in alike for p in links)
+        assert side == 4 or len(links) < len(texts) - 2
+    elsewhere = members.withColumn("band", F.lit(1))  # the pairs already share an earlier band
+    assert undecided(elsewhere, 5, 0.6).count() == 0
 
 
 def test_components_of_a_long_chain_and_a_loop(spark):
