@@ -16,9 +16,8 @@ from pyspark.sql.window import Window
 
 from tableflow.llm.shared import SPACE, WORD, saved
 
-# Two primes below 2**25: a step of one of them visits every block number once,
-# and the product with a block number below 2**38 fits into 64 bits.
-STEPS = (33554393, 33554383)
+SWAPS = 24  # rounds of the shuffle of block numbers
+WORD_AND_SPACE = f"{WORD}{SPACE}*"
 
 
 def targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0) -> DataFrame:
@@ -47,9 +46,22 @@ def targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: floa
 
 
 def _shuffled(draw: Column, blocks: Column, *key) -> Column:
-    """The ``draw``-th block number of the order that ``key`` names: a permutation of 0 to ``blocks`` - 1."""
-    step = F.when(blocks % STEPS[0] == 0, F.lit(STEPS[1])).otherwise(F.lit(STEPS[0])).cast("long")
-    return (step * (draw % blocks) + F.pmod(F.xxhash64(*key), blocks)) % blocks
+    """The ``draw``-th block number of the order that ``key`` names: a permutation of 0 to ``blocks`` - 1.
+
+    A swap-or-not shuffle: each round pairs the numbers up and a hash of the pair
+    decides whether its two numbers change places.
+    """
+
+    def swap(number: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(*key, turn), blocks) - number, blocks)
+        return F.when(F.xxhash64(*key, turn, F.greatest(number, partner)) % 2 == 0, partner).otherwise(number)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAPS)), draw % blocks, swap)
+
+
+def _row_key(doc_id: str, text: str, source: str) -> Column:
+    """128 bits that tell rows with different id, text or source apart."""
+    return F.struct(F.xxhash64(doc_id, text, source), F.xxhash64(F.lit(1), doc_id, text, source))
 
 
 def draws(plan: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
@@ -109,7 +121,7 @@ def mixed_blocks(
     """
     sizes = saved(
         docs.select(
-            F.monotonically_increasing_id().alias("row"), F.xxhash64(doc_id, text, source).alias("key"), F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
+            F.monotonically_increasing_id().alias("row"), _row_key(doc_id, text, source).alias("key"), F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
             F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         ),
         "sizes",
@@ -134,11 +146,11 @@ def mix_summary(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
 
 
 def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
-    """The mix as documents with the columns of ``docs``: one row per document and pass that drew from it.
+    """The mix as documents with the columns of ``docs``: one row per drawn passage and pass.
 
-    A document drawn whole keeps its text. Of one drawn in part the drawn words
-    stay, joined by one space. Rows that repeat id, text and source all return
-    what the first of them was drawn for.
+    A document drawn whole keeps its text. Of one drawn in part every unbroken
+    passage is a row of its own, with its original characters. Rows that repeat id,
+    text and source all return what the first of them was drawn for.
     """
     _, _, drawn = mixed_blocks(docs, doc_id, text, source, **options)
     parts = (
@@ -147,8 +159,17 @@ def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .groupBy(F.col("key").alias("_key"), F.col("pass").alias("_pass"))
         .agg(F.min(F.struct("row", "spans", "taken")).alias("_drawn"))
     )
-    joined = docs.join(parts, F.xxhash64(doc_id, text, source) == F.col("_key"))
-    words = F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0))
-    chosen = F.array_join(F.flatten(F.transform("_drawn.spans", lambda p: F.slice(words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")))), " ")
+
+    def extend(passages: Column, span: Column) -> Column:
+        last = F.element_at(passages, -1)
+        longer = F.struct(last["first_word"].alias("first_word"), (last["words"] + span["words"]).alias("words"))
+        follows = (F.size(passages) > 0) & (F.get(passages, F.size(passages) - 1)["first_word"] + F.get(passages, F.size(passages) - 1)["words"] == span["first_word"])
+        return F.when(follows, F.concat(F.slice(passages, F.lit(1), F.size(passages) - 1), F.array(longer))).otherwise(F.concat(passages, F.array(span)))
+
+    passages = F.aggregate("_drawn.spans", F.array().cast("array<struct<first_word:bigint,words:bigint>>"), extend)
+    # Drawn rows grow with the documents, so they are never broadcast.
+    joined = docs.join(parts.hint("merge"), _row_key(doc_id, text, source) == F.col("_key")).withColumn("_passage", F.explode(passages))
+    words = F.slice(F.regexp_extract_all(F.col(text), F.lit(WORD_AND_SPACE), F.lit(0)), (F.col("_passage.first_word") + 1).cast("int"), F.col("_passage.words").cast("int"))
+    chosen = F.rtrim(F.array_join(words, ""), F.lit(" \t\n\x0b\x0c\r"))
     whole = F.col("_drawn.taken") == F.regexp_count(F.col(text), F.lit(WORD))
     return joined.select(*[(F.when(whole, F.col(c)).otherwise(chosen).alias(c) if c == text else F.col(c)) for c in docs.columns])

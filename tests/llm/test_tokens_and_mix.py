@@ -5,11 +5,12 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tableflow.llm.length_histogram import context_totals, encoded_lengths
 from tableflow.llm.packing import OpenBins, pack_documents
-from tableflow.llm.source_mix import mix_summary, mixed_documents
+from tableflow.llm.source_mix import _shuffled, mix_summary, mixed_documents
 
 TEXTS = [None, "", " ", "It's 12 o'clock,\n\n  isn't it?", "héé ñandú ß 漢字 🙂", "<|endoftext|> as text", "one  <|endoftext|>\n two<|endoftext|><|endoftext", "word " * 900, "a" * 3000, "x1 " * 1500, "tab\tand\r\nfeed"]
 
@@ -88,6 +89,25 @@ def test_mix_meets_its_targets_and_repeats_exactly(spark):
     assert mixed.columns == docs.columns and sum(len(r.text.split()) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_mixed_passages_are_unbroken_parts_of_their_documents(spark):
+    texts = {i: "".join(f"{i}-{k}" + "\n\t  "[k % 4] * (1 + k % 3) for k in range(5 + i * 7 % 90)) for i in range(80)} | {80: None, 81: " \n", 82: "  only  "}
+    docs = spark.createDataFrame([(i, t, "ab"[i % 2]) for i, t in texts.items()], "doc_id long, text string, source string")
+    mixed, taken = mixed_documents(docs, block_words=8).collect(), {r.doc_id: r.taken for r in mix_summary(docs, block_words=8).collect()}
+    drawn = dict.fromkeys(texts, 0)
+    for r in mixed:
+        assert r.text in texts[r.doc_id] and (r.text == texts[r.doc_id] or r.text == r.text.strip())
+        drawn[r.doc_id] += len(r.text.split())
+    assert drawn == taken and any(r.text != texts[r.doc_id] for r in mixed)
+
+
+def test_shuffled_block_numbers(spark):
+    for n in (1, 2, 8, 1000):
+        rows = spark.range(n).select(_shuffled(F.col("id"), F.lit(n).cast("long"), F.lit(3)), _shuffled(F.col("id"), F.lit(n).cast("long"), F.lit(4))).collect()
+        assert sorted(r[0] for r in rows) == sorted(r[1] for r in rows) == list(range(n))
+    assert abs(np.corrcoef([r[0] for r in rows], range(n))[0, 1]) < 0.15 and sum(r[0] == r[1] for r in rows) < 10
+    assert len({rows[i + 1][0] - rows[i][0] for i in range(n - 1)}) > 500  # no fixed stride
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert pack_documents(none).count() == context_totals(encoded_lengths(none)).count() == mix_summary(none).count() == mixed_documents(none).count() == 0
