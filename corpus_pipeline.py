@@ -35,8 +35,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def mixture(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Draw the sources by weight; documents of scarce sources come up to three times."""
-    return mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Draw the sources by weight; documents of scarce sources come up to three times.
+
+    Blocks are as long as training sequences, so most documents are drawn whole.
+    """
+    return mixed_documents(docs, block_words=2048).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
