@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tableflow.llm.shared import SPACE, WORD, saved
+from tableflow.session import shuffle_partitions
 
 SWAPS = 24  # rounds of the shuffle of block numbers
 WORD_AND_SPACE = f"{WORD}{SPACE}*"
@@ -66,7 +67,7 @@ def _row_key(doc_id: str, text: str, source: str) -> Column:
 
 def draws(plan: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
     """All drawn blocks: ``source, pass, block, shard``. ``plan`` has the targets."""
-    chunk = 1 << 16
+    chunk = 1 << 12
     blocks = F.ceil(F.col("source_size") / block_words)
     counted = (
         plan.where("source_size > 0")
@@ -75,7 +76,9 @@ def draws(plan: DataFrame, block_words: int, shard_blocks: int, seed: int) -> Da
         .withColumn("shards", F.greatest(F.lit(1), F.ceil(F.sum("drawn").over(Window.partitionBy()) / shard_blocks)))
         .where("drawn > 0")
     )
-    chunks = counted.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("drawn") - 1) / chunk)))).repartition("source", "chunk")
+    chunks = counted.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("drawn") - 1) / chunk))))
+    # The count is named, as Spark would put the few rows of this table into one task before they multiply.
+    chunks = chunks.repartition(shuffle_partitions(plan.sparkSession), "source", "chunk")
     each = chunks.withColumn("draw", F.explode(F.sequence(F.col("chunk") * chunk, F.least(F.col("drawn"), (F.col("chunk") + 1) * chunk) - 1)))
     turn = F.floor(F.col("draw") / F.col("blocks"))
     return each.select(
