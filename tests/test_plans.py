@@ -30,9 +30,9 @@ def test_top_destinations_is_a_top_k(spark):
     assert "ReadSchema: struct<DEST_COUNTRY_NAME:string,count:bigint>" in plan
 
 
-def test_item_membership_is_an_equi_join(spark):
+def test_item_membership_needs_no_join_and_no_shuffle(spark):
     plan = _plan(invoices.invoice_item_membership(spark, BASE))
-    assert "BroadcastHashJoin" in plan and "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "Join" not in plan and "Exchange" not in plan and "CartesianProduct" not in plan
 
 
 def test_crosstab_has_no_cross_join(spark):
