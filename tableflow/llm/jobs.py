@@ -14,6 +14,7 @@ from tableflow.llm.passage_dedup import drop_repeated_passages
 from tableflow.llm.quality_classifier import quality_scores
 from tableflow.llm.quality_rules import quality_verdicts
 from tableflow.llm.ranked_search import ranked_documents
+from tableflow.llm.shared import saved
 from tableflow.llm.source_mix import mix_summary
 from tableflow.llm.toxicity import toxicity_scores
 from tableflow.llm.url_filter import url_verdicts
@@ -30,7 +31,7 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def context_limits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents and tokens that every possible context limit would keep or cut."""
-    return context_totals(encoded_lengths(load(spark, base_dir, "documents")))
+    return context_totals(saved(encoded_lengths(load(spark, base_dir, "documents")), "length-histogram"))
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
