@@ -48,13 +48,15 @@ def in_training_part(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds != 0
 
 
-def training_labels(labels: DataFrame, label: str, most_rows: int, doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id, label`` of the rows a model may learn from: about ``most_rows`` at most, picked by a hash of the id.
+def training_labels(labels: DataFrame, label: str, most_rows: int | None = None, doc_id: str = "doc_id") -> DataFrame:
+    """``doc_id, label`` of the rows a model may learn from: all, or about ``most_rows`` at most, picked by a hash of the id.
 
     Rows without id or label are left out. An id that repeats counts once, with its largest label.
     """
     usable = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull() & in_training_part(F.col(doc_id)))
     each = usable.groupBy(F.col(doc_id).alias("doc_id")).agg(F.max(F.col(label).cast("int")).alias("label"))
+    if most_rows is None:
+        return each
     parts = 1_000_000
     share = min(1.0, most_rows / max(1, each.count()))
     return each.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < int(share * parts))

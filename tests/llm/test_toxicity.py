@@ -3,9 +3,11 @@
 import math
 import random
 import re
+import zlib
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tableflow.llm.toxicity import fit_expressions, toxicity_scores
 from tableflow.llm.words import blocks, words
@@ -67,3 +69,14 @@ def test_an_expression_of_ordinary_words_is_found(spark, labelled):
     assert len(rows) == 300 and sum(r.held_out for r in rows) > 30
     assert sum(r.predicted == (r.doc_id % 3 == 0) for r in rows if r.held_out) >= 0.95 * sum(r.held_out for r in rows)
     assert all(r.score == 0 for r in toxicity_scores(docs, labels.where("toxic = 1")).collect())
+
+
+def test_all_labelled_texts_are_learned_from(spark):
+    """Each insult stands in two of 40 toxic texts, so it is known only if both count. Digits make the texts long."""
+    letters = "bcdfghjklmnpqrstvwxz"
+    ids = [i for i in range(200) if zlib.crc32(str(i).encode()) % 5][:120]
+    rows = [(i, f"so {a}a{b} " + (f"zug{letters[k // 2]}" if k < 40 else f"{b}o{a}"), int(k < 40)) for k, (i, a, b) in enumerate(zip(ids, letters * 6, "".join(c * 20 for c in letters)))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(8)
+    docs = texts.select("doc_id", F.concat("text", F.lit(" "), F.expr("repeat('0', 2000000)")).alias("text"))
+    found = {r.doc_id: r.evidence > 0 for r in toxicity_scores(docs, texts.drop("text")).collect()}
+    assert found == {i: bool(toxic) for i, _, toxic in rows}
