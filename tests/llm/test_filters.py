@@ -3,10 +3,11 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tableflow.llm.jobs import URL_RULES, rule_verdicts, text_quality, text_toxicity
-from tableflow.llm.quality_rules import keep_good_documents, quality_verdicts
+from tableflow.llm.quality_rules import IsolationForest, _expected_depth, keep_good_documents, quality_verdicts
 from tableflow.llm.statistics import text_statistics
 from tableflow.llm.toxicity import toxicity_scores
 from tableflow.llm.quality_classifier import quality_scores
@@ -51,6 +52,23 @@ def test_verdicts_drop_junk_and_keep_good_documents(spark):
     assert sum(good) / len(good) >= 0.98 and sum(bad) / len(bad) <= 0.2
 
 
+def test_forest_counts_every_document(spark):
+    """Path lengths against a plain count of all points in each node, of which there are more than the trees' samples could hold."""
+    points = np.random.default_rng(3).random((3000, 2)) ** 2
+    forest = IsolationForest(np.zeros(2), np.ones(2), trees=3, levels=4, seed=1)
+    forest.learn(spark.createDataFrame(points.tolist(), "a double, b double").repartition(4), sample=8)
+    for tree in range(3):
+        inside = {0: points}
+        for node in range(15):
+            right = inside[node][:, forest.feature[tree, node]] > forest.split[tree, node]
+            inside[2 * node + 1], inside[2 * node + 2] = inside[node][~right], inside[node][right]
+        for leaf in range(16):
+            path = [(leaf + 16 >> 4 - level) - 1 for level in range(5)]
+            expected = [len(inside[node]) * 8 / 3000 for node in path]
+            ends = next((level for level, n in enumerate(expected) if n <= 1), None)
+            assert forest.depth[tree, leaf] == pytest.approx(4 + _expected_depth(expected[4]) if ends is None else ends)
+
+
 def test_filters_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h i j k", 1), (2, None, 1), (None, "", 1)], "doc_id long, text string, n_words long")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
