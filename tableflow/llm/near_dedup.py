@@ -140,6 +140,19 @@ def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_both.mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
 
 
+def bucket_members(texts: DataFrame, rows: int) -> DataFrame:
+    """``bucket, place, id, band, marks`` of all texts that share a bucket; ``texts`` are ``id, bands, marks``.
+
+    Most buckets hold a single text. The registers are wide, so they join only
+    the rows that stay and are not shuffled once per band.
+    """
+    placed = texts.select("id", F.posexplode("bands").alias("band", "code")).select(F.xxhash64("band", "code").alias("bucket"), "id", "band")
+    shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
+    following = F.substring(F.concat("marks", "marks"), (F.col("band") + 1) * rows + 1, F.lit(12))
+    members = placed.join(shared, "bucket").join(texts.select("id", "marks").hint("merge"), "id")
+    return members.select("bucket", following.alias("place"), "id", "band", "marks")
+
+
 def best_partners(members: DataFrame, reach: int, least: float) -> DataFrame:
     """For each member of a bucket, the pair ``a, b`` with the one most like it outside its component.
 
@@ -309,10 +322,7 @@ def _classes(docs: DataFrame, doc_id: str, text: str, similarity: float, bands:
     sketched = saved(sketches(named.where("id.doc_id is not null"), bands, rows).select("id.*", F.monotonically_increasing_id().alias("row"), "same_a", "same_b", "bands", "marks"), "sketches")
     first = F.min(F.struct("doc_id", "row", "digest")).alias("first")
     texts = saved(sketched.groupBy("same_a", "same_b").agg(first, F.min("bands").alias("bands"), F.min("marks").alias("marks")).select("*", F.col("first.row").alias("id")), "distinct-texts")
-    members = texts.select("id", "marks", F.posexplode("bands").alias("band", "code")).select(F.xxhash64("band", "code").alias("bucket"), "id", "band", "marks")
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
-    following = F.substring(F.concat("marks", "marks"), (F.col("band") + 1) * rows + 1, F.lit(12))
-    members = saved(members.join(shared, "bucket").select("bucket", following.alias("place"), "id", "band", "marks"), "members")
+    members = saved(bucket_members(texts, rows), "members")
     wanted = texts.join(members.select("id").distinct(), "id", "left_semi").select("first.doc_id", "first.digest", F.col("id").alias("row"))
     bodies = saved(named.select("id.*", "text").join(wanted.hint("merge"), ["doc_id", "digest"]).select(F.col("row").alias("id"), "text"), "candidate-texts")
     parts = similar_components(members, bodies, similarity, bands * rows, rows)

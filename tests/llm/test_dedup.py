@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tableflow.llm.components import components
 from tableflow.llm.exact_dedup import directory, drop_exact_duplicates, exact_duplicates
-from tableflow.llm.near_dedup import drop_near_duplicates, links_between, near_duplicates, similar_components, undecided
+from tableflow.llm.near_dedup import bucket_members, drop_near_duplicates, links_between, near_duplicates, similar_components, undecided
 from tableflow.llm.passage_dedup import WINDOW, drop_repeated_passages
 
 SCHEMA = "doc_id long, text string, kept string, key long"  # two columns clash with names the operators use
@@ -93,6 +93,17 @@ def test_near_duplicates_match_brute_force(spark, corpus):
     assert drop_near_duplicates(frame(spark, corpus)).count() == len(set(name.values()))
 
 
+def test_registers_are_not_shuffled_once_per_band(spark):
+    texts = spark.createDataFrame([(1, [7, 8], b"abcd"), (2, [7, 9], b"abef"), (3, [5, 8], b"ghcd"), (4, [8, 7], b"ijkl")], "id long, bands array<long>, marks binary")
+    members = bucket_members(texts, rows=2)
+    found = {(r.id, r.band, bytes(r.place), bytes(r.marks)) for r in members.collect()}
+    assert found == {(1, 0, b"cdabcd", b"abcd"), (2, 0, b"efabef", b"abef"), (1, 1, b"abcd", b"abcd"), (3, 1, b"ghcd", b"ghcd")}
+    plan = members._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffles = [part for part in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", part.strip())]
+    by_bucket = [part for part in shuffles if "hashpartitioning(bucket#" in part]
+    assert by_bucket and not any("marks#" in part for part in by_bucket)
+
+
 def test_a_link_behind_better_looking_partners_is_found(spark):
     words = [f"w{i}" for i in range(100)]
     texts = {1: words, 2: words[:50], 3: [*words[:95], "x"], 4: words[50:]}
