return_purchase_match: shuffle the shop lines once

Symptom: return_purchase_match shuffled 119 MB for an input of about 10 MB.
Evidence: Purchases were made distinct in a shuffle of their own each time they were read, all keys were shuffled to find the few hot ones, and every matched row carried its keys twice.
Fix: Repeated purchases stay, as they cannot change which one is latest; frequent items find the hot keys, and the keys are put into the match after the join. Purchase lines that repeat are therefore no longer merged before the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 433 -> 345 s, shuffle 1.32 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.24 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 117 MB; at 6 GB of input CPU 1488 -> 824 s, shuffle 8.33 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.46 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 522 -> 398 s, shuffle 1.30 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.35 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 168 -> 151 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tableflow.operators.layout import materialize
@@ -12,16 +12,18 @@ from tableflow.session import shuffle_partitions
 
 
 def hot_key_cuts(df: DataFrame, keys: Sequence[str], value: str, slices: int) -> DataFrame:
-    """``<keys>, _cuts`` for keys with more than one in ``slices`` rows: values that cut each into about equal ranges.
+    """``<keys>, _cuts`` for keys with more than one in ``slices`` rows (10,000 at most): values that cut each into about equal ranges.
 
     There are fewer than ``slices`` such keys. Cuts come in runs, about as many as
     each run is long, so that the range of a row is found in few comparisons.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") * slices > F.lit(df.count())).select(*keys)
-    cuts = df.join(F.broadcast(hot), list(keys)).groupBy(*keys).agg(
-        F.array_distinct(F.percentile_approx(value, [i / slices for i in range(1, slices)], 10 * slices)).alias("_all")
-    )
+    total = Observation()
+    observed = df.observe(total, F.count(F.lit(1)).alias("rows")).select(F.struct(*keys).alias("key"))
+    # Frequent items miss no such key and are few, so keys need not be shuffled to count them all.
+    likely = materialize(observed.freqItems(["key"], max(1 / slices, 1e-4)).select(F.inline("key_freqItems")))
+    quantiles = F.percentile_approx(value, [i / slices for i in range(1, slices)], 10 * slices)
+    counted = df.join(F.broadcast(likely), list(keys), "left_semi").groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.array_distinct(quantiles).alias("_all"))
+    cuts = counted.where(F.col("_rows") * slices > F.lit(total.get["rows"]))
     run = max(1, int(slices**0.5))
     runs = F.transform(F.sequence(F.lit(1), F.size("_all"), F.lit(run)), lambda i: F.slice("_all", i, F.lit(run)))
     return materialize(cuts.select(*keys, runs.alias("_cuts")))
@@ -49,7 +51,8 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str
     slices = slices or max(2, shuffle_partitions(left.sparkSession))
     keys = list(keys)
     first = [time, *ties]
-    match = F.struct(*first, *[c for c in right.columns if c not in first])
+    columns = [*first, *[c for c in right.columns if c not in first]]
+    match = F.struct(*[c for c in columns if c not in keys])  # the keys are those of the row it is found for
     usable = F.lit(True)
     for column in (*keys, time):
         usable &= F.col(column).isNotNull()
@@ -65,5 +68,7 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str
     ends = sliced.where("_cuts is not null").groupBy(*keys, "_slice").agg(F.max("_right").alias("_last"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.select(*keys, "_slice", F.max("_last").over(before).alias("_before"))
-    found = merged.join(carried, [*keys, "_slice"], "left").select("_left.*", F.coalesce("_right", "_before").alias(name))
-    return found.unionByName(left.where(~usable).withColumn(name, F.lit(None).cast(kind)))
+    found = merged.join(carried, [*keys, "_slice"], "left").withColumn("_right", F.coalesce("_right", "_before"))
+    row = F.struct(*[(F.col(c).cast(right.schema[c].dataType) if c in keys else F.col("_right")[c]).alias(c) for c in columns])
+    matched = found.select("_left.*", F.when(F.col("_right").isNotNull(), row).alias(name))
+    return matched.unionByName(left.where(~usable).withColumn(name, F.lit(None).cast(matched.schema[name].dataType)))

@@ -23,8 +23,7 @@ def match_returns(lines: DataFrame, **options) -> DataFrame:
     Returns without customer, readable date or purchase have none.
     """
     timed = lines.select("CustomerID", "StockCode", "InvoiceNo", retail_time().alias("time"), "Quantity", "UnitPrice")
-    purchases = timed.where(~is_return()).distinct()
-    matched = as_of_join(timed.where(is_return()), purchases, ["CustomerID", "StockCode"], "time", ["InvoiceNo", "Quantity", "UnitPrice"], "_purchase", **options)
+    matched = as_of_join(timed.where(is_return()), timed.where(~is_return()), ["CustomerID", "StockCode"], "time", ["InvoiceNo", "Quantity", "UnitPrice"], "_purchase", **options)
     purchase = F.when(F.col("_purchase").isNotNull(), F.struct(*[F.col(f"_purchase.{c}").alias(c) for c in LINE]))
     return matched.select("CustomerID", "StockCode", F.struct(*LINE).alias("returned"), purchase.alias("purchased"))
 

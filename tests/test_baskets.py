@@ -6,8 +6,14 @@ from itertools import combinations
 
 import pytest
 
-from tableflow.operators.asof import as_of_join
-from tableflow.plans.baskets import bought_together
+from tableflow.operators.asof import as_of_join, hot_key_cuts
+from tableflow.plans.baskets import bought_together, match_returns
+
+
+def shuffles(df) -> int:
+    """How many shuffles the plan had when the rows were collected."""
+    final = df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return final.count("Exchange hashpartitioning")
 
 
 @pytest.mark.parametrize("slices", [2, 30])
@@ -30,6 +36,30 @@ def test_as_of_join_equals_plain_search(spark, slices):
     assert Counter((r.k, r.t, r.note, r.id, r.matched and tuple(r.matched)) for r in found.collect()) == expected
 
 
+def test_only_hot_keys_are_cut(spark):
+    rows = [(1 if i % 3 else i, i % 50) for i in range(3000)]
+    cuts = {r.k: [c for run in r._cuts for c in run] for r in hot_key_cuts(spark.createDataFrame(rows, "k int, t int"), ["k"], "t", 10).collect()}
+    assert list(cuts) == [1] and len(cuts[1]) == 9 and cuts[1] == sorted(cuts[1])
+
+
+@pytest.mark.parametrize("left, right", [([], []), ([(1, 2)], []), ([], [(1, 2)]), ([(None, 2)], [(1, None)])])
+def test_as_of_join_without_usable_rows(spark, left, right):
+    sides = [spark.createDataFrame(rows, "k int, t int") for rows in (left, right)]
+    assert [tuple(r) for r in as_of_join(*sides, ["k"], "t").collect()] == [(*row, None) for row in left]
+
+
+def test_returns_find_their_purchase_in_one_shuffle(spark):
+    day = "1/{}/2011 8:00".format
+    rows = [(f"{i}", "p", day(1), 1, 1.0, float(i)) for i in range(100, 400)]
+    rows += [("1", "a", day(2), 5, 2.0, 7.0)] * 3 + [("2", "a", day(2), 5, 2.0, 7.0), ("3", "a", day(4), 5, 2.0, 7.0), ("4", "a", day(2), 5, 2.0, None)]
+    returned = [("C1", "a", day(3), -5, 2.0, 7.0)] * 2 + [("C2", "a", day(1), -5, 2.0, 7.0), ("C3", "a", day(3), -5, 2.0, None), ("C4", "a", "unknown", -5, 2.0, 7.0)]
+    lines = spark.createDataFrame(rows + returned, "InvoiceNo string, StockCode string, InvoiceDate string, Quantity int, UnitPrice double, CustomerID double")
+    matched = match_returns(lines, slices=8)
+    found = Counter((r.returned.InvoiceNo, r.purchased and r.purchased.InvoiceNo) for r in matched.collect())
+    assert found == {("C1", "2"): 2, ("C2", None): 1, ("C3", None): 1, ("C4", None): 1}
+    assert shuffles(matched) == 1
+
+
 @pytest.mark.parametrize("block", [3, 1000])
 def test_pairs_equal_plain_combinations(spark, block):
     random.seed(block)
