stock_code_pairs: pair each basket where it lies, and look up product counts without a shuffle

Symptom: stock_code_pairs shuffled 300 MB for an input of about 10 MB.
Evidence: The counted pairs were shuffled twice more (69 and 50 MB) to find how many baskets hold each product, and the lines moved four times before they were paired.
Fix: Lines are shuffled once, by invoice, and each basket is paired there; only baskets above the block size are cut up and spread over tasks. Up to 100,000 products, their counts are broadcast to the pairs; beyond that both sides are shuffled as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 604 -> 421 s, shuffle 1.34 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 607 -> 436 MB; at 6 GB of input CPU 2184 -> 1442 s, shuffle 4.87 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 69 -> 83 s, peak JVM execution memory of a task 885 -> 604 MB; with hot keys, at 1 GB of input CPU 486 -> 340 s, shuffle 1.16 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 523 -> 403 MB.

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tableflow.functions.columns import retail_time
 from tableflow.operators.asof import as_of_join
+from tableflow.operators.layout import materialize
 from tableflow.sources.tables import load
 
 LINE = ["InvoiceNo", "time", "Quantity", "UnitPrice"]
+BROADCAST_PRODUCTS = 100_000  # up to so many products go to the pairs; beyond, both are shuffled
 
 
 def is_return():
@@ -48,20 +50,19 @@ def pairs_within(items: DataFrame, group: str, item: str, block: int = 1000) ->
     """``a, b, groups``: how many groups hold both items, for every pair with ``a`` before ``b``.
 
     ``items`` holds each item of a group once. A group with more than ``block``
-    items is dealt into blocks of about that size; every two blocks meet in one
-    task, which pairs them, so that no task pairs a large group alone.
+    items is cut into blocks of that size; every two blocks go to one task, which
+    pairs them, so that no task pairs a large group alone.
     """
-    sizes = items.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).alias("_blocks"))
-    own = F.pmod(F.xxhash64(item), F.col("_blocks"))
-    others = F.transform(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1), lambda i: F.struct(F.least(i, F.col("_own")).alias("i"), F.greatest(i, F.col("_own")).alias("j")))
-    placed = items.join(sizes, group).withColumn("_own", own).select(group, F.col(item).alias("x"), "_own", F.explode(others).alias("_cell"))
-    cells = placed.groupBy(group, "_cell").agg(
-        F.sort_array(F.collect_list(F.when(F.col("_own") == F.col("_cell.i"), F.col("x")))).alias("_left"),
-        F.sort_array(F.collect_list(F.when(F.col("_own") == F.col("_cell.j"), F.col("x")))).alias("_right"),
-    )
-    met = cells.select("_cell", "_right", F.explode("_left").alias("x")).select("_cell", "x", F.explode("_right").alias("y"))
-    each = met.where((F.col("_cell.i") < F.col("_cell.j")) | (F.col("x") < F.col("y")))
-    return each.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count(F.lit(1)).alias("groups"))
+    sets = items.where(F.col(group).isNotNull()).groupBy(group).agg(F.sort_array(F.collect_list(item)).alias("_items"))
+    small = sets.where(F.size("_items").between(2, block)).select(F.col("_items").alias("_left"), F.lit(None).cast(sets.schema["_items"].dataType).alias("_right"))
+    starts = sets.where(F.size("_items") > block).select(group, "_items", F.explode(F.sequence(F.lit(1), F.size("_items"), F.lit(block))).alias("_i"))
+    cells = starts.select("*", F.explode(F.sequence("_i", F.size("_items"), F.lit(block))).alias("_j"))
+    large = cells.select(
+        group, "_i", "_j", F.slice("_items", F.col("_i"), block).alias("_left"), F.when(F.col("_i") < F.col("_j"), F.slice("_items", F.col("_j"), block)).alias("_right")
+    ).repartition(group, "_i", "_j")
+    each = small.union(large.select("_left", "_right")).select("_left", "_right", F.posexplode("_left").alias("_at", "a"))
+    later = F.coalesce("_right", F.slice("_left", F.col("_at") + 2, block))  # a block without a second one is paired with itself
+    return each.select("a", F.explode(later).alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("groups"))
 
 
 def bought_together(lines: DataFrame, block: int = 1000) -> DataFrame:
@@ -69,12 +70,14 @@ def bought_together(lines: DataFrame, block: int = 1000) -> DataFrame:
 
     A basket is the set of products of one invoice, returns left out.
     """
-    items = lines.where(~is_return()).select("InvoiceNo", "StockCode").distinct()
-    held = items.groupBy("StockCode").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    baskets = float(items.select("InvoiceNo").distinct().count())
-    pairs = pairs_within(items, "InvoiceNo", "StockCode", block)
+    sold = lines.where(~is_return())
+    baskets = float(sold.select("InvoiceNo").distinct().count())
+    items = sold.groupBy("InvoiceNo").agg(F.collect_set("StockCode").alias("codes")).select("InvoiceNo", F.explode("codes").alias("StockCode"))
+    held = materialize(items.groupBy("StockCode").agg(F.count(F.lit(1)).cast("double").alias("n")))
+    if held.count() <= BROADCAST_PRODUCTS:
+        held = F.broadcast(held)
     counted = (
-        pairs.join(held.select(F.col("StockCode").alias("a"), F.col("n").alias("_a")), "a")
+        pairs_within(items, "InvoiceNo", "StockCode", block).join(held.select(F.col("StockCode").alias("a"), F.col("n").alias("_a")), "a")
         .join(held.select(F.col("StockCode").alias("b"), F.col("n").alias("_b")), "b")
     )
     return counted.select(

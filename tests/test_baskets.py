@@ -7,7 +7,8 @@ from itertools import combinations
 import pytest
 
 from tableflow.operators.asof import as_of_join, hot_key_cuts
-from tableflow.plans.baskets import bought_together, match_returns
+from tableflow.plans import baskets as shop
+from tableflow.plans.baskets import bought_together, match_returns, pairs_within
 
 
 def shuffles(df) -> int:
@@ -71,3 +72,24 @@ def test_pairs_equal_plain_combinations(spark, block):
     assert found.keys() == pairs.keys()
     for (a, b), n in pairs.items():
         assert found[a, b] == pytest.approx((n, n / held[a], n * len(sold) / (held[a] * held[b])))
+
+
+def test_pairs_are_shuffled_once(spark):
+    rows = [("1", "a"), ("1", "b"), ("1", "b"), ("2", "a"), ("2", "b"), ("2", None), ("3", "c"), (None, "a"), (None, "b"), ("4", None)]
+    pairs = bought_together(spark.createDataFrame(rows, "InvoiceNo string, StockCode string"))
+    assert [tuple(r) for r in pairs.collect()] == [("a", "b", 2, 1.0, 2.0)]
+    assert shuffles(pairs) == 2  # the lines by invoice, and the pairs
+
+
+def test_many_products_are_not_broadcast(spark, monkeypatch):
+    lines = spark.createDataFrame([(f"{i % 7}", f"p{i % 10}") for i in range(40)], "InvoiceNo string, StockCode string")
+    few = bought_together(lines)
+    monkeypatch.setattr(shop, "BROADCAST_PRODUCTS", 9)
+    many = bought_together(lines)
+    hinted = ["strategy=broadcast" in pairs._jdf.queryExecution().optimizedPlan().toString() for pairs in (few, many)]
+    assert hinted == [True, False] and sorted(few.collect()) == sorted(many.collect())
+
+
+def test_null_groups_and_items_make_no_pairs(spark):
+    rows = [(None, "a"), (None, "b"), ("1", None), ("1", "b"), ("1", "a"), ("2", "a")]
+    assert [tuple(r) for r in pairs_within(spark.createDataFrame(rows, "g string, x string"), "g", "x").collect()] == [("a", "b", 1)]
