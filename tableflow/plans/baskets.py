stock_code_pairs: count products and pair baskets from one shuffle of the lines

Symptom: stock_code_pairs still shuffled the shop lines twice, which grows with the table.
Evidence: On 10 million lines each of the two shuffles wrote 143 MB: one to count the baskets of each product, one to pair the products.
Fix: Both now read the same shuffle. Whether the counts are small enough to broadcast is known from the number of distinct products, which reads one column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 604 -> 421 s, shuffle 1.34 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 607 -> 436 MB; at 6 GB of input CPU 2184 -> 1442 s, shuffle 4.87 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 69 -> 83 s, peak JVM execution memory of a task 885 -> 604 MB; with hot keys, at 1 GB of input CPU 486 -> 340 s, shuffle 1.16 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 523 -> 403 MB.

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tableflow.functions.columns import retail_time
 from tableflow.operators.asof import as_of_join
-from tableflow.operators.layout import materialize
 from tableflow.sources.tables import load
 
 LINE = ["InvoiceNo", "time", "Quantity", "UnitPrice"]
@@ -53,9 +52,10 @@ def pairs_within(items: DataFrame, group: str, item: str, block: int = 1000) ->
     items is cut into blocks of that size; every two blocks go to one task, which
     pairs them, so that no task pairs a large group alone.
     """
-    sets = items.where(F.col(group).isNotNull()).groupBy(group).agg(F.sort_array(F.collect_list(item)).alias("_items"))
-    small = sets.where(F.size("_items").between(2, block)).select(F.col("_items").alias("_left"), F.lit(None).cast(sets.schema["_items"].dataType).alias("_right"))
-    starts = sets.where(F.size("_items") > block).select(group, "_items", F.explode(F.sequence(F.lit(1), F.size("_items"), F.lit(block))).alias("_i"))
+    sets = items.where(F.col(group).isNotNull()).groupBy(group).agg(F.collect_list(item).alias("_items"))
+    in_order = F.sort_array("_items")
+    small = sets.where(F.size("_items").between(2, block)).select(in_order.alias("_left"), F.lit(None).cast(sets.schema["_items"].dataType).alias("_right"))
+    starts = sets.where(F.size("_items") > block).select(group, in_order.alias("_items"), F.explode(F.sequence(F.lit(1), F.size("_items"), F.lit(block))).alias("_i"))
     cells = starts.select("*", F.explode(F.sequence("_i", F.size("_items"), F.lit(block))).alias("_j"))
     large = cells.select(
         group, "_i", "_j", F.slice("_items", F.col("_i"), block).alias("_left"), F.when(F.col("_i") < F.col("_j"), F.slice("_items", F.col("_j"), block)).alias("_right")
@@ -73,8 +73,8 @@ def bought_together(lines: DataFrame, block: int = 1000) -> DataFrame:
     sold = lines.where(~is_return())
     baskets = float(sold.select("InvoiceNo").distinct().count())
     items = sold.groupBy("InvoiceNo").agg(F.collect_set("StockCode").alias("codes")).select("InvoiceNo", F.explode("codes").alias("StockCode"))
-    held = materialize(items.groupBy("StockCode").agg(F.count(F.lit(1)).cast("double").alias("n")))
-    if held.count() <= BROADCAST_PRODUCTS:
+    held = items.groupBy("StockCode").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    if sold.select("StockCode").distinct().count() <= BROADCAST_PRODUCTS:
         held = F.broadcast(held)
     counted = (
         pairs_within(items, "InvoiceNo", "StockCode", block).join(held.select(F.col("StockCode").alias("a"), F.col("n").alias("_a")), "a")

@@ -14,7 +14,7 @@ from tableflow.plans.baskets import bought_together, match_returns, pairs_within
 def shuffles(df) -> int:
     """How many shuffles the plan had when the rows were collected."""
     final = df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-    return final.count("Exchange hashpartitioning")
+    return sum("Exchange hashpartitioning" in line and "ReusedExchange" not in line for line in final.splitlines())
 
 
 @pytest.mark.parametrize("slices", [2, 30])
@@ -74,11 +74,11 @@ def test_pairs_equal_plain_combinations(spark, block):
         assert found[a, b] == pytest.approx((n, n / held[a], n * len(sold) / (held[a] * held[b])))
 
 
-def test_pairs_are_shuffled_once(spark):
+def test_pairs_and_their_lines_are_shuffled_once(spark):
     rows = [("1", "a"), ("1", "b"), ("1", "b"), ("2", "a"), ("2", "b"), ("2", None), ("3", "c"), (None, "a"), (None, "b"), ("4", None)]
     pairs = bought_together(spark.createDataFrame(rows, "InvoiceNo string, StockCode string"))
     assert [tuple(r) for r in pairs.collect()] == [("a", "b", 2, 1.0, 2.0)]
-    assert shuffles(pairs) == 2  # the lines by invoice, and the pairs
+    assert shuffles(pairs) == 3  # the lines by invoice, the products' counts, and the pairs
 
 
 def test_many_products_are_not_broadcast(spark, monkeypatch):
