return_purchase_match: merge purchases of hot keys that share a time before they move

Symptom: A purchase line repeated very often went to one task as it was; return_purchase_match then needed 117 MB in a task, where it had needed 75 MB when repeats were removed in a shuffle of their own.
Evidence: Hot keys are cut into ranges of time, which cannot part rows of the same time. Seen on 1.25 million lines, 250,000 of them one repeated purchase.
Fix: For hot keys, only the greatest purchase of each time is kept, found before the rows are shuffled.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 433 -> 345 s, shuffle 1.32 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.24 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 117 MB; at 6 GB of input CPU 1488 -> 824 s, shuffle 8.33 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.46 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 522 -> 398 s, shuffle 1.30 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.35 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 168 -> 151 MB.

@@ -63,7 +63,11 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str
     cuts = hot_key_cuts(events.select(*keys, time), keys, time, slices)
     sliced = events.join(F.broadcast(cuts), keys, "left").withColumn("_slice", _slice(time, F.col("_cuts"), slices))
     so_far = Window.partitionBy(*keys, "_slice").orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = sliced.select(*keys, "_slice", "_left", F.max("_right").over(so_far).alias("_right")).where("_left is not null")
+    # Rows at the same time cannot be cut apart, so those of hot keys are reduced to the one that counts.
+    reducible = F.col("_cuts").isNotNull() & F.col("_left").isNull()
+    reduced = sliced.where(reducible).groupBy(*keys, "_slice", time).agg(F.max("_right").alias("_right"))
+    rows = sliced.where(~reducible).select(*keys, "_slice", time, "_left", "_right").unionByName(reduced, allowMissingColumns=True)
+    merged = rows.select(*keys, "_slice", "_left", F.max("_right").over(so_far).alias("_right")).where("_left is not null")
 
     ends = sliced.where("_cuts is not null").groupBy(*keys, "_slice").agg(F.max("_right").alias("_last"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

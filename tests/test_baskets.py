@@ -43,6 +43,14 @@ def test_only_hot_keys_are_cut(spark):
     assert list(cuts) == [1] and len(cuts[1]) == 9 and cuts[1] == sorted(cuts[1])
 
 
+def test_a_row_repeated_very_often_is_merged_before_it_moves(spark):
+    right = spark.createDataFrame([(1, 5, "a")] * 3000 + [(1, 5, "b"), (2, 1, "c")], "k int, t int, note string").repartition(4)
+    found = as_of_join(spark.createDataFrame([(1, 4), (1, 5), (2, 9)], "k int, t int"), right, ["k"], "t", ["note"], slices=4)
+    assert {(r.k, r.t): r.matched and r.matched.note for r in found.collect()} == {(1, 4): None, (1, 5): "b", (2, 9): "c"}
+    before_window = found._jdf.queryExecution().optimizedPlan().toString().partition("Window [max(_right")[2].partition("Window")[0]
+    assert "Aggregate [k" in before_window
+
+
 @pytest.mark.parametrize("left, right", [([], []), ([(1, 2)], []), ([], [(1, 2)]), ([(None, 2)], [(1, None)])])
 def test_as_of_join_without_usable_rows(spark, left, right):
     sides = [spark.createDataFrame(rows, "k int, t int") for rows in (left, right)]
